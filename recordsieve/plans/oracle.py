@@ -1,0 +1,17 @@
+"""Reference SQL for queries whose result SQL can state.
+
+Each ``<query>.sql`` file beside the operator code is a DuckDB query over
+the source tables registered as views under their own names. Tests run it
+next to the Spark query and compare the results.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+PACKAGE_ROOT = Path(__file__).resolve().parent.parent
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name -> SQL text, for every ``.sql`` file in the package."""
+    return {p.stem: p.read_text() for p in sorted(PACKAGE_ROOT.rglob("*.sql"))}
