@@ -122,9 +122,8 @@ def comma_decimal_check(bags_sheet: str = BAGS) -> RowCheck:
         condition=F.col("weight").contains(","),
         original_value=F.col("weight"),
         description=F.when(
-            repaired.isNotNull(),
-            F.format_string("Weight '%s' used a decimal comma; repaired to %s", F.col("weight"), repaired.cast("string")),
-        ).otherwise(F.format_string("Weight '%s' has a comma but is not a plain number", F.col("weight"))),
+            repaired.isNotNull(), F.concat(F.lit("Decimal comma in weight '"), F.col("weight"), F.lit("' repaired")),
+        ).otherwise(F.concat(F.lit("Weight '"), F.col("weight"), F.lit("' has a comma but is not a plain number"))),
         action=F.when(repaired.isNotNull(), F.lit(AUTO_FIXED)).otherwise(F.lit(FLAGGED)),
         suggested_value=repaired,
         extras={"suggested_value": repaired},
@@ -142,7 +141,7 @@ def negative_checks(sheet: str, record_key: str, fields: tuple[str, ...], parsed
             "R2", sheet, name, record_key,
             condition=F.coalesce(value < 0, F.lit(False)),
             original_value=_text(name),
-            description=F.format_string(f"{name} is negative (%s)", value.cast("string")),
+            description=F.lit(f"{name} is negative"),
             extras={"value": value.cast("double")},
         ))
     return checks
@@ -181,8 +180,8 @@ def future_timestamp_check(sheet: str, record_key: str, as_of) -> RowCheck:
     return RowCheck(
         "R5a", sheet, "Timestamp", record_key,
         condition=F.coalesce(day_of("Timestamp") > F.lit(as_of), F.lit(False)),
-        original_value=_text("Timestamp"),
-        description=F.format_string(f"Submitted on %s, after {as_of.isoformat()}", _text("Timestamp")),
+        original_value=F.date_format("Timestamp", "yyyy-MM-dd HH:mm:ss"),
+        description=F.lit(f"Submitted after {as_of.isoformat()}"),
     )
 
 
@@ -192,7 +191,7 @@ def future_event_check(as_of) -> RowCheck:
         "R5b", APPLICATIONS, "application_date", "activity_id",
         condition=F.coalesce(F.col("application_date") > F.lit(as_of), F.lit(False)),
         original_value=_text("application_date"),
-        description=F.format_string(f"Application dated %s, after {as_of.isoformat()}", _text("application_date")),
+        description=F.lit(f"Application dated after {as_of.isoformat()}"),
     )
 
 
@@ -204,7 +203,7 @@ def date_gap_check(max_days: int) -> RowCheck:
         "R5c", APPLICATIONS, "application_date", "activity_id",
         condition=F.coalesce(gap > F.lit(max_days), F.lit(False)),
         original_value=_text("application_date"),
-        description=F.format_string(f"Applied %d days after submission (limit {max_days})", gap),
+        description=F.concat(F.lit("Applied "), gap.cast("string"), F.lit(f" days after submission (limit {max_days})")),
         extras={"gap_days": gap.cast("int")},
     )
 
@@ -216,7 +215,7 @@ def allowed_values_check(allowed: tuple[str, ...]) -> RowCheck:
         "R6", APPLICATIONS, "application_type", "activity_id",
         condition=~F.coalesce(F.col("application_type").isin(*allowed), F.lit(False)),
         original_value=F.col("application_type"),
-        description=F.format_string("Application type '%s' is not allowed", F.coalesce(F.col("application_type"), F.lit("(empty)"))),
+        description=F.lit("Application type is not one of the allowed values"),
     )
 
 
@@ -252,7 +251,7 @@ def duplicate_key_rows(bags: DataFrame, stats: DataFrame | None = None) -> tuple
         "R4", BAGS, "bag_id", "bag_id",
         condition=F.lit(True),
         original_value=F.col("bag_id"),
-        description=F.format_string("Bag id '%s' appears in %d rows", F.col("bag_id"), F.col("copies")),
+        description=F.concat(F.lit("Bag id appears in "), F.col("copies").cast("string"), F.lit(" rows")),
         extras={"copies": F.col("copies").cast("bigint")},
     )
     return joined, check
@@ -288,7 +287,7 @@ def orphan_check() -> RowCheck:
         "R7", APPLIED_BAGS, "bag_id", "bag_id",
         condition=F.col("_bag_rows").isNull(),
         original_value=F.col("bag_id"),
-        description=F.format_string("Applied bag '%s' was never produced", F.col("bag_id")),
+        description=F.lit("Applied bag was never produced"),
     )
 
 
@@ -303,7 +302,7 @@ def relative_difference_check(tolerance: float) -> RowCheck:
         "R8", APPLIED_BAGS, "bag_weight", "bag_id",
         condition=F.coalesce(F.col("bag_weight").isNotNull() & (rel > F.lit(tolerance)), F.lit(False)),
         original_value=_text("bag_weight"),
-        description=F.format_string("Applied weight %s differs from produced weight %s", _text("bag_weight"), ref.cast("string")),
+        description=F.lit(f"Applied weight differs from the produced weight by more than {tolerance:.0%}"),
         extras={"reference_weight": ref.cast("double"), "relative_difference": rel.cast("double")},
     )
 
@@ -315,8 +314,7 @@ def single_owner_check() -> RowCheck:
         "R10", APPLIED_BAGS, "bag_id / application_id", "bag_id",
         condition=F.col("_application_ids").isNotNull(),
         original_value=F.col("bag_id"),
-        description=F.format_string("Bag '%s' is used by applications %s", F.col("bag_id"),
-                                    F.array_join(F.col("_application_ids"), ", ")),
+        description=F.concat(F.lit("Bag is used by "), F.size("_application_ids").cast("string"), F.lit(" applications")),
         extras={"application_ids": F.col("_application_ids")},
     )
 
@@ -346,8 +344,7 @@ def sum_reconciliation_check(tolerance: str) -> RowCheck:
         "R9", BAGS, "biochar_amount_kg vs sum(bag weights)", "activity_id",
         condition=ok & (diff > F.lit(tolerance).cast("decimal(10,6)")),
         original_value=F.col("biochar_amount_kg"),
-        description=F.format_string("Declared %s kg but bags add up to %s kg",
-                                    _text("biochar_amount_kg"), F.col("_bag_total").cast("double").cast("string")),
+        description=F.lit(f"Declared amount differs from the bag total by more than {tolerance} kg"),
         extras={"bag_total": F.col("_bag_total").cast("double"), "declared": F.col("biochar_amount_kg")},
     )
 

@@ -1,17 +1,15 @@
-"""Reference SQL for queries whose result SQL can state.
+"""Reference SQL for the queries whose result SQL can state in full.
 
-Each ``<query>.sql`` file beside the operator code is a DuckDB query over
-the source tables registered as views under their own names. Tests run it
-next to the Spark query and compare the results.
+The SQL lives in :mod:`recordsieve.operators.reference_sql`; queries that
+fill some columns with clock values or run-specific text are compared on
+their other columns in the tests and left out here.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-PACKAGE_ROOT = Path(__file__).resolve().parent.parent
+from recordsieve.operators.reference_sql import REFERENCE_SQL, UNCOMPARED
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> SQL text, for every ``.sql`` file in the package."""
-    return {p.stem: p.read_text() for p in sorted(PACKAGE_ROOT.rglob("*.sql"))}
+    """Query name -> DuckDB SQL over the source tables as views."""
+    return {name: sql for name, sql in REFERENCE_SQL.items() if name not in UNCOMPARED}
