@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
 def _betacf(a: float, b: float, x: float) -> float:
@@ -65,7 +66,7 @@ def t_two_sided_p(t: float | None, dof: float | None) -> float | None:
     return regularized_beta(dof / (dof + t * t), dof / 2.0, 0.5)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _t_p_udf(t: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series([
         t_two_sided_p(None if pd.isna(a) else float(a), None if pd.isna(b) else float(b))

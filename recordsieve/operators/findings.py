@@ -13,7 +13,7 @@ from recordsieve.presets.biochar import AUTO_FIXED, FLAGGED, QUEUE_SPEC
 UNION_COLUMNS = ("rule_id", "rule_order", "sheet", "anomaly_type", "field", "record_id", "sheet_row",
                  "original_value", "action", "description")
 
-QUEUE_COLUMNS = tuple(f.name for f in QUEUE_SPEC.schema.fields)
+QUEUE_COLUMNS = QUEUE_SPEC.columns
 
 
 def union_findings(findings: DataFrame) -> DataFrame:

@@ -38,6 +38,11 @@ class TableSpec:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """Column names in order, read from the DDL without a session."""
+        return tuple(part.split()[0] for part in self.ddl.split(","))
+
 
 BATCHES_SPEC = TableSpec(
     BATCHES,

@@ -22,7 +22,7 @@ from recordsieve.functions.values import number
 from recordsieve.operators.findings import QUEUE_COLUMNS
 from recordsieve.presets.biochar import BAGS_SPEC, QUEUE_SPEC, RUN_LOG_SPEC, SOURCE_TABLES, SPECS
 
-LOG_COLUMNS = tuple(f.name for f in RUN_LOG_SPEC.schema.fields)
+LOG_COLUMNS = RUN_LOG_SPEC.columns
 QUEUE_RUN_COLUMN = "queued_by"
 SEED_RUN = "seed"
 
@@ -141,7 +141,7 @@ def append_log_rows(spark: SparkSession, log_dir: str, rows: DataFrame, run_id:
 
 # -------------------------------------------------------------- text sinks
 
-BAG_TEXT_COLUMNS = tuple(f.name for f in BAGS_SPEC.schema.fields)
+BAG_TEXT_COLUMNS = BAGS_SPEC.columns
 
 
 def conform_columns(bags: DataFrame, columns: tuple[str, ...] = BAG_TEXT_COLUMNS) -> DataFrame:

@@ -36,7 +36,7 @@ def land_arrivals(
     landing_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    schema: StructType = BAGS_SPEC.schema,
+    schema: StructType | None = None,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
@@ -46,6 +46,7 @@ def land_arrivals(
     Each row gets ``landed_at``. Rerunning after a stop continues from the
     checkpoint; rows repeated in content but not in ``sheet_row`` all stay.
     """
+    schema = BAGS_SPEC.schema if schema is None else schema
     stream = arrivals(spark, landing_dir, schema, fmt, max_files_per_trigger)
     landed_at = F.current_timestamp().cast("timestamp_ntz")
     out = stream.withColumn("landed_at", landed_at).withColumn("landing_date", F.to_date(landed_at))
@@ -60,8 +61,9 @@ def land_arrivals(
     return read_landed(spark, table_dir, schema)
 
 
-def read_landed(spark: SparkSession, table_dir: str, schema: StructType = BAGS_SPEC.schema) -> DataFrame:
+def read_landed(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
     """The landed table with its declared columns and ``landed_at``. Read
     through the sink's commit log, so files of an unfinished batch are never
     seen."""
-    return spark.read.parquet(table_dir).select(*schema.fieldNames(), "landed_at")
+    names = BAGS_SPEC.columns if schema is None else schema.fieldNames()
+    return spark.read.parquet(table_dir).select(*names, "landed_at")
