@@ -20,12 +20,12 @@ PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 BLANK_WORDS = ("", "nan", "none", "nat")
 
 # Only spaces and tabs are trimmed, never other white space.
-_EDGE_SPACE = r"^[ \t]+|[ \t]+$"
+_EDGE_SPACE = " \t"
 
 
 def trim_spaces(col) -> Column:
     """Remove leading and trailing spaces and tabs."""
-    return F.regexp_replace(as_col(col), _EDGE_SPACE, "")
+    return F.btrim(as_col(col), F.lit(_EDGE_SPACE))
 
 
 def number(col) -> Column:
@@ -37,8 +37,11 @@ def number(col) -> Column:
     and infinity never come out.
     """
     text = F.translate(trim_spaces(col), ",", ".")
-    parsed = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
-    return F.when(~F.isnan(parsed) & (F.abs(parsed) < F.lit(float("inf"))), parsed)
+    # The whole text if it is a plain decimal, else '' (which casts to null):
+    # one regex pass and no branch, so the text is scanned once per row.
+    parsed = F.regexp_extract(text, PLAIN_DECIMAL, 0).try_cast("double")
+    # (x - x) + x is NaN exactly when x overflowed to an infinity.
+    return F.nanvl((parsed - parsed) + parsed, F.lit(None).cast("double"))
 
 
 def is_blank(col) -> Column:
@@ -118,5 +121,6 @@ def operator_label(col) -> Column:
 
 def exact_decimal(col, scale: int = 6, precision: int = 28) -> Column:
     """A double rounded to ``scale`` places as an exact decimal, so that sums
-    and comparisons do not depend on the order rows are added in."""
-    return as_col(col).cast(f"decimal({precision},{scale})")
+    and comparisons do not depend on the order rows are added in. A value
+    too large for the decimal gives null rather than failing the job."""
+    return as_col(col).try_cast(f"decimal({precision},{scale})")

@@ -67,7 +67,7 @@ def child_sums(
         .groupBy(parent)
         .agg(
             F.count(F.lit(1)).alias(count_name),
-            F.sum(exact_decimal("_v")).alias("_total"),
+            F.try_sum(exact_decimal("_v")).alias("_total"),
         )
         .select(parent, count_name, F.col("_total").cast("double").alias(total_name), F.col("_total").alias("_total_exact"))
     )

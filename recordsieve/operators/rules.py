@@ -107,8 +107,10 @@ class RowCheck:
 def fused_findings(df: DataFrame, checks: list[RowCheck]) -> DataFrame:
     """Run several row checks over one scan: build an array of optional
     findings per row, keep the non-null ones and explode."""
-    arr = F.filter(F.array(*[c.as_struct() for c in checks]), lambda x: x.isNotNull())
-    return df.select(F.explode(arr).alias("_f")).select("_f.*")
+    # Explode first and drop the empty slots after: a lambda filter on the
+    # array would run the whole struct-building subtree without codegen.
+    arr = F.array(*[c.as_struct() for c in checks])
+    return df.select(F.explode(arr).alias("_f")).where(F.col("_f").isNotNull()).select("_f.*")
 
 
 # ---------------------------------------------------------------- row checks
@@ -328,7 +330,7 @@ def batch_sum_enriched(batches: DataFrame, bags: DataFrame) -> DataFrame:
         .select(F.col("production_id").alias("activity_id"), w.alias("_w"))
         .where(F.col("_w").isNotNull())
         .groupBy("activity_id")
-        .agg(F.sum(exact_decimal("_w")).alias("_bag_total"))
+        .agg(F.try_sum(exact_decimal("_w")).alias("_bag_total"))
     )
     return batches.where(not_blank("activity_id")).join(sums, "activity_id", "inner")
 

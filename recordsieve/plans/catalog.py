@@ -198,36 +198,35 @@ def write_cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def append_new_findings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Queue this run's unseen findings in a working copy of the stored
-    queue; returns the appended rows."""
+    """Queue this run's unseen findings beside the stored queue (which is
+    only read); returns the appended rows."""
     t = _tables(spark, source_dir)
     run_dir = new_run_dir(spark, "queue")
     queue_dir = f"{run_dir}/{QUEUE}"
-    sinks.ensure_queue(spark, queue_dir, read_table(spark, source_dir, QUEUE))
+    base = read_table(spark, source_dir, QUEUE)
     found = jobs.compute_findings(t, _cfg(), run_dir)
-    new = reports.new_findings(found, sinks.read_queue(spark, queue_dir))
+    new = reports.new_findings(found, sinks.read_queue(spark, queue_dir, base))
     return sinks.append_to_queue(spark, queue_dir, fnd.format_findings(new, datetime.now()), "append-new-findings",
                                  f"{run_dir}/staged")
 
 
 def append_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole run log after appending this run's four rows to a working
-    copy of the stored log."""
+    """The whole run log after appending this run's four rows beside the
+    stored log (which is only read)."""
     t = _tables(spark, source_dir)
     run_dir = new_run_dir(spark, "log")
     log_dir = f"{run_dir}/{RUN_LOG}"
-    sinks.ensure_log(spark, log_dir, read_table(spark, source_dir, RUN_LOG))
     moment = datetime.now()
     rows = reports.run_log_by_rule(t, jobs.compute_findings(t, _cfg(), run_dir), moment)
     sinks.append_log_rows(spark, log_dir, rows, f"append-{moment.strftime('%Y%m%dT%H%M%S')}", REVIEW_DATE)
-    return sinks.read_log(spark, log_dir)
+    return sinks.read_log(spark, log_dir, read_table(spark, source_dir, RUN_LOG))
 
 
 # ----------------------------------------------------------------- jobs
 
 def daily_validation_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    queue_seed, log_seed = jobs.seed_tables(spark, source_dir)
-    return jobs.daily_validation_run(spark, source_dir, new_run_dir(spark, "daily"), REVIEW_DATE, queue_seed, log_seed)
+    return jobs.daily_validation_run(spark, source_dir, new_run_dir(spark, "daily"), REVIEW_DATE,
+                                     jobs.stored_queue(spark, source_dir))
 
 
 def full_rebuild_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,8 +234,8 @@ def full_rebuild_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def detect_only_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    queue_seed, _ = jobs.seed_tables(spark, source_dir)
-    return jobs.detect_only_run(spark, source_dir, new_run_dir(spark, "detect"), REVIEW_DATE, queue_seed)
+    return jobs.detect_only_run(spark, source_dir, new_run_dir(spark, "detect"), REVIEW_DATE,
+                                jobs.stored_queue(spark, source_dir))
 
 
 # -------------------------------------------------------------- reports

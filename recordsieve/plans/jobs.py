@@ -85,8 +85,7 @@ def daily_validation_run(
     source_dir: str,
     store_root: str,
     as_of: date | None = None,
-    queue_seed: DataFrame | None = None,
-    log_seed: DataFrame | None = None,
+    queue_base: DataFrame | None = None,
     run_moment: datetime | None = None,
 ) -> DataFrame:
     """The scheduled daily job. Returns this run's four log rows.
@@ -95,7 +94,8 @@ def daily_validation_run(
     append unseen findings to the queue; append the log rows; write the
     alert digest (and a five-row preview) when something new was queued.
     The run id is the run date, so a rerun the same day neither queues nor
-    logs anything twice.
+    logs anything twice. ``queue_base`` is the queue earlier runs left
+    (read only); this job's rows are appended beside it in the store.
     """
     cfg = default_config(as_of)
     moment = run_moment or datetime.now()
@@ -107,12 +107,10 @@ def daily_validation_run(
     found = compute_findings(t, cfg, run_dir)
     sinks.write_cleaned(spark, cleaned_tables(t, found), store.cleaned, expected_kept(t, found))
 
-    sinks.ensure_queue(spark, store.queue, queue_seed)
-    new = reports.new_findings(found, sinks.read_queue(spark, store.queue))
+    new = reports.new_findings(found, sinks.read_queue(spark, store.queue, queue_base))
     staged = sinks.append_to_queue(spark, store.queue, fnd.format_findings(new, moment), run_id, f"{run_dir}/new_queue_rows")
 
     log_rows = materialize(reports.run_log_by_rule(t, found, moment), f"{run_dir}/log_rows")
-    sinks.ensure_log(spark, store.log, log_seed)
     sinks.append_log_rows(spark, store.log, log_rows, run_id, cfg.as_of)
 
     new_count = staged.agg(F.count(F.lit(1)).alias("new_findings"))
@@ -166,7 +164,7 @@ def detect_only_run(
     source_dir: str,
     store_root: str,
     as_of: date | None = None,
-    queue_seed: DataFrame | None = None,
+    queue_base: DataFrame | None = None,
     run_moment: datetime | None = None,
 ) -> DataFrame:
     """Validate and queue without removing rows. Returns the four summary
@@ -180,8 +178,7 @@ def detect_only_run(
     try:
         t = read_table_set(spark, source_dir)
         found = compute_findings(t, cfg, run_dir)
-        sinks.ensure_queue(spark, store.queue, queue_seed)
-        new = reports.new_findings(found, sinks.read_queue(spark, store.queue))
+        new = reports.new_findings(found, sinks.read_queue(spark, store.queue, queue_base))
         sinks.append_to_queue(spark, store.queue, fnd.format_findings(new, moment), run_id, f"{run_dir}/new_queue_rows")
         sinks.write_cleaned(spark, cleaned_tables(t, found, remove=False), store.cleaned,
                             {r["sheet"]: r["input_rows"] for r in reports.before_after_counts(t, found).collect()})
@@ -194,6 +191,6 @@ def detect_only_run(
         raise
 
 
-def seed_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The queue and log tables kept beside the sources, to start a store."""
-    return read_table(spark, source_dir, QUEUE), read_table(spark, source_dir, RUN_LOG)
+def stored_queue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The review queue kept beside the sources."""
+    return read_table(spark, source_dir, QUEUE)

@@ -1,10 +1,12 @@
 """Writing results: cleaned tables, the review queue, the run log and text
 exports.
 
-The queue and the log are append-only Parquet folders. The queue is stored
-partitioned by ``queued_by`` (the id of the run that queued the rows) and
-the log by ``run_date`` with a ``run_id`` column, so a retried run can tell what it
-already wrote and never writes it twice. Rows to append are staged (written)
+The queue and the log are append-only Parquet folders laid over an existing
+table that is only ever read: the current queue is that table plus the
+appended segments, so starting a store copies nothing. Appended queue rows
+are partitioned by ``queued_by`` (the id of the run that queued them) and
+log rows by ``run_date`` with a ``run_id`` column, so a retried run can tell
+what it already wrote and never writes it twice. Rows to append are staged (written)
 before the append: the new-findings anti join reads the queue it appends to,
 so it must be materialised first.
 """
@@ -65,23 +67,27 @@ def write_cleaned(spark: SparkSession, cleaned: dict[str, DataFrame], out_dir: s
 
 # ------------------------------------------------------------------- queue
 
-def ensure_queue(spark: SparkSession, queue_dir: str, seed: DataFrame | None = None) -> None:
-    """Create the queue folder from ``seed`` (an existing queue table) if
-    it does not hold a queue yet."""
+def read_queue(spark: SparkSession, queue_dir: str, base: DataFrame | None = None, with_run: bool = False) -> DataFrame:
+    """The current queue: ``base`` (an existing queue table, read only, never
+    copied) plus every segment appended under ``queue_dir``."""
+    parts = []
+    if base is not None:
+        b = base.select(*QUEUE_COLUMNS)
+        parts.append(b.withColumn(QUEUE_RUN_COLUMN, F.lit(SEED_RUN)) if with_run else b)
     if table_exists(spark, queue_dir):
-        return
-    base = seed if seed is not None else spark.createDataFrame([], QUEUE_SPEC.schema)
-    write_table(base.select(*QUEUE_COLUMNS).withColumn(QUEUE_RUN_COLUMN, F.lit(SEED_RUN)), queue_dir, "append",
-                (QUEUE_RUN_COLUMN,))
-
-
-def read_queue(spark: SparkSession, queue_dir: str, with_run: bool = False) -> DataFrame:
-    df = spark.read.schema(QUEUE_SPEC.schema.add(QUEUE_RUN_COLUMN, "string")).parquet(queue_dir)
-    return df if with_run else df.select(*QUEUE_COLUMNS)
+        q = spark.read.schema(QUEUE_SPEC.schema.add(QUEUE_RUN_COLUMN, "string")).parquet(queue_dir)
+        parts.append(q if with_run else q.select(*QUEUE_COLUMNS))
+    if not parts:
+        empty = spark.createDataFrame([], QUEUE_SPEC.schema)
+        return empty.withColumn(QUEUE_RUN_COLUMN, F.lit(None).cast("string")) if with_run else empty
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def append_to_queue(spark: SparkSession, queue_dir: str, new_rows: DataFrame, run_id: str, staging_dir: str) -> DataFrame:
-    """Append queue-record rows under ``run_id``.
+    """Append queue-record rows as a segment under ``run_id``.
 
     The rows are staged first, which fixes them before the queue grows. If
     this run id already appended (a retry after a later failure), nothing is
@@ -89,7 +95,8 @@ def append_to_queue(spark: SparkSession, queue_dir: str, new_rows: DataFrame, ru
     """
     write_table(new_rows.select(*QUEUE_COLUMNS), staging_dir, "overwrite")
     staged = spark.read.parquet(staging_dir)
-    done = read_queue(spark, queue_dir, with_run=True).where(F.col(QUEUE_RUN_COLUMN) == run_id).limit(1).count()
+    done = table_exists(spark, queue_dir) and (
+        spark.read.parquet(queue_dir).where(F.col(QUEUE_RUN_COLUMN) == run_id).limit(1).count() > 0)
     if not done:
         write_table(staged.withColumn(QUEUE_RUN_COLUMN, F.lit(run_id)), queue_dir, "append", (QUEUE_RUN_COLUMN,))
     return staged
@@ -108,27 +115,22 @@ def overwrite_queue(spark: SparkSession, queue_dir: str, rows: DataFrame, run_id
 
 # --------------------------------------------------------------------- log
 
-def ensure_log(spark: SparkSession, log_dir: str, seed: DataFrame | None = None) -> None:
-    """Create the log folder from ``seed`` (earlier log rows) if needed.
-    Earlier rows keep their values; their run id is their timestamp."""
+def read_log(spark: SparkSession, log_dir: str, base: DataFrame | None = None, columns=LOG_COLUMNS) -> DataFrame:
+    """The whole log: ``base`` (earlier rows, read only) plus the rows
+    appended under ``log_dir``."""
+    parts = [base.select(*columns)] if base is not None else []
     if table_exists(spark, log_dir):
-        return
-    base = seed if seed is not None else spark.createDataFrame([], RUN_LOG_SPEC.schema)
-    write_table(
-        base.select(*LOG_COLUMNS)
-        .withColumn("run_date", F.to_date("Run_Timestamp"))
-        .withColumn("run_id", F.date_format("Run_Timestamp", "yyyyMMdd'T'HHmmss")),
-        log_dir, "append", ("run_date",))
-
-
-def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    return spark.read.parquet(log_dir).select(*LOG_COLUMNS)
+        parts.append(spark.read.parquet(log_dir).select(*columns))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def append_log_rows(spark: SparkSession, log_dir: str, rows: DataFrame, run_id: str, run_date) -> bool:
     """Append rows of any log shape (summary or per-rule form) to a log
     folder partitioned by run date; idempotent per run id (the check reads
-    only that date's partition)."""
+    only that date's partition). Returns whether rows were written."""
     if table_exists(spark, log_dir):
         logged = (spark.read.parquet(log_dir)
                   .where((F.col("run_date") == F.lit(run_date)) & (F.col("run_id") == run_id)).limit(1).count())

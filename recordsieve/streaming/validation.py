@@ -53,14 +53,14 @@ def _envelope(stream: DataFrame, sheet: str) -> DataFrame:
 class IncrementalValidator:
     """State folders of one incremental validation deployment."""
 
-    def __init__(self, spark: SparkSession, store_root: str, as_of: date, queue_seed: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, store_root: str, as_of: date, queue_base: DataFrame | None = None):
         self.spark = spark
         self.root = store_root
         self.cfg = RuleConfig(as_of=as_of)
         self.queue_dir = f"{store_root}/validation_queue"
         self.log_dir = f"{store_root}/trigger_log"
         self.landed_dir = f"{store_root}/landed"
-        sinks.ensure_queue(spark, self.queue_dir, queue_seed)
+        self.queue_base = queue_base
 
     def landed(self) -> dict[str, DataFrame]:
         out = {}
@@ -86,7 +86,7 @@ class IncrementalValidator:
         run_dir = f"{self.root}/runs/{run_id}"
         sinks.write_table(all_findings(t, self.cfg), f"{run_dir}/findings")
         found = self.spark.read.parquet(f"{run_dir}/findings")
-        new = reports.new_findings(found, sinks.read_queue(self.spark, self.queue_dir))
+        new = reports.new_findings(found, sinks.read_queue(self.spark, self.queue_dir, self.queue_base))
         sinks.append_to_queue(self.spark, self.queue_dir, fnd.format_findings(new, moment), run_id, f"{run_dir}/new_rows")
         sinks.append_log_rows(self.spark, self.log_dir, reports.run_log_by_rule(t, found, moment), run_id, self.cfg.as_of)
 
@@ -106,7 +106,7 @@ class IncrementalValidator:
         query.awaitTermination()
 
     def appended(self) -> DataFrame:
-        """Queue rows appended by triggers (not the seeded ones)."""
+        """Queue rows appended by triggers (not the earlier queue)."""
         q = sinks.read_queue(self.spark, self.queue_dir, with_run=True)
         return q.where(F.col(sinks.QUEUE_RUN_COLUMN).startswith("trigger-")).select(*fnd.QUEUE_COLUMNS)
 
@@ -116,11 +116,11 @@ def incremental_validation(
     landing_dirs: dict[str, str],
     store_root: str,
     as_of: date,
-    queue_seed: DataFrame | None = None,
+    queue_base: DataFrame | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
     """Run the incremental validator over what has arrived and return the
     queue rows its triggers appended."""
-    v = IncrementalValidator(spark, store_root, as_of, queue_seed)
+    v = IncrementalValidator(spark, store_root, as_of, queue_base)
     v.run(landing_dirs, f"{store_root}/checkpoint", fmt)
     return v.appended()
