@@ -9,6 +9,8 @@ findings of all rules), written out in plain SQL.
 
 from __future__ import annotations
 
+from recordsieve.presets.biochar import SPECS
+
 AS_OF = "DATE '2025-06-30'"
 FLAG = "'FLAGGED → VALIDATION_QUEUE'"
 FIXED = "'AUTO-FIXED → CLEANED'"
@@ -651,6 +653,43 @@ SELECT i.batch_id, i.declared, coalesce(bg.bagged_kg, 0) AS bagged_kg, coalesce(
 FROM ids i LEFT JOIN bg ON i.batch_id = bg.batch_id LEFT JOIN ap ON i.batch_id = ap.batch_id"""
 
 
+APPLICATION_RECONCILIATION = f"""
+WITH used AS (SELECT application_id AS activity_id, count(*) AS applied_bags,
+                     sum(CAST(bag_weight AS DECIMAL(28,6))) AS applied_kg
+              FROM bag_application WHERE NOT {blank('application_id')} GROUP BY application_id)
+SELECT a.sheet_row, a.activity_id, a.number_of_bags AS declared_bags, coalesce(u.applied_bags, 0) AS applied_bags,
+       a.total_weight AS declared_kg, CAST(coalesce(u.applied_kg, 0) AS DOUBLE) AS applied_kg,
+       coalesce(a.number_of_bags <> coalesce(u.applied_bags, 0), coalesce(u.applied_bags, 0) > 0) AS bags_differ,
+       coalesce(abs(CAST(a.total_weight AS DECIMAL(28,6)) - coalesce(u.applied_kg, 0)) > 0.01,
+                coalesce(u.applied_kg, 0) <> 0) AS weight_differs
+FROM biochar_application a LEFT JOIN used u ON a.activity_id = u.activity_id
+WHERE NOT {blank('a.activity_id')}"""
+
+DECLARED_BAG_COUNT_CHECK = f"""
+WITH counted AS (SELECT production_id AS activity_id, count(*) AS bag_rows FROM bag_production
+                 WHERE NOT {blank('production_id')} GROUP BY production_id)
+SELECT * FROM (
+  SELECT b.sheet_row, b.activity_id, b.number_of_bags AS declared_bags, coalesce(c.bag_rows, 0) AS bag_rows,
+         coalesce(c.bag_rows, 0) - b.number_of_bags AS difference
+  FROM biochar_production b LEFT JOIN counted c ON b.activity_id = c.activity_id
+  WHERE NOT {blank('b.activity_id')}) t
+WHERE coalesce(declared_bags <> bag_rows, bag_rows > 0)"""
+
+
+def _resubmitted(table: str) -> str:
+    cols = [c for c in SPECS[table].columns if c != "sheet_row"]
+    q = ", ".join(f'"{c}"' for c in cols)
+    same = " AND ".join(f't."{c}" IS NOT DISTINCT FROM g."{c}"' for c in cols)
+    return f"""
+SELECT '{table}' AS sheet, t.sheet_row, g.first_row AS original_sheet_row, g.copies
+FROM {table} t JOIN (SELECT {q}, min(sheet_row) AS first_row, count(*) AS copies FROM {table}
+                     GROUP BY {q} HAVING count(*) > 1) g ON {same}
+WHERE t.sheet_row <> g.first_row"""
+
+
+RESUBMITTED_ROWS = " UNION ALL ".join(_resubmitted(n) for n in
+                                      ("biochar_production", "bag_production", "biochar_application", "bag_application"))
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "rule_comma_decimal": RULE_COMMA_DECIMAL,
@@ -723,6 +762,9 @@ REFERENCE_SQL = {
     "carbon_co2e_trend": CARBON_CO2E_TREND,
     "size_risk_trend": SIZE_RISK_TREND,
     "batch_mass_balance": BATCH_MASS_BALANCE,
+    "application_reconciliation": APPLICATION_RECONCILIATION,
+    "declared_bag_count_check": DECLARED_BAG_COUNT_CHECK,
+    "resubmitted_rows": RESUBMITTED_ROWS,
 }
 
 # Columns a query fills with run-specific text or clock values (or that the

@@ -179,23 +179,18 @@ def top_offending_records(findings: DataFrame, n: int = 10) -> DataFrame:
 def findings_per_batch(t: dict[str, DataFrame], findings: DataFrame) -> DataFrame:
     """Findings rolled up to production batches beside their bag counts.
 
-    Batch-table findings map to their batch by row, bag-table findings by
-    the bag row's ``production_id``, batch-sum findings by record id. Each
-    part is reduced to (batch, count) before the final join, so the bulk
-    batch's bags are never joined one by one.
+    Each finding already carries the batch id of the row it flags (a batch
+    row's id, a bag row's ``production_id``; batch-sum findings their batch),
+    so findings are counted per batch without touching the source rows
+    again, and bags are counted per ``production_id`` with a partial
+    aggregate that absorbs the bulk batch.
     """
     batches, bags = t[BATCHES], t[BAGS]
     batch_ids = batches.where(not_blank("activity_id")).select(F.col("activity_id").alias("batch_id")).distinct()
     bag_counts = bags.where(F.col("production_id").isNotNull()).groupBy(F.col("production_id").alias("batch_id")).agg(
         F.count(F.lit(1)).alias("bags"))
-    on_batches = (findings.where(F.col("sheet") == BATCHES).select("sheet_row")
-                  .join(batches.select("sheet_row", F.col("activity_id").alias("batch_id")), "sheet_row")
-                  .groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")))
-    on_bags = (findings.where((F.col("sheet") == BAGS) & (F.col("rule_id") != "R9")).select("sheet_row")
-               .join(bags.select("sheet_row", F.col("production_id").alias("batch_id")), "sheet_row")
-               .groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")))
-    sums = findings.where(F.col("rule_id") == "R9").groupBy(F.col("record_id").alias("batch_id")).agg(F.count(F.lit(1)).alias("n"))
-    per_batch = on_batches.unionByName(on_bags).unionByName(sums).groupBy("batch_id").agg(F.sum("n").alias("findings"))
+    per_batch = (findings.where(F.col("sheet").isin(BATCHES, BAGS) & F.col("batch_id").isNotNull())
+                 .groupBy("batch_id").agg(F.count(F.lit(1)).alias("findings")))
     return (
         batch_ids.join(bag_counts, "batch_id", "left").join(per_batch, "batch_id", "left")
         .select("batch_id", F.coalesce("bags", F.lit(0)).cast("bigint").alias("bags"),
@@ -249,29 +244,23 @@ def alert_digest(findings: DataFrame, new_count_df: DataFrame) -> DataFrame:
 
 
 def findings_by_operator(t: dict[str, DataFrame], findings: DataFrame) -> DataFrame:
-    """Findings attributed to the account that typed the flagged row.
-    Batch-sum findings belong to their batch row."""
-    owner_sheet = F.when(F.col("rule_id") == "R9", F.lit(BATCHES)).otherwise(F.col("sheet"))
-    rows = source_rows(t, extra=("username",))
-    attributed = (
-        findings.select(owner_sheet.alias("sheet"), "sheet_row", "action")
-        .join(rows.select("sheet", "sheet_row", "username"), ["sheet", "sheet_row"], "inner")
-    )
+    """Findings attributed to the account that typed the flagged row (each
+    finding carries it; batch-sum findings belong to their batch row).
+    Rows entered per account come from one partial aggregate per table."""
     flagged_row = F.when(F.col("action") == FLAGGED, F.struct("sheet", "sheet_row"))
-    per_user = attributed.groupBy("username").agg(
+    owner_sheet = F.when(F.col("rule_id") == "R9", F.lit(BATCHES)).otherwise(F.col("sheet"))
+    per_user = findings.withColumn("sheet", owner_sheet).groupBy("username").agg(
         F.count(F.lit(1)).alias("findings"),
         _count_if(F.col("action") == FLAGGED).alias("flagged"),
         F.count_distinct(flagged_row).alias("rows_flagged"),
     )
-    entered = rows.groupBy("username").agg(F.count(F.lit(1)).alias("rows_entered"))
+    entered = source_rows(t, extra=("username",)).groupBy("username").agg(F.count(F.lit(1)).alias("rows_entered"))
     return (
         per_user.alias("p").join(entered.alias("e"), F.col("p.username").eqNullSafe(F.col("e.username")), "left")
         .select(F.col("p.username").alias("username"), "findings", "flagged", "rows_flagged",
                 F.coalesce("rows_entered", F.lit(0)).cast("bigint").alias("rows_entered"))
     )
 
-
-
 SUMMARY_LOG_DDL = (
     "run_timestamp timestamp_ntz, sheet_processed string, total_rows_input bigint, anomalies_detected bigint, "
     "auto_fixed bigint, flagged_for_review bigint, anomaly_types_found string, duration_seconds bigint, "

@@ -24,17 +24,21 @@ REPAIRED_NOTE = "Passed validation; weight comma repaired"
 def source_rows(t: dict[str, DataFrame], extra: tuple[str, ...] = ()) -> DataFrame:
     """One narrow row per source row of the four tables: ``sheet``,
     ``sheet_row``, ``record_key`` (the table's record id as stored) and
-    ``weight`` (the parsed bag weight; null for the other tables), plus any
-    ``extra`` columns the tables share."""
+    ``weight`` (the parsed bag weight; null for the other tables) and
+    ``repaired`` (the weight parsed only after its decimal comma was
+    turned into a point), plus any ``extra`` columns the tables share."""
     parts = []
     for name in SOURCE_TABLES:
         df = t[name]
         weight = number("weight") if name == BAGS else F.lit(None).cast("double")
+        # A kept bag row whose weight had a decimal comma was repaired.
+        repaired = F.col("weight").contains(",") & weight.isNotNull() if name == BAGS else F.lit(False)
         parts.append(df.select(
             F.lit(name).alias("sheet"),
             F.col("sheet_row").cast("bigint").alias("sheet_row"),
             F.col(SPECS[name].record_key).alias("record_key"),
             weight.alias("weight"),
+            F.coalesce(repaired, F.lit(False)).alias("repaired"),
             *extra,
         ))
     out = parts[0]
@@ -77,12 +81,8 @@ def route_by_row(t: dict[str, DataFrame], findings: DataFrame, duplicates: str =
     each copy carries its own duplicate finding; nothing cascades between
     tables."""
     kept = source_rows(t).join(removed_row_keys(findings, duplicates), ["sheet", "sheet_row"], "left_anti")
-    repaired_rows = findings.where(F.col("rule_id") == "R1").select("sheet", "sheet_row").distinct()
-    note = F.when(F.col("_fixed").isNotNull(), F.lit(REPAIRED_NOTE)).otherwise(F.lit(CLEANING_NOTE))
-    return (
-        kept.join(repaired_rows.withColumn("_fixed", F.lit(True)), ["sheet", "sheet_row"], "left")
-        .select("sheet", "sheet_row", "weight", note.alias("cleaning_note"))
-    )
+    note = F.when(F.col("repaired"), F.lit(REPAIRED_NOTE)).otherwise(F.lit(CLEANING_NOTE))
+    return kept.select("sheet", "sheet_row", "weight", note.alias("cleaning_note"))
 
 
 def rejected_rows(t: dict[str, DataFrame], findings: DataFrame, duplicates: str = DROP_ALL) -> DataFrame:

@@ -48,8 +48,11 @@ REPORT_ONLY_RULES = ("R9",)
 
 COMMON = ("sheet", "anomaly_type", "field", "record_id", "sheet_row", "original_value", "action", "description", "rule_id")
 # What the combined findings table carries for every finding.
+# Besides the finding itself it keeps the flagged row's ``username`` and the
+# batch id the row belongs to (``production_id`` of a bag, ``activity_id`` of
+# a batch), so rollups by operator or batch need no join back to the tables.
 FINDING_COLUMNS = ("rule_id", "rule_order", "sheet", "anomaly_type", "field", "record_id", "sheet_row",
-                   "original_value", "action", "description", "suggested_value")
+                   "original_value", "action", "description", "suggested_value", "username", "batch_id")
 
 
 def anomaly_type(rule_id: str) -> str:
@@ -75,6 +78,7 @@ class RowCheck:
     action: Column = field(default_factory=lambda: F.lit(FLAGGED))
     suggested_value: Column = field(default_factory=lambda: F.lit(None).cast("double"))
     extras: dict[str, Column] = field(default_factory=dict)
+    batch_key: str | None = None
 
     def _common(self) -> dict[str, Column]:
         return {
@@ -99,8 +103,11 @@ class RowCheck:
         """An optional finding in the combined shape (null when it passes)."""
         common = self._common()
         parts = [F.lit(self.rule_id).alias("rule_id"), F.lit(RULE_ORDER[self.rule_id]).alias("rule_order")]
-        parts += [common[n].alias(n) for n in FINDING_COLUMNS[2:-1]]
+        parts += [common[n].alias(n) for n in FINDING_COLUMNS[2:10]]
         parts.append(self.suggested_value.cast("double").alias("suggested_value"))
+        parts.append(F.col("username").cast("string").alias("username"))
+        batch = F.col(self.batch_key) if self.batch_key else F.lit(None)
+        parts.append(batch.cast("string").alias("batch_id"))
         return F.when(self.condition, F.struct(*parts))
 
 
@@ -115,12 +122,13 @@ def fused_findings(df: DataFrame, checks: list[RowCheck]) -> DataFrame:
 
 # ---------------------------------------------------------------- row checks
 
-def comma_decimal_check(bags_sheet: str = BAGS) -> RowCheck:
+def comma_decimal_check(weight: Column | None = None) -> RowCheck:
     """R1: a bag weight typed with a comma. Repaired (and reported) when it
-    parses; flagged for review when it does not (``1,234.5``)."""
-    repaired = number("weight")
+    parses; flagged for review when it does not (``1,234.5``). ``weight`` is
+    the parsed weight when the caller has computed it already."""
+    repaired = number("weight") if weight is None else weight
     return RowCheck(
-        "R1", bags_sheet, "weight", "bag_id",
+        "R1", BAGS, "weight", "bag_id", batch_key="production_id",
         condition=F.col("weight").contains(","),
         original_value=F.col("weight"),
         description=F.when(
@@ -132,7 +140,8 @@ def comma_decimal_check(bags_sheet: str = BAGS) -> RowCheck:
     )
 
 
-def negative_checks(sheet: str, record_key: str, fields: tuple[str, ...], parsed: dict[str, Column] | None = None) -> list[RowCheck]:
+def negative_checks(sheet: str, record_key: str, fields: tuple[str, ...], parsed: dict[str, Column] | None = None,
+                    batch_key: str | None = None) -> list[RowCheck]:
     """R2: one check per field; a value below zero is reported. Zero, null,
     NaN and unparseable values pass."""
     parsed = parsed or {}
@@ -140,7 +149,7 @@ def negative_checks(sheet: str, record_key: str, fields: tuple[str, ...], parsed
     for name in fields:
         value = parsed.get(name, F.col(name))
         checks.append(RowCheck(
-            "R2", sheet, name, record_key,
+            "R2", sheet, name, record_key, batch_key=batch_key,
             condition=F.coalesce(value < 0, F.lit(False)),
             original_value=_text(name),
             description=F.lit(f"{name} is negative"),
@@ -149,18 +158,20 @@ def negative_checks(sheet: str, record_key: str, fields: tuple[str, ...], parsed
     return checks
 
 
-def bag_negative_checks() -> list[RowCheck]:
-    return negative_checks(BAGS, "bag_id", ("weight", "co2e_persistent", "co2e_100", "spc"), {"weight": number("weight")})
+def bag_negative_checks(weight: Column | None = None) -> list[RowCheck]:
+    w = number("weight") if weight is None else weight
+    return negative_checks(BAGS, "bag_id", ("weight", "co2e_persistent", "co2e_100", "spc"), {"weight": w},
+                           batch_key="production_id")
 
 
 def batch_negative_checks() -> list[RowCheck]:
-    return negative_checks(BATCHES, "activity_id", ("co2e_persistent", "co2e_100", "spc"))
+    return negative_checks(BATCHES, "activity_id", ("co2e_persistent", "co2e_100", "spc"), batch_key="activity_id")
 
 
 def missing_weight_check() -> RowCheck:
     """R3 on bags: the raw weight text is blank."""
     return RowCheck(
-        "R3", BAGS, "weight", "bag_id",
+        "R3", BAGS, "weight", "bag_id", batch_key="production_id",
         condition=is_blank("weight"),
         original_value=F.lit(""),
         description=F.lit("Bag weight is missing"),
@@ -170,17 +181,17 @@ def missing_weight_check() -> RowCheck:
 def missing_carbon_check() -> RowCheck:
     """R3 on batches: carbon content is null or NaN."""
     return RowCheck(
-        "R3", BATCHES, "carbon_content_pct", "activity_id",
+        "R3", BATCHES, "carbon_content_pct", "activity_id", batch_key="activity_id",
         condition=F.col("carbon_content_pct").isNull() | F.isnan("carbon_content_pct"),
         original_value=F.lit(""),
         description=F.lit("Carbon content is missing"),
     )
 
 
-def future_timestamp_check(sheet: str, record_key: str, as_of) -> RowCheck:
+def future_timestamp_check(sheet: str, record_key: str, as_of, batch_key: str | None = None) -> RowCheck:
     """R5a: the submission day lies after ``as_of``; a null passes."""
     return RowCheck(
-        "R5a", sheet, "Timestamp", record_key,
+        "R5a", sheet, "Timestamp", record_key, batch_key=batch_key,
         condition=F.coalesce(day_of("Timestamp") > F.lit(as_of), F.lit(False)),
         original_value=F.date_format("Timestamp", "yyyy-MM-dd HH:mm:ss"),
         description=F.lit(f"Submitted after {as_of.isoformat()}"),
@@ -223,7 +234,7 @@ def allowed_values_check(allowed: tuple[str, ...]) -> RowCheck:
 
 # ------------------------------------------------------ keyed bag statistics
 
-def bag_key_stats(bags: DataFrame) -> DataFrame:
+def bag_key_stats(bags: DataFrame, weight: Column | None = None) -> DataFrame:
     """One row per non-blank bag id: how many bag rows carry it and the last
     parseable weight (largest ``sheet_row`` whose weight parses).
 
@@ -231,7 +242,7 @@ def bag_key_stats(bags: DataFrame) -> DataFrame:
     the bag table is shuffled by ``bag_id`` once, after a map-side partial
     aggregate.
     """
-    w = number("weight")
+    w = number("weight") if weight is None else weight
     return (
         bags.where(not_blank("bag_id"))
         .groupBy("bag_id")
@@ -250,7 +261,7 @@ def duplicate_key_rows(bags: DataFrame, stats: DataFrame | None = None) -> tuple
     dup = stats.where(F.col("_bag_rows") >= 2).select("bag_id", F.col("_bag_rows").alias("copies"))
     joined = bags.where(not_blank("bag_id")).join(dup, "bag_id", "inner")
     check = RowCheck(
-        "R4", BAGS, "bag_id", "bag_id",
+        "R4", BAGS, "bag_id", "bag_id", batch_key="production_id",
         condition=F.lit(True),
         original_value=F.col("bag_id"),
         description=F.concat(F.lit("Bag id appears in "), F.col("copies").cast("string"), F.lit(" rows")),
@@ -321,10 +332,10 @@ def single_owner_check() -> RowCheck:
     )
 
 
-def batch_sum_enriched(batches: DataFrame, bags: DataFrame) -> DataFrame:
+def batch_sum_enriched(batches: DataFrame, bags: DataFrame, weight: Column | None = None) -> DataFrame:
     """Batch rows whose id matches some counted bag's ``production_id``, next
     to the exact (6-decimal) total of those bags' parseable weights."""
-    w = number("weight")
+    w = number("weight") if weight is None else weight
     sums = (
         bags.where(not_blank("bag_id") & not_blank("production_id"))
         .select(F.col("production_id").alias("activity_id"), w.alias("_w"))
@@ -343,7 +354,7 @@ def sum_reconciliation_check(tolerance: str) -> RowCheck:
     diff = F.abs(F.col("_bag_total") - declared)
     ok = F.col("biochar_amount_kg").isNotNull() & ~F.isnan("biochar_amount_kg")
     return RowCheck(
-        "R9", BAGS, "biochar_amount_kg vs sum(bag weights)", "activity_id",
+        "R9", BAGS, "biochar_amount_kg vs sum(bag weights)", "activity_id", batch_key="activity_id",
         condition=ok & (diff > F.lit(tolerance).cast("decimal(10,6)")),
         original_value=F.col("biochar_amount_kg"),
         description=F.lit(f"Declared amount differs from the bag total by more than {tolerance} kg"),
@@ -440,23 +451,27 @@ def all_findings(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
     aggregate of applied bags for R10.
     """
     bags, batches, apps, applied = t[BAGS], t[BATCHES], t[APPLICATIONS], t[APPLIED_BAGS]
+    # Parse each bag weight once, in its own projection, and let every check
+    # read the parsed column.
+    parsed = bags.withColumn("_w", number("weight"))
+    w = F.col("_w")
     parts = [
-        fused_findings(bags, [comma_decimal_check(), *bag_negative_checks(), missing_weight_check(),
-                              future_timestamp_check(BAGS, "bag_id", cfg.as_of)]),
+        fused_findings(parsed, [comma_decimal_check(w), *bag_negative_checks(w), missing_weight_check(),
+                                future_timestamp_check(BAGS, "bag_id", cfg.as_of, "production_id")]),
         fused_findings(batches, [*batch_negative_checks(), missing_carbon_check(),
-                                 future_timestamp_check(BATCHES, "activity_id", cfg.as_of)]),
+                                 future_timestamp_check(BATCHES, "activity_id", cfg.as_of, "activity_id")]),
         fused_findings(apps, [future_timestamp_check(APPLICATIONS, "activity_id", cfg.as_of),
                               future_event_check(cfg.as_of), date_gap_check(cfg.max_gap_days),
                               allowed_values_check(cfg.allowed_types)]),
         fused_findings(applied, [future_timestamp_check(APPLIED_BAGS, "bag_id", cfg.as_of)]),
     ]
-    stats = bag_key_stats(bags)
+    stats = bag_key_stats(parsed, w)
     joined, dup_check = duplicate_key_rows(bags, stats)
     parts.append(fused_findings(joined, [dup_check]))
     enriched = applied_bag_enriched(applied, bags, stats)
     parts.append(fused_findings(enriched, [orphan_check(), relative_difference_check(cfg.weight_tolerance),
                                            single_owner_check()]))
-    parts.append(fused_findings(batch_sum_enriched(batches, bags), [sum_reconciliation_check(cfg.sum_tolerance)]))
+    parts.append(fused_findings(batch_sum_enriched(batches, parsed, w), [sum_reconciliation_check(cfg.sum_tolerance)]))
     return _union(parts)
 
 

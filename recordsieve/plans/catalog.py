@@ -16,7 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsieve.functions.values import is_blank, number
-from recordsieve.operators import analytics, findings as fnd, lookups, profile, queue as qrep, reports, routing, rules
+from recordsieve.operators import (
+    analytics,
+    consistency,
+    findings as fnd,
+    lookups,
+    profile,
+    queue as qrep,
+    reports,
+    routing,
+    rules,
+)
 from recordsieve.plans import jobs
 from recordsieve.plans.dashboard import refresh
 from recordsieve.presets.biochar import (
@@ -447,3 +457,21 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     found = jobs.compute_findings(t, _cfg(), run_dir)
     cleaned = jobs.cleaned_tables(t, found)
     return refresh(cleaned, f"{run_dir}/series", DASHBOARD_FEEDSTOCKS, DASHBOARD_USERS, DASHBOARD_START, DASHBOARD_END)
+
+
+# ----------------------------------------------------------- consistency
+
+def application_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return consistency.application_reconciliation(t[APPLICATIONS], t[APPLIED_BAGS])
+
+
+def declared_bag_count_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return consistency.declared_bag_count_check(t[BATCHES], t[BAGS])
+
+
+def resubmitted_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    parts = [consistency.resubmitted_rows(t[n], n) for n in SOURCE_TABLES]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
