@@ -69,7 +69,7 @@ def child_sums(
             F.count(F.lit(1)).alias(count_name),
             F.try_sum(exact_decimal("_v")).alias("_total"),
         )
-        .select(parent, count_name, F.col("_total").cast("double").alias(total_name), F.col("_total").alias("_total_exact"))
+        .select(parent, count_name, F.col("_total").cast("double").alias(total_name))
     )
 
 
@@ -96,15 +96,3 @@ def owners_by_key(
         .withColumn(count_name, F.size(list_name).cast("bigint"))
     )
 
-
-def shared_keys(df: DataFrame, key: str = "bag_id", owner: str = "application_id", min_owners: int = 2) -> DataFrame:
-    """Keys seen under at least ``min_owners`` distinct owners, with the
-    sorted owner list. The count is taken first over the deduplicated pairs
-    (a partial aggregate), and lists are only built for the keys that pass."""
-    pairs = distinct_pairs(df, key, owner)
-    many = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_owners)
-    return (
-        pairs.join(many.select(key), key, "left_semi")
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(owner)).alias("application_ids"))
-    )

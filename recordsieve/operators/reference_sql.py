@@ -774,3 +774,9 @@ UNCOMPARED = {
     "run_log_summary": ("run_timestamp", "duration_seconds", "status", "error_message"),
     "size_yield_correlation": ("p_value",),
 }
+
+
+def fully_comparable() -> dict[str, str]:
+    """The reference SQL of queries whose every column it states (no clock
+    values or run-specific text)."""
+    return {name: sql for name, sql in REFERENCE_SQL.items() if name not in UNCOMPARED}

@@ -46,7 +46,6 @@ RULE_ORDER = {rule: i + 1 for i, rule in enumerate(RULE_IDS)}
 # Rules whose findings only report and never remove a row.
 REPORT_ONLY_RULES = ("R9",)
 
-COMMON = ("sheet", "anomaly_type", "field", "record_id", "sheet_row", "original_value", "action", "description", "rule_id")
 # What the combined findings table carries for every finding.
 # Besides the finding itself it keeps the flagged row's ``username`` and the
 # batch id the row belongs to (``production_id`` of a bag, ``activity_id`` of
@@ -274,23 +273,32 @@ def applied_bag_enriched(applied: DataFrame, bags: DataFrame, stats: DataFrame |
                          with_owners: bool = True) -> DataFrame:
     """Applied-bag rows with a non-blank bag id, next to what is known of
     that bag: produced rows, last parseable produced weight and, when it is
-    shared, the sorted list of distinct applications it appears under."""
+    shared, how many distinct applications it appears under."""
     stats = bag_key_stats(bags) if stats is None else stats
     out = applied.where(not_blank("bag_id")).join(stats, "bag_id", "left")
     if with_owners:
-        out = out.join(shared_owner_lists(applied), "bag_id", "left")
+        out = out.join(shared_owner_counts(applied), "bag_id", "left")
     return out
 
 
-def shared_owner_lists(applied: DataFrame) -> DataFrame:
+def shared_owner_counts(applied: DataFrame) -> DataFrame:
     """Bags seen under two or more distinct non-blank application ids, with
-    those ids in ascending order."""
+    how many. Counting the deduplicated (bag, application) pairs is a
+    partial aggregate, so no list is ever built."""
+    pairs = distinct_pairs(applied, "bag_id", "application_id")
+    return pairs.groupBy("bag_id").agg(F.count(F.lit(1)).alias("_owners")).where(F.col("_owners") >= 2)
+
+
+def shared_owner_lists(applied: DataFrame) -> DataFrame:
+    """As :func:`shared_owner_counts`, plus the ids in ascending order, for
+    the rule's own report. Lists are built only for the shared bags."""
     pairs = distinct_pairs(applied, "bag_id", "application_id")
-    many = pairs.groupBy("bag_id").agg(F.count(F.lit(1)).alias("_owners")).where(F.col("_owners") >= 2)
+    many = shared_owner_counts(applied)
     return (
         pairs.join(many.select("bag_id"), "bag_id", "left_semi")
         .groupBy("bag_id")
         .agg(F.sort_array(F.collect_list("application_id")).alias("_application_ids"))
+        .withColumn("_owners", F.size("_application_ids").cast("bigint"))
     )
 
 
@@ -325,9 +333,9 @@ def single_owner_check() -> RowCheck:
     or more distinct applications."""
     return RowCheck(
         "R10", APPLIED_BAGS, "bag_id / application_id", "bag_id",
-        condition=F.col("_application_ids").isNotNull(),
+        condition=F.col("_owners").isNotNull(),
         original_value=F.col("bag_id"),
-        description=F.concat(F.lit("Bag is used by "), F.size("_application_ids").cast("string"), F.lit(" applications")),
+        description=F.concat(F.lit("Bag is used by "), F.col("_owners").cast("string"), F.lit(" applications")),
         extras={"application_ids": F.col("_application_ids")},
     )
 

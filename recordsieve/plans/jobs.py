@@ -11,6 +11,7 @@ whole lineage.
 from __future__ import annotations
 
 import time
+import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -48,12 +49,14 @@ class Store:
         return f"{self.root}/run_summary_log"
 
     def run_dir(self, run_id: str) -> str:
-        return f"{self.root}/runs/{run_id}"
+        """A new folder for one attempt of a run: a retry never writes into
+        (or clears) what an earlier attempt left."""
+        return f"{self.root}/runs/{run_id}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing it) and read it back."""
-    sinks.write_table(df, path, "overwrite")
+    """Write ``df`` to a new folder ``path`` and read it back."""
+    sinks.write_table(df, path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -139,19 +142,19 @@ def full_rebuild_run(
     run_dir = store.run_dir(run_id)
 
     found = compute_findings(t, cfg, run_dir)
-    queue = sinks.overwrite_queue(spark, store.queue, fnd.format_findings(found, moment), run_id)
+    queue = sinks.replace_queue(store.queue, fnd.format_findings(found, moment), run_id)
     sinks.write_cleaned(spark, cleaned_tables(t, found), store.cleaned, expected_kept(t, found))
 
     summary = reports.run_log_summary(t, found, moment, int(time.time() - started))
     sinks.append_log_rows(spark, store.summary_log, summary, run_id, cfg.as_of)
 
-    cleaned = {name: spark.read.parquet(f"{store.cleaned}/{spec}") for name, spec in _cleaned_names().items()}
+    cleaned = {name: sinks.read_current(spark, f"{store.cleaned}/{spec}") for name, spec in _cleaned_names().items()}
     for name, df in (
         ("yield_by_feedstock", analytics.yield_by_feedstock(cleaned["biochar_production"])),
         ("batch_detail", analytics.batch_detail(cleaned["biochar_production"])),
         ("application_mix", analytics.application_mix(cleaned["biochar_application"])),
     ):
-        sinks.write_table(df, f"{out_root}/reports/{name}")
+        sinks.write_version(df, f"{out_root}/reports/{name}", run_id)
     return queue
 
 

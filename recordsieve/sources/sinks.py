@@ -13,8 +13,8 @@ so it must be materialised first.
 
 from __future__ import annotations
 
-import os
-from datetime import datetime
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,23 +37,60 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = ()) -> None:
+    """Write Parquet. The default refuses to write over anything: every
+    folder a job writes is either new or an append target."""
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
+# ------------------------------------------------------- versioned tables
+#
+# A table that each run replaces is kept as versions: every run writes a new
+# folder and then appends one row to the table's manifest. Readers follow the
+# manifest to the newest version, so replacing never deletes anything and a
+# run that fails before its manifest row leaves the current version in place.
+
+MANIFEST = "manifest"
+
+
+def write_version(df: DataFrame, table_dir: str, label: str) -> DataFrame:
+    """Write ``df`` as the new current version of ``table_dir``; returns it
+    read back."""
+    spark = df.sparkSession
+    path = f"{table_dir}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    write_table(df, path)
+    entry = spark.createDataFrame([(path, label, time.time_ns())], "path string, label string, seq bigint")
+    write_table(entry, f"{table_dir}/{MANIFEST}", "append")
+    return spark.read.parquet(path)
+
+
+def current_version(spark: SparkSession, table_dir: str) -> str | None:
+    if not table_exists(spark, f"{table_dir}/{MANIFEST}"):
+        return None
+    newest = spark.read.parquet(f"{table_dir}/{MANIFEST}").orderBy(F.col("seq").desc()).limit(1).collect()
+    return newest[0]["path"] if newest else None
+
+
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current version of a versioned table."""
+    path = current_version(spark, table_dir)
+    if path is None:
+        raise FileNotFoundError(f"no version written under {table_dir}")
+    return spark.read.parquet(path)
+
+
 def write_cleaned(spark: SparkSession, cleaned: dict[str, DataFrame], out_dir: str,
                   expected: dict[str, int] | None = None) -> DataFrame:
-    """Replace each cleaned table (never append), read it back and check the
-    row count. Returns ``table_name, rows`` as read back."""
+    """Replace each cleaned table with a new version (never append, never
+    delete the old one), read it back and check the row count. Returns
+    ``table_name, rows`` as read back."""
     parts = []
     for source in SOURCE_TABLES:
         name = SPECS[source].cleaned_name
-        path = f"{out_dir}/{name}"
-        write_table(cleaned[source], path, "overwrite")
-        written = spark.read.parquet(path)
+        written = write_version(cleaned[source], f"{out_dir}/{name}", name)
         if expected is not None:
             got = written.count()
             if got != expected[source]:
@@ -93,7 +130,7 @@ def append_to_queue(spark: SparkSession, queue_dir: str, new_rows: DataFrame, ru
     this run id already appended (a retry after a later failure), nothing is
     written again. Returns the staged rows, read back.
     """
-    write_table(new_rows.select(*QUEUE_COLUMNS), staging_dir, "overwrite")
+    write_table(new_rows.select(*QUEUE_COLUMNS), staging_dir)
     staged = spark.read.parquet(staging_dir)
     done = table_exists(spark, queue_dir) and (
         spark.read.parquet(queue_dir).where(F.col(QUEUE_RUN_COLUMN) == run_id).limit(1).count() > 0)
@@ -106,11 +143,10 @@ def queued_by_run(spark: SparkSession, queue_dir: str, run_id: str) -> DataFrame
     return read_queue(spark, queue_dir, with_run=True).where(F.col(QUEUE_RUN_COLUMN) == run_id).select(*QUEUE_COLUMNS)
 
 
-def overwrite_queue(spark: SparkSession, queue_dir: str, rows: DataFrame, run_id: str) -> DataFrame:
-    """Replace the whole queue (reviewer edits are lost)."""
-    write_table(rows.select(*QUEUE_COLUMNS).withColumn(QUEUE_RUN_COLUMN, F.lit(run_id)), queue_dir, "overwrite",
-                (QUEUE_RUN_COLUMN,))
-    return read_queue(spark, queue_dir)
+def replace_queue(queue_dir: str, rows: DataFrame, run_id: str) -> DataFrame:
+    """Make ``rows`` the whole queue, as a new version of a versioned queue
+    table (reviewer edits in the earlier version no longer count)."""
+    return write_version(rows.select(*QUEUE_COLUMNS), queue_dir, run_id)
 
 
 # --------------------------------------------------------------------- log
@@ -164,6 +200,3 @@ def conform_columns(bags: DataFrame, columns: tuple[str, ...] = BAG_TEXT_COLUMNS
             out.append(F.col(c))
     return bags.select(*out)
 
-
-def run_id_for(moment: datetime, job: str) -> str:
-    return f"{job}-{moment.strftime('%Y%m%dT%H%M%S')}-{os.getpid()}"

@@ -45,21 +45,6 @@ def read_table(
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise MissingTableError(spec.name, path) from exc
         raise
-    return spread(df)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core on a table that arrives as too few splits.
-
-    A table stored as one unsplittable file (a single Parquet row group, a
-    compressed CSV) is read by one task, and every per-row expression after
-    it runs on one core. Such a scan is spread round-robin over the
-    session's default parallelism. A scan that already has that many
-    splits, as any large table has, is left as it is: no extra shuffle.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
     return df
 
 

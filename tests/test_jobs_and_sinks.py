@@ -39,7 +39,7 @@ def test_daily_run_twice_queues_nothing_new_and_logs_once(spark, src, scratch):
     assert first == second and len(first) == 4
     assert sinks.read_queue(spark, f"{scratch}/validation_queue", base).count() == queued
     assert spark.read.parquet(f"{scratch}/automation_log").count() == log_rows == 4
-    cleaned = {n: spark.read.parquet(f"{scratch}/cleaned/{n}").count() for n in
+    cleaned = {n: sinks.read_current(spark, f"{scratch}/cleaned/{n}").count() for n in
                ("CLEANED_prod_batch", "CLEANED_bag_prod", "CLEANED_app_batch", "CLEANED_bag_app")}
     assert cleaned["CLEANED_bag_prod"] == first["bag_production"][1]
 
@@ -65,13 +65,14 @@ def test_full_rebuild_returns_one_row_per_finding(spark, src, scratch):
     q = jobs.full_rebuild_run(spark, src, scratch, AS_OF)
     assert q.count() == n
     assert q.where("Reviewed_By IS NOT NULL OR Resolution IS NOT NULL").count() == 0
-    assert spark.read.parquet(f"{scratch}/reports/yield_by_feedstock").count() > 0
+    assert sinks.read_current(spark, f"{scratch}/reports/yield_by_feedstock").count() > 0
 
 
 def test_detect_only_keeps_every_row_and_logs_failures(spark, src, scratch, tmp_path):
     out = jobs.detect_only_run(spark, src, scratch, AS_OF)
     assert {r["status"] for r in out.collect()} == {"SUCCESS"}
-    assert spark.read.parquet(f"{scratch}/cleaned/CLEANED_bag_prod").count() == read_table(spark, src, "bag_production").count()
+    assert sinks.read_current(spark, f"{scratch}/cleaned/CLEANED_bag_prod").count() == \
+        read_table(spark, src, "bag_production").count()
     broken = str(tmp_path / "nothing-here")
     with pytest.raises(MissingTableError):
         jobs.detect_only_run(spark, broken, scratch, AS_OF)
@@ -80,6 +81,15 @@ def test_detect_only_keeps_every_row_and_logs_failures(spark, src, scratch, tmp_
     assert len(failed) == 1 and "biochar_production" in failed[0]["error_message"]
 
 
+def test_versioned_table_replaces_without_deleting(spark, scratch):
+    first = spark.createDataFrame([(1,)], "x int")
+    second = spark.createDataFrame([(2,), (3,)], "x int")
+    old = sinks.write_version(first, scratch + "/t", "run-1")
+    sinks.write_version(second, scratch + "/t", "run-2")
+    assert sorted(r["x"] for r in sinks.read_current(spark, scratch + "/t").collect()) == [2, 3]
+    assert [r["x"] for r in old.collect()] == [1]  # the earlier version is still there
+
+
 def test_append_log_is_idempotent_per_run_id(spark, scratch):
     rows = spark.createDataFrame([(datetime(2025, 1, 1), "x")], "Run_Timestamp timestamp_ntz, Sheet_Processed string")
     assert sinks.append_log_rows(spark, scratch + "/log", rows, "r1", date(2025, 1, 1))

@@ -46,19 +46,21 @@ def test_incremental_validation_matches_one_shot(spark, data_root, scratch):
     want_keys = {(r["sheet"], r["anomaly_type"], r["record_id"]) for r in want.collect()}
 
     dirs = {n: f"{scratch}/in/{n}" for n in SOURCE_TABLES}
-    store, ckpt = f"{scratch}/store", f"{scratch}/ckpt"
+    store = f"{scratch}/store"
     # First arrival: parents only, then a stop; second arrival: the children.
     for n in SOURCE_TABLES[:2]:
         _drop(spark, t[n], dirs[n])
     for n in SOURCE_TABLES[2:]:
         _drop(spark, t[n].limit(0), dirs[n])
     v = IncrementalValidator(spark, store, AS_OF, queue)
-    v.run(dirs, ckpt)
+    v.run(dirs)
     for n in SOURCE_TABLES[2:]:
         _drop(spark, t[n], dirs[n])
     v2 = IncrementalValidator(spark, store, AS_OF, queue)
-    v2.run(dirs, ckpt)
-    v2.run(dirs, ckpt)  # restart with nothing new appends nothing
+    first = v2.run(dirs)
+    log_rows = spark.read.parquet(f"{store}/trigger_log").count()
+    assert v2.run(dirs) == first  # a restart with nothing new is the same trigger
+    assert spark.read.parquet(f"{store}/trigger_log").count() == log_rows
     got = v2.appended().collect()
     got_keys = [(r["Sheet"], r["anomaly_type"], r["Record_ID"]) for r in got]
     assert want_keys <= set(got_keys)
