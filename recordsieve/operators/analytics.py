@@ -25,8 +25,10 @@ from recordsieve.functions.values import (
     ratio_pct,
     two_digit_year_date,
 )
+from recordsieve.operators.joins import join_checked, with_one_row
 from recordsieve.operators.ranking import global_row_number
 from recordsieve.presets.biochar import ALLOWED_APPLICATION_TYPES
+from recordsieve.sources.workspace import new_run_dir
 
 
 def yield_pct() -> Column:
@@ -132,7 +134,7 @@ def headline_kpis(kept_batches: DataFrame, kept_bags: DataFrame, applications: D
     bag_n = kept_bags.agg(F.count(F.lit(1)).alias("bags"))
     applied = applications.agg(_sum0("total_weight").alias("applied_kg"),
                                F.coalesce(F.sum("number_of_bags"), F.lit(0)).cast("bigint").alias("applied_bags"))
-    return kpis.crossJoin(bag_n).crossJoin(applied).select(
+    return with_one_row(with_one_row(kpis, bag_n), applied).select(
         "total_kg", "total_co2e_kg", "total_co2e_t", "mean_yield", "batches", "bags", "applied_kg", "applied_bags")
 
 
@@ -151,7 +153,7 @@ def feedstock_share(batches: DataFrame) -> DataFrame:
     per = batches.where(F.col("feedstock_type").isNotNull()).groupBy("feedstock_type").agg(
         _sum0("biochar_amount_kg").alias("total_kg"))
     total = per.agg(F.sum("total_kg").alias("_all"))
-    return per.crossJoin(total).select(
+    return with_one_row(per, total).select(
         "feedstock_type", "total_kg", F.try_divide(F.lit(100.0) * F.col("total_kg"), F.col("_all")).alias("share_pct"))
 
 
@@ -282,17 +284,31 @@ ROBUST_Z_LIMIT = 3.5
 def _robust_scores(values: DataFrame, group: str, accuracy: int) -> DataFrame:
     """Robust z-scores per group: (x - median) / (1.4826 x MAD), with the
     median and MAD from ``percentile_approx`` sketches (bounded memory per
-    group, merged across tasks)."""
+    group, merged across tasks).
+
+    Groups are few and large, so joining the per-group statistics back by
+    group in a shuffle would send a whole group to one task; the statistics
+    are written, counted and broadcast when they are small (one row per
+    group), and shuffled only beyond the row limit.
+    """
+    spark = values.sparkSession
+    run_dir = new_run_dir(spark, "outliers")
     med = values.groupBy(group).agg(F.percentile_approx("value", 0.5, accuracy).alias("median"))
-    dev = values.join(med, group, "left").withColumn("_d", F.abs(F.col("value") - F.col("median")))
-    mad = dev.groupBy(group).agg(F.percentile_approx("_d", 0.5, accuracy).alias("mad"))
-    stats = med.join(mad, group)
+    med = _written(med, f"{run_dir}/median")
+    dev = join_checked(values, med, group, "left").withColumn("_d", F.abs(F.col("value") - F.col("median")))
+    mad = _written(dev.groupBy(group).agg(F.percentile_approx("_d", 0.5, accuracy).alias("mad")), f"{run_dir}/mad")
+    stats = _written(med.join(mad, group), f"{run_dir}/stats")
     scale = F.col("mad") * F.lit(1.4826)
     z = F.try_divide(F.col("value") - F.col("median"), scale)
-    return values.join(stats, group, "left").withColumn("robust_z", z).withColumn(
+    return join_checked(values, stats, group, "left").withColumn("robust_z", z).withColumn(
         "is_outlier", F.coalesce(F.abs(F.col("robust_z")) > F.lit(ROBUST_Z_LIMIT), F.lit(False)))
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def weight_outlier_scores(batches: DataFrame, bags: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Bag weights and batch yields scored against others of the same
     feedstock (trimmed, lower-cased, so spelling variants pool together).

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from recordsieve.functions.values import number, round_half_even, two_digit_year_date
+from recordsieve.operators.joins import with_one_row
 from recordsieve.operators.quantiles import exact_quantiles
 from recordsieve.presets.biochar import BAGS, BATCHES
 
@@ -119,7 +120,7 @@ def profile_dirty_numbers(bags: DataFrame) -> DataFrame:
                      F.count(F.when(has_comma, F.lit(1))).alias("comma_rows"))
     values = bags.where(has_comma).select("weight").distinct().agg(
         F.sort_array(F.collect_list("weight")).alias("comma_values"))
-    return stats.crossJoin(values).select("min_weight", "comma_rows", "comma_values")
+    return with_one_row(stats, values).select("min_weight", "comma_rows", "comma_values")
 
 
 def profile_value_counts(batches: DataFrame, applications: DataFrame) -> DataFrame:
@@ -142,12 +143,12 @@ def profile_histogram(bags: DataFrame, bins: int = 20, by: str = "feedstock_type
     w = bags.select(F.col(by), number("weight").alias("x")).where(F.col("x").isNotNull())
     rng = w.agg(F.min("x").alias("_min"), F.max("x").alias("_max"))
     width = (F.col("_max") - F.col("_min")) / F.lit(float(bins))
-    binned = w.crossJoin(rng).select(
+    binned = with_one_row(w, rng).select(
         by, F.when(F.col("_max") == F.col("_min"), F.lit(1))
         .otherwise(F.least(F.lit(bins), F.lit(1) + F.floor((F.col("x") - F.col("_min")) / width))).cast("int").alias("bin"))
     counts = binned.where(F.col(by).isNotNull()).groupBy(by, "bin").agg(F.count(F.lit(1)).alias("count"))
     groups = binned.where(F.col(by).isNotNull()).select(by).distinct()
-    grid = groups.crossJoin(rng).select(by, "_min", "_max", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    grid = with_one_row(groups, rng).select(by, "_min", "_max", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(counts, [by, "bin"], "left").select(
         by, "bin",
         (F.col("_min") + (F.col("bin") - 1) * width).alias("lower"),
@@ -164,4 +165,4 @@ def profile_filter_domains(batches: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("username")).alias("users"))
     d = two_digit_year_date("activity_id")
     dates = batches.agg(F.min(d).alias("first_batch_date"), F.max(d).alias("last_batch_date"))
-    return feeds.crossJoin(users).crossJoin(dates)
+    return with_one_row(with_one_row(feeds, users), dates)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordsieve.functions.values import not_blank
+from recordsieve.operators.joins import with_one_row
 from recordsieve.operators.routing import removed_row_keys, source_rows
 from recordsieve.presets.biochar import AUTO_FIXED, BAGS, BATCHES, FLAGGED, SOURCE_TABLES
 
@@ -149,7 +150,7 @@ def findings_by_rule(findings: DataFrame) -> DataFrame:
 def findings_by_table(findings: DataFrame) -> DataFrame:
     per = findings.groupBy("sheet").agg(F.count(F.lit(1)).alias("findings"))
     total = findings.agg(F.count(F.lit(1)).alias("_all"))
-    return per.crossJoin(total).select(
+    return with_one_row(per, total).select(
         "sheet", "findings", (F.lit(100.0) * F.col("findings") / F.col("_all")).alias("share_pct")
     )
 
@@ -208,7 +209,7 @@ def review_preview(findings: DataFrame, n: int = 10) -> DataFrame:
     order = [F.col("rule_order").asc(), F.col("sheet").asc(), F.col("sheet_row").asc(), F.col("field").asc()]
     top = _ranked(flagged, order, n, "position")
     remaining = flagged.agg(F.greatest(F.count(F.lit(1)) - F.lit(n), F.lit(0)).cast("bigint").alias("remaining"))
-    return top.crossJoin(remaining).select(
+    return with_one_row(top, remaining).select(
         "position", "rule_id", "sheet", "sheet_row", "record_id", "description",
         shorten(F.col("description")).alias("short_description"), "remaining",
     )
@@ -238,7 +239,7 @@ def alert_digest(findings: DataFrame, new_count_df: DataFrame) -> DataFrame:
     findings, no rows."""
     per_type = findings.where(F.col("action") == FLAGGED).groupBy("anomaly_type").agg(F.count(F.lit(1)).alias("flagged"))
     return (
-        new_count_df.where(F.col("new_findings") > 0).crossJoin(per_type)
+        with_one_row(per_type, new_count_df.where(F.col("new_findings") > 0))
         .select(F.col("new_findings").cast("bigint"), "anomaly_type", "flagged")
     )
 
