@@ -1,0 +1 @@
+"""DataFrame operators: rules, routing, reports, profiles and analytics."""

@@ -1,0 +1 @@
+"""End-to-end jobs, the query catalog and the dashboard refresh."""

@@ -1,0 +1 @@
+"""Table specs, thresholds and allowed values for the biochar records."""

@@ -1,0 +1 @@
+"""Declared-schema scans, sinks and the shared work folder."""

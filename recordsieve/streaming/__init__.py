@@ -1,0 +1 @@
+"""Structured Streaming: landing arriving files and incremental validation."""
