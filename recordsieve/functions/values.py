@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from recordsieve.functions.cols import as_col
 
 # A plain decimal once spaces/tabs are trimmed and commas became points:
-# optional sign, digits, optional fraction, optional exponent.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# optional sign, digits, optional fraction, optional exponent. Anchored with
+# \z, the very end of the text: "$" would also accept a trailing newline.
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Texts that mean "no value" once trimmed, compared in lower case.
 BLANK_WORDS = ("", "nan", "none", "nat")
@@ -79,7 +80,7 @@ def two_digit_year_date(col) -> Column:
     """
     head = F.substring(as_col(col), 1, 6)
     century = F.when(F.substring(head, 1, 2) >= F.lit("69"), F.lit("19")).otherwise(F.lit("20"))
-    return F.when(head.rlike(r"^[0-9]{6}$"), F.try_to_date(F.concat(century, head), "yyyyMMdd"))
+    return F.when(head.rlike(r"^[0-9]{6}\z"), F.try_to_date(F.concat(century, head), "yyyyMMdd"))
 
 
 def last_chars(col, n: int) -> Column:

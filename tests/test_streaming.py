@@ -67,3 +67,16 @@ def test_incremental_validation_matches_one_shot(spark, data_root, scratch):
     assert len(got) == len(got_keys)
     log = spark.read.parquet(f"{store}/trigger_log")
     assert log.count() % 4 == 0
+
+
+def test_corrupt_arrival_fails_the_trigger(spark, data_root, scratch):
+    import pytest
+
+    bags = read_table(spark, _src(data_root), BAGS)
+    landing = f"{scratch}/in"
+    _drop(spark, bags.limit(10), landing)
+    # A made-up damaged file: Parquet magic bytes around garbage.
+    with open(f"{landing}/part-99999-damaged.parquet", "wb") as fh:
+        fh.write(b"PAR1" + b"\x00garbage" * 20 + b"PAR1")
+    with pytest.raises(Exception):
+        land_arrivals(spark, landing, f"{scratch}/landed", f"{scratch}/ckpt")
