@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +30,11 @@ SEED_RUN = "seed"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("parquet").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    """Whether ``path`` exists, asked of the Hadoop file system the path
+    belongs to (no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = ()) -> None:
@@ -87,19 +87,22 @@ def write_cleaned(spark: SparkSession, cleaned: dict[str, DataFrame], out_dir: s
     """Replace each cleaned table with a new version (never append, never
     delete the old one), read it back and check the row count. Returns
     ``table_name, rows`` as read back."""
-    parts = []
-    for source in SOURCE_TABLES:
-        name = SPECS[source].cleaned_name
-        written = write_version(cleaned[source], f"{out_dir}/{name}", name)
-        if expected is not None:
-            got = written.count()
-            if got != expected[source]:
-                raise RuntimeError(f"{name}: wrote {got} rows, expected {expected[source]}")
-        parts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
+    names = {source: SPECS[source].cleaned_name for source in SOURCE_TABLES}
+    # The four writes are independent jobs; submit them together.
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {s: pool.submit(write_version, cleaned[s], f"{out_dir}/{n}", n) for s, n in names.items()}
+        written = {s: f.result() for s, f in futures.items()}
+    parts = [written[s].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+             for s, n in names.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    got = {r["table_name"]: r["rows"] for r in out.collect()}
+    if expected is not None:
+        for s, n in names.items():
+            if got[n] != expected[s]:
+                raise RuntimeError(f"{n}: wrote {got[n]} rows, expected {expected[s]}")
+    return spark.createDataFrame([(n, got[n]) for n in names.values()], "table_name string, rows bigint")
 
 
 # ------------------------------------------------------------------- queue
