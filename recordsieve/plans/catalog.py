@@ -37,6 +37,7 @@ from recordsieve.presets.biochar import (
     QUEUE,
     RUN_LOG,
     SOURCE_TABLES,
+    SPECS,
     RuleConfig,
 )
 from recordsieve.sources import sinks
@@ -529,7 +530,8 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     run_dir = new_run_dir(spark, "dashboard")
     found = jobs.compute_findings(t, _cfg(), run_dir)
-    cleaned = jobs.cleaned_tables(t, found)
+    sinks.write_cleaned(spark, jobs.cleaned_tables(t, found), f"{run_dir}/cleaned")
+    cleaned = {n: sinks.read_current(spark, f"{run_dir}/cleaned/{SPECS[n].cleaned_name}") for n in SOURCE_TABLES}
     return refresh(cleaned, f"{run_dir}/series", DASHBOARD_FEEDSTOCKS, DASHBOARD_USERS, DASHBOARD_START, DASHBOARD_END)
 
 

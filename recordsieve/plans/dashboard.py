@@ -8,6 +8,7 @@ so a front end only ever reads small, precomputed tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -40,13 +41,15 @@ def series(cleaned: dict[str, DataFrame], feedstocks: list[str], users: list[str
 
 def refresh(cleaned: dict[str, DataFrame], out_dir: str, feedstocks: list[str], users: list[str],
             start: date, end: date) -> DataFrame:
-    """Write every series under ``out_dir``; returns ``series, rows``."""
-    parts = []
-    for name, df in series(cleaned, feedstocks, users, start, end).items():
-        path = f"{out_dir}/{name}"
-        sinks.write_table(df, path)
-        written = df.sparkSession.read.parquet(path)
-        parts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("series"), "rows"))
+    """Write every series under ``out_dir`` (independent jobs, submitted
+    together); returns ``series, rows`` as read back."""
+    todo = series(cleaned, feedstocks, users, start, end)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for f in [pool.submit(sinks.write_table, df, f"{out_dir}/{name}") for name, df in todo.items()]:
+            f.result()
+    spark = next(iter(todo.values())).sparkSession
+    parts = [spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("series"), "rows") for name in todo]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
