@@ -114,3 +114,14 @@ def test_run_logs(t, found):
     summary = {r["sheet_processed"]: r for r in reports.run_log_summary(t, found, datetime(2025, 1, 1)).collect()}
     assert summary["biochar_application"]["anomaly_types_found"] == "TYPE 5, TYPE 6"
     assert summary["bag_application"]["anomaly_types_found"] == "TYPE 7, TYPE 8, TYPE 10"
+
+
+def test_cleaned_bags_keep_first_copy(t, found):
+    drop_all = {r["sheet_row"] for r in routing.kept_table(t["bag_production"], "bag_production", found).collect()}
+    keep_first = {r["sheet_row"] for r in
+                  routing.kept_table(t["bag_production"], "bag_production", found, routing.KEEP_FIRST).collect()}
+    assert drop_all == {1, 2, 7}
+    assert keep_first == {1, 2, 5, 7}
+    rejected = {r["sheet_row"]: r["rule_ids"] for r in routing.rejected_rows(t, found, routing.KEEP_FIRST).collect()
+                if r["sheet"] == "bag_production"}
+    assert rejected[6] == ["R4"] and 5 not in rejected
