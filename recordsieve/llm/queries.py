@@ -67,13 +67,17 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Places of credentials in each document, and how many of them look live.
     A source counts as an owner and its texts in one language as a repository."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text", "source", F.concat_ws("/", "source", "lang").alias("repository"))
     spans = F.coalesce("spans", F.array())
     found = credentials.scan(docs, "repository", "source").select("doc_id", spans.alias("spans"))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in credentials.BASE]
+    counts = [_count(kind).alias(f"n_{kind}") for kind in credentials.BASE]
     base = F.filter("spans", lambda s: s["kind"].isin(*credentials.BASE))
     live = F.size(F.filter("spans", lambda s: s["live"])).cast("long")
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"), live.alias("n_live"))
