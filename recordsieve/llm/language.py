@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordsieve.llm.tables import hand_over_texts
 from recordsieve.llm.words import Words, mixed, words
 
 BUCKETS = 1 << 16
@@ -27,7 +28,7 @@ FIT_TEXTS = 500
 FIT_CHARS = 1000
 FIT_STEPS = 60
 #: Words whose chains are worked on together, unless one text has more.
-CHAIN_WORDS = 2_000_000
+CHAIN_WORDS = 1_000_000
 
 
 @dataclass
@@ -194,6 +195,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     """Add ``lang_pred`` (``und`` for a text that is null or has no letter)
     and ``score``, the share of words in that language, from 0 to 1. Existing
     columns of these names are replaced, all others are kept."""
+    hand_over_texts(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")

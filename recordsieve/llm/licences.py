@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordsieve.llm.licence_texts import NOTICES
+from recordsieve.llm.tables import hand_over_texts
 from recordsieve.llm.words import mixed, text_ranges, words
 
 RUN = 3
@@ -126,6 +127,7 @@ def find(docs: DataFrame, notices: Iterable[tuple[str, str]] = NOTICES, text: st
     characters from ``start`` to ``end`` that hold it. Documents without one,
     null and empty texts give no row. A document can hold several notices, and
     a long one that contains a short one gives both."""
+    hand_over_texts(docs)
     known = docs.sparkSession.sparkContext.broadcast(index(notices))
 
     @F.pandas_udf("array<struct<licence:string,coverage:double,start:bigint,end:bigint>>")

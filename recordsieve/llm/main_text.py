@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordsieve.llm.tables import hand_over_texts
+
 WINDOW = 3
 #: A window surges from this many characters on and dives below half of them.
 #: Where a page marks its article, any text in it counts.
@@ -146,6 +148,7 @@ def extract(pages: DataFrame, html: str = "html", to: str = "text") -> DataFrame
     """Add the main text of each page. A null, empty or text-free page gives an
     empty text. All other columns are kept."""
 
+    hand_over_texts(pages)
     @F.pandas_udf("string")
     def article(source: pd.Series) -> pd.Series:
         return source.map(main_text, na_action=None)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordsieve.llm.components import connected_components
-from recordsieve.llm.tables import stored
+from recordsieve.llm.tables import hand_over_texts, stored
 
 BITS = 64
 SEED = 42
@@ -46,6 +46,7 @@ def fingerprint(text: str | None, width: int) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int, text: str = "text", to: str = "fingerprint") -> DataFrame:
+    hand_over_texts(docs)
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, width) for t in texts], dtype="int64")

@@ -18,6 +18,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordsieve.llm.tables import hand_over_texts
+
 #: How the rank files expect a text to be split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PART_CHARS = 200_000
@@ -68,6 +70,7 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", to: str = "token
     with open(rank_file, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
+    hand_over_texts(docs)
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
         bpe = encoding(ranks.value)
@@ -82,6 +85,7 @@ def decode(docs: DataFrame, rank_file: str, ids: str = "token_ids", to: str = "d
     with open(rank_file, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
+    hand_over_texts(docs)
     @F.pandas_udf("binary")
     def raw(tokens: pd.Series) -> pd.Series:
         bpe = encoding(ranks.value)

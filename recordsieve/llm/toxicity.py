@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordsieve.llm.tables import hand_over_texts
 from recordsieve.llm.words import mixed, text_ranges, word_hashes
 
 BUCKETS = 1 << 20
@@ -107,6 +108,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
     """Add ``score``, the probability that the text is toxic, and
     ``predicted``, 1 from a score of 0.5 on. Null and empty texts are scored
     too. Existing columns of these names are replaced."""
+    hand_over_texts(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 
-PIECE_CHARS = 1 << 20
+PIECE_CHARS = 1 << 18
 _SPACE = re.compile(r"\s")
 _CODES = 0x33480  # letters and digits end below this code point
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -108,7 +108,7 @@ def word_hashes(texts: list[str | None], digits: bool = True) -> tuple[np.ndarra
     return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
-def text_ranges(texts: list[str | None], chars: int = 4 * PIECE_CHARS) -> Iterator[tuple[int, int]]:
+def text_ranges(texts: list[str | None], chars: int = 8 * PIECE_CHARS) -> Iterator[tuple[int, int]]:
     """Split a list of texts into ranges of about so many characters; a longer
     text is a range of its own."""
     begin, size = 0, 0
