@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordsieve.llm.tables import hand_over_texts
@@ -22,7 +22,7 @@ from recordsieve.llm.words import Words, mixed, words
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
-#: The model is fitted on so many texts of each language at most, and on a
+#: The model is fitted on about so many texts of each language, and on a
 #: stretch of so many characters from each, starting at a random place.
 FIT_TEXTS = 500
 FIT_CHARS = 1000
@@ -184,10 +184,15 @@ def fit_on(docs: DataFrame) -> LanguageModel:
     out. Only the sample's stretches of text reach the driver."""
     known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
     key = F.xxhash64("doc_id")
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    keys = [r.key for r in known.select("lang", key.alias("key")).withColumn("nth", nth).where(F.col("nth") <= FIT_TEXTS).collect()]
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not counts:
+        return fit([])
+    # A random share of each language's documents, by id.
+    parts = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, FIT_TEXTS / n))))
+    chosen = F.pmod(key, F.lit(1_000_003)) < F.element_at(parts, F.col("lang")) * 1_000_003
     begin = F.pmod(key, F.greatest(F.char_length("text") - FIT_CHARS, F.lit(1))).cast("int") + 1
-    rows = known.where(key.isin(keys)).select(F.substring(F.col("text"), begin, F.lit(FIT_CHARS)).alias("text"), "lang").limit(2 * len(keys) + 1).collect()
+    sample = known.where(chosen).select(F.substring(F.col("text"), begin, F.lit(FIT_CHARS)).alias("text"), "lang")
+    rows = sample.limit(2 * FIT_TEXTS * len(counts)).collect()
     return fit(sorted((r.text, r.lang) for r in rows))
 
 

@@ -111,4 +111,5 @@ def deduplicate(docs: DataFrame, width: int = 3) -> DataFrame:
     marked = stored(fingerprints(docs, width, to="_fingerprint").withColumn("_row", F.monotonically_increasing_id()), "marked-documents")
     rows = marked.select("_row", "doc_id", F.col("_fingerprint").alias("fingerprint"))
     kept = rows.join(stored(groups(rows), "groups"), "fingerprint").groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first"))
-    return marked.join(stored(kept.select("first._row"), "kept-documents"), "_row", "left_semi").select(*names)
+    # Most documents stay, so their list is never small beside the texts.
+    return marked.join(stored(kept.select("first._row"), "kept-documents").hint("merge"), "_row", "left_semi").select(*names)
