@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,57 +14,26 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction for the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def regularized_beta(x: float, a: float, b: float) -> float:
-    """I_x(a, b) for 0 <= x <= 1."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+# Points and weights for integrals from 0 to infinity: with x = exp(pi/2 sinh s)
+# the integrand dies off at both ends so fast that evenly spaced s suffice.
+_S = np.arange(-5.5, 5.5, 1 / 64)
+_X = np.exp(np.pi / 2 * np.sinh(_S))
+_WEIGHT = _X * np.cosh(_S)
+
+
+def _area_beyond(t: float, dof: float) -> float:
+    """Area under Student's density beyond ``t``, up to a constant factor."""
+    return float(np.sum(np.exp(-(dof + 1) / 2 * np.log1p((t + _X) ** 2 / dof)) * _WEIGHT))
 
 
 def t_two_sided_p(t: float | None, dof: float | None) -> float | None:
     """Two-sided tail probability of Student's t with ``dof`` degrees of
-    freedom: P(|T| >= |t|) = I_{dof/(dof+t^2)}(dof/2, 1/2)."""
+    freedom: the share of the density's area that lies beyond ``t``."""
     if t is None or dof is None or dof <= 0 or (isinstance(t, float) and math.isnan(t)):
         return None
     if math.isinf(t):
         return 0.0
-    return regularized_beta(dof / (dof + t * t), dof / 2.0, 0.5)
+    return _area_beyond(abs(t), dof) / _area_beyond(0.0, dof)
 
 
 @pandas_udf(DoubleType())
@@ -81,8 +51,10 @@ def t_test_p_value(t: Column, dof: Column) -> Column:
 
 def pearson_r(x: str, y: str) -> Column:
     """Pearson correlation that is null (not an error) when either side is
-    constant or fewer than two pairs exist."""
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    constant or fewer than two pairs exist. Rounding never takes it beyond
+    -1 and 1."""
+    r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def ls_slope(x: str, y: str) -> Column:

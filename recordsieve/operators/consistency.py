@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordsieve.functions.values import exact_decimal, not_blank
+from recordsieve.functions.values import beyond_decimal, differ, exact_decimal, not_blank
 
 
 def application_reconciliation(applications: DataFrame, applied: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -22,17 +22,18 @@ def application_reconciliation(applications: DataFrame, applied: DataFrame, tole
     declaration counts as disagreeing when bags were applied)."""
     used = (applied.where(not_blank("application_id"))
             .groupBy(F.col("application_id").alias("activity_id"))
-            .agg(F.count(F.lit(1)).alias("applied_bags"), F.try_sum(exact_decimal("bag_weight")).alias("_kg")))
+            .agg(F.count(F.lit(1)).alias("applied_bags"), F.try_sum(exact_decimal("bag_weight")).alias("_kg"),
+                 beyond_decimal("bag_weight").alias("_beyond")))
     rows = applications.where(not_blank("activity_id")).join(used, "activity_id", "left")
     bags = F.coalesce(F.col("applied_bags"), F.lit(0)).cast("bigint")
     kg = F.coalesce(F.col("_kg"), F.lit(0).cast("decimal(38,6)"))
-    declared = exact_decimal("total_weight")
+    total = kg.cast("double") + F.coalesce("_beyond", F.lit(0.0))
     return rows.select(
         "sheet_row", "activity_id",
         F.col("number_of_bags").alias("declared_bags"), bags.alias("applied_bags"),
-        F.col("total_weight").alias("declared_kg"), kg.cast("double").alias("applied_kg"),
+        F.col("total_weight").alias("declared_kg"), total.alias("applied_kg"),
         F.coalesce(F.col("number_of_bags") != bags, bags > 0).alias("bags_differ"),
-        F.coalesce(F.abs(declared - kg) > F.lit(str(tolerance)).cast("decimal(10,6)"), kg != 0).alias("weight_differs"),
+        F.coalesce(differ(kg, "_beyond", "total_weight", str(tolerance)), total != 0).alias("weight_differs"),
     )
 
 

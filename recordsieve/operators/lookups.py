@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordsieve.functions.values import exact_decimal, not_blank, number
+from recordsieve.functions.values import beyond_decimal, exact_decimal, not_blank, number
 
 
 def key_counts(df: DataFrame, key: str = "bag_id", count_name: str = "rows") -> DataFrame:
@@ -58,7 +58,7 @@ def child_sums(
     """Total of the parseable child values per parent id, repeats and
     negatives included. Each value is rounded to 6 places as an exact
     decimal before summing, so the total does not depend on the order
-    partitions are combined in."""
+    partitions are combined in; larger values are added as doubles."""
     value = number("weight") if value is None else value
     return (
         df.where(not_blank(key) & not_blank(parent))
@@ -68,8 +68,9 @@ def child_sums(
         .agg(
             F.count(F.lit(1)).alias(count_name),
             F.try_sum(exact_decimal("_v")).alias("_total"),
+            beyond_decimal("_v").alias("_beyond"),
         )
-        .select(parent, count_name, F.col("_total").cast("double").alias(total_name))
+        .select(parent, count_name, (F.coalesce(F.col("_total").cast("double"), F.lit(0.0)) + F.coalesce("_beyond", F.lit(0.0))).alias(total_name))
     )
 
 

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from recordsieve.functions.values import (
     day_of,
+    beyond_decimal,
+    differ,
     exact_decimal,
     is_blank,
     not_blank,
@@ -349,7 +351,7 @@ def batch_sum_enriched(batches: DataFrame, bags: DataFrame, weight: Column | Non
         .select(F.col("production_id").alias("activity_id"), w.alias("_w"))
         .where(F.col("_w").isNotNull())
         .groupBy("activity_id")
-        .agg(F.try_sum(exact_decimal("_w")).alias("_bag_total"))
+        .agg(F.try_sum(exact_decimal("_w")).alias("_bag_total"), beyond_decimal("_w").alias("_bag_beyond"))
     )
     return batches.where(not_blank("activity_id")).join(sums, "activity_id", "inner")
 
@@ -358,15 +360,14 @@ def sum_reconciliation_check(tolerance: str) -> RowCheck:
     """R9: the declared amount differs from the bag total by more than
     ``tolerance`` kg, compared exactly in 6-decimal arithmetic. Filed under
     the bag table, at the batch row."""
-    declared = exact_decimal("biochar_amount_kg")
-    diff = F.abs(F.col("_bag_total") - declared)
+    total = F.coalesce(F.col("_bag_total").cast("double"), F.lit(0.0)) + F.coalesce("_bag_beyond", F.lit(0.0))
     ok = F.col("biochar_amount_kg").isNotNull() & ~F.isnan("biochar_amount_kg")
     return RowCheck(
         "R9", BAGS, "biochar_amount_kg vs sum(bag weights)", "activity_id", batch_key="activity_id",
-        condition=ok & (diff > F.lit(tolerance).cast("decimal(10,6)")),
+        condition=ok & differ("_bag_total", "_bag_beyond", "biochar_amount_kg", tolerance),
         original_value=F.col("biochar_amount_kg"),
         description=F.lit(f"Declared amount differs from the bag total by more than {tolerance} kg"),
-        extras={"bag_total": F.col("_bag_total").cast("double"), "declared": F.col("biochar_amount_kg")},
+        extras={"bag_total": total, "declared": F.col("biochar_amount_kg")},
     )
 
 

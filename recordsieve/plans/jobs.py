@@ -54,6 +54,11 @@ class Store:
         return f"{self.root}/runs/{run_id}/{uuid.uuid4().hex}"
 
 
+def new_run_id(kind: str, moment: datetime) -> str:
+    """An id for one run; two runs never share one by chance."""
+    return f"{kind}-{moment.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new folder ``path`` and read it back."""
     sinks.write_table(df, path)
@@ -90,21 +95,24 @@ def daily_validation_run(
     as_of: date | None = None,
     queue_base: DataFrame | None = None,
     run_moment: datetime | None = None,
+    config: RuleConfig | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """The scheduled daily job. Returns this run's four log rows.
 
     Steps: validate; replace the cleaned tables with the rows routing keeps;
     append unseen findings to the queue; append the log rows; write the
     alert digest (and a five-row preview) when something new was queued.
-    The run id is the run date, so a rerun the same day neither queues nor
-    logs anything twice. ``queue_base`` is the queue earlier runs left
+    A later run the same day queues what is new since. To retry a failed run
+    without doubling its rows, pass its ``run_id`` again. ``config`` sets the
+    site's own thresholds. ``queue_base`` is the queue earlier runs left
     (read only); this job's rows are appended beside it in the store.
     """
-    cfg = default_config(as_of)
+    cfg = config or default_config(as_of)
     moment = run_moment or datetime.now()
     store = Store(store_root)
     t = read_table_set(spark, source_dir)
-    run_id = f"daily-{cfg.as_of.isoformat()}"
+    run_id = run_id or new_run_id("daily", moment)
     run_dir = store.run_dir(run_id)
 
     found = compute_findings(t, cfg, run_dir)
@@ -129,16 +137,18 @@ def full_rebuild_run(
     out_root: str,
     as_of: date | None = None,
     run_moment: datetime | None = None,
+    config: RuleConfig | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """The one-shot batch job. Returns the new queue: every finding in
     queue-record form; earlier queue contents (and reviewer edits) are
     replaced."""
     started = time.time()
-    cfg = default_config(as_of)
+    cfg = config or default_config(as_of)
     moment = run_moment or datetime.now()
     store = Store(out_root)
     t = read_table_set(spark, source_dir)
-    run_id = f"rebuild-{moment.strftime('%Y%m%dT%H%M%S')}"
+    run_id = run_id or new_run_id("rebuild", moment)
     run_dir = store.run_dir(run_id)
 
     found = compute_findings(t, cfg, run_dir)
@@ -169,14 +179,16 @@ def detect_only_run(
     as_of: date | None = None,
     queue_base: DataFrame | None = None,
     run_moment: datetime | None = None,
+    config: RuleConfig | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Validate and queue without removing rows. Returns the four summary
     log rows. A failed run still logs one row with its error, then raises."""
     started = time.time()
-    cfg = default_config(as_of)
+    cfg = config or default_config(as_of)
     moment = run_moment or datetime.now()
     store = Store(store_root)
-    run_id = f"detect-{cfg.as_of.isoformat()}"
+    run_id = run_id or new_run_id("detect", moment)
     run_dir = store.run_dir(run_id)
     try:
         t = read_table_set(spark, source_dir)

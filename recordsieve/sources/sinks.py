@@ -27,6 +27,7 @@ from recordsieve.presets.biochar import BAGS_SPEC, QUEUE_SPEC, RUN_LOG_SPEC, SOU
 LOG_COLUMNS = RUN_LOG_SPEC.columns
 QUEUE_RUN_COLUMN = "queued_by"
 SEED_RUN = "seed"
+SEGMENTS = "segments"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -56,12 +57,12 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
 MANIFEST = "manifest"
 
 
-def write_version(df: DataFrame, table_dir: str, label: str) -> DataFrame:
+def write_version(df: DataFrame, table_dir: str, label: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as the new current version of ``table_dir``; returns it
     read back."""
     spark = df.sparkSession
     path = f"{table_dir}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-    write_table(df, path)
+    write_table(df, path, partition_by=partition_by)
     entry = spark.createDataFrame([(path, label, time.time_ns())], "path string, label string, seq bigint")
     write_table(entry, f"{table_dir}/{MANIFEST}", "append")
     return spark.read.parquet(path)
@@ -109,13 +110,16 @@ def write_cleaned(spark: SparkSession, cleaned: dict[str, DataFrame], out_dir: s
 
 def read_queue(spark: SparkSession, queue_dir: str, base: DataFrame | None = None, with_run: bool = False) -> DataFrame:
     """The current queue: ``base`` (an existing queue table, read only, never
-    copied) plus every segment appended under ``queue_dir``."""
+    copied) plus every segment appended under ``queue_dir``. A rebuilt queue
+    hides both ``base`` and what was appended before it."""
+    rebuilt = current_version(spark, queue_dir)
+    base, segments = (None, rebuilt) if rebuilt else (base, f"{queue_dir}/{SEGMENTS}")
     parts = []
     if base is not None:
         b = base.select(*QUEUE_COLUMNS)
         parts.append(b.withColumn(QUEUE_RUN_COLUMN, F.lit(SEED_RUN)) if with_run else b)
-    if table_exists(spark, queue_dir):
-        q = spark.read.schema(QUEUE_SPEC.schema.add(QUEUE_RUN_COLUMN, "string")).parquet(queue_dir)
+    if table_exists(spark, segments):
+        q = spark.read.schema(QUEUE_SPEC.schema.add(QUEUE_RUN_COLUMN, "string")).parquet(segments)
         parts.append(q if with_run else q.select(*QUEUE_COLUMNS))
     if not parts:
         empty = spark.createDataFrame([], QUEUE_SPEC.schema)
@@ -131,14 +135,14 @@ def append_to_queue(spark: SparkSession, queue_dir: str, new_rows: DataFrame, ru
 
     The rows are staged first, which fixes them before the queue grows. If
     this run id already appended (a retry after a later failure), nothing is
-    written again. Returns the staged rows, read back.
+    written again. Returns the appended rows, read back.
     """
     write_table(new_rows.select(*QUEUE_COLUMNS), staging_dir)
     staged = spark.read.parquet(staging_dir)
-    done = table_exists(spark, queue_dir) and (
-        spark.read.parquet(queue_dir).where(F.col(QUEUE_RUN_COLUMN) == run_id).limit(1).count() > 0)
-    if not done:
-        write_table(staged.withColumn(QUEUE_RUN_COLUMN, F.lit(run_id)), queue_dir, "append", (QUEUE_RUN_COLUMN,))
+    if queued_by_run(spark, queue_dir, run_id).limit(1).count():
+        return staged.where("false")
+    segments = current_version(spark, queue_dir) or f"{queue_dir}/{SEGMENTS}"
+    write_table(staged.withColumn(QUEUE_RUN_COLUMN, F.lit(run_id)), segments, "append", (QUEUE_RUN_COLUMN,))
     return staged
 
 
@@ -147,9 +151,10 @@ def queued_by_run(spark: SparkSession, queue_dir: str, run_id: str) -> DataFrame
 
 
 def replace_queue(queue_dir: str, rows: DataFrame, run_id: str) -> DataFrame:
-    """Make ``rows`` the whole queue, as a new version of a versioned queue
-    table (reviewer edits in the earlier version no longer count)."""
-    return write_version(rows.select(*QUEUE_COLUMNS), queue_dir, run_id)
+    """Make ``rows`` the whole queue. Later runs append to it; earlier rows
+    and their reviewer edits stay on disk but no longer count."""
+    queue = rows.select(*QUEUE_COLUMNS, F.lit(run_id).alias(QUEUE_RUN_COLUMN))
+    return write_version(queue, queue_dir, run_id, (QUEUE_RUN_COLUMN,)).select(*QUEUE_COLUMNS)
 
 
 # --------------------------------------------------------------------- log

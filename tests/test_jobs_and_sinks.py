@@ -30,12 +30,12 @@ def test_scan_summary_and_missing_table(spark, src, tmp_path):
         read_table_set(spark, str(tmp_path))
 
 
-def test_daily_run_twice_queues_nothing_new_and_logs_once(spark, src, scratch):
+def test_retried_daily_run_queues_nothing_new_and_logs_once(spark, src, scratch):
     base = read_table(spark, src, QUEUE)
-    first = {r["Sheet_Processed"]: tuple(r)[2:13] for r in jobs.daily_validation_run(spark, src, scratch, AS_OF, base).collect()}
+    first = {r["Sheet_Processed"]: tuple(r)[2:13] for r in jobs.daily_validation_run(spark, src, scratch, AS_OF, base, run_id="morning").collect()}
     queued = sinks.read_queue(spark, f"{scratch}/validation_queue", base).count()
     log_rows = spark.read.parquet(f"{scratch}/automation_log").count()
-    second = {r["Sheet_Processed"]: tuple(r)[2:13] for r in jobs.daily_validation_run(spark, src, scratch, AS_OF, base).collect()}
+    second = {r["Sheet_Processed"]: tuple(r)[2:13] for r in jobs.daily_validation_run(spark, src, scratch, AS_OF, base, run_id="morning").collect()}
     assert first == second and len(first) == 4
     assert sinks.read_queue(spark, f"{scratch}/validation_queue", base).count() == queued
     assert spark.read.parquet(f"{scratch}/automation_log").count() == log_rows == 4
@@ -44,6 +44,35 @@ def test_daily_run_twice_queues_nothing_new_and_logs_once(spark, src, scratch):
     assert cleaned["CLEANED_bag_prod"] == first["bag_production"][1]
 
 
+def test_later_runs_queue_what_is_new_and_a_rebuild_starts_afresh(spark, src, scratch, tmp_path):
+    half = tmp_path / "half"
+    half.mkdir()
+    for name in ("biochar_production", "biochar_application", "bag_application"):
+        os.symlink(f"{src}/{name}.parquet", half / f"{name}.parquet")
+    spark.read.parquet(f"{src}/bag_production.parquet").where("sheet_row % 2 = 0").write.parquet(str(half / "bag_production.parquet"))
+    queue = lambda: sinks.read_queue(spark, f"{scratch}/validation_queue")
+    keys = lambda: {(r["Sheet"], r["anomaly_type"], r["Record_ID"]) for r in queue().collect()}
+
+    jobs.daily_validation_run(spark, str(half), scratch, AS_OF)
+    first = keys()
+    jobs.daily_validation_run(spark, src, scratch, AS_OF)
+    found = rules.all_findings(read_table_set(spark, src), RuleConfig(as_of=AS_OF))
+    assert keys() == first | {(r["sheet"], r["anomaly_type"], r["record_id"]) for r in found.collect()}
+    assert spark.read.parquet(f"{scratch}/automation_log").count() == 8
+
+    jobs.full_rebuild_run(spark, src, scratch, AS_OF)
+    rebuilt = queue().count()
+    assert rebuilt == found.count()
+    jobs.daily_validation_run(spark, src, scratch, AS_OF)
+    assert queue().count() == rebuilt
+
+
+def test_settings_of_a_site_change_the_findings(spark, src, scratch):
+    strict = RuleConfig(as_of=AS_OF, max_gap_days=0)
+    few, many = (sum(r["Records_Flagged"] for r in jobs.daily_validation_run(spark, src, f"{scratch}/{n}", AS_OF, config=c).collect()) for n, c in enumerate((None, strict)))
+    assert many > few
+
+
 def test_new_findings_respect_existing_keys(spark, src, scratch):
     t = read_table_set(spark, src)
     found = rules.all_findings(t, RuleConfig(as_of=AS_OF)).cache()

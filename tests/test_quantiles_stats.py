@@ -8,6 +8,9 @@ import random
 import numpy as np
 import pytest
 
+from recordsieve.operators.analytics import size_yield_correlation
+from recordsieve.operators.lookups import child_sums
+
 from recordsieve.functions.stats import t_two_sided_p
 from recordsieve.operators import quantiles
 from recordsieve.operators.profile import approx_profile_numeric
@@ -55,7 +58,7 @@ def test_approx_quartiles_within_one_percent_rank(spark):
 
 @pytest.mark.parametrize("t,dof,p", [
     (0.0, 10, 1.0), (2.228138851986, 10, 0.05), (1.959963984540, 1e7, 0.05), (12.706204736, 1, 0.05),
-    (-2.228138851986, 10, 0.05), (3.169272672617, 10, 0.01),
+    (-2.228138851986, 10, 0.05), (3.169272672617, 10, 0.01), (1.0, 1, 0.5), (1.0, 2, 0.42264973081), (1.0, 1e12, 0.317310507863),
 ])
 def test_t_tail(t, dof, p):
     assert t_two_sided_p(t, dof) == pytest.approx(p, rel=1e-6)
@@ -65,3 +68,15 @@ def test_t_tail_nulls():
     assert t_two_sided_p(None, 5) is None
     assert t_two_sided_p(1.0, 0) is None
     assert t_two_sided_p(math.inf, 5) == 0.0
+
+
+def test_points_on_a_line_have_no_t_value(spark):
+    rows = [(i, 0.1 * i, 1.0) for i in range(1, 50)]
+    line = spark.createDataFrame([(n, y, f) for n, y, f in rows], "number_of_bags long, biochar_amount_kg double, feedstock_amount double")
+    row = size_yield_correlation(line).first()
+    assert abs(row["r"]) <= 1.0 and (row["t"] is None or not math.isnan(row["t"]))
+
+
+def test_very_large_weights_count_in_sums(spark):
+    bags = spark.createDataFrame([("b1", "p", "10"), ("b2", "p", "1e25"), ("b3", "q", "1,5")], "bag_id string, production_id string, weight string")
+    assert {r["production_id"]: (r["bags"], r["total_weight"]) for r in child_sums(bags).collect()} == {"p": (2, 1e25), "q": (1, 1.5)}
