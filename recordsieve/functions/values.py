@@ -131,15 +131,15 @@ def beyond_decimal(col) -> Column:
     """Sum of the values that are too large for :func:`exact_decimal`, null if
     there are none. Add it to the exact sum, so that no value is lost."""
     value = as_col(col)
-    return F.sum(F.when(exact_decimal(value).isNull(), value))
+    return F.sum(F.when(exact_decimal(value).isNull() & ~F.isnan(value), value))
 
 
 def differ(exact, beyond, declared, tolerance: str) -> Column:
     """Whether a total (its exact part and what lies beyond decimals) and a
     declared double differ by more than ``tolerance``: in exact arithmetic
-    where both fit in it, else as doubles."""
+    where both fit in it, else as doubles. Null if nothing is declared."""
     exact, beyond, declared = as_col(exact), as_col(beyond), as_col(declared)
     fits = beyond.isNull() & exact_decimal(declared).isNotNull()
     total = F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(beyond, F.lit(0.0))
     exactly = F.abs(exact - exact_decimal(declared)) > F.lit(tolerance).cast("decimal(10,6)")
-    return F.when(fits, exactly).otherwise(F.abs(total - declared) > float(tolerance))
+    return F.when(fits, exactly).when(~F.isnan(declared), F.abs(total - declared) > float(tolerance))
