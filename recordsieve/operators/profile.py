@@ -81,8 +81,8 @@ def numeric_values(tables: dict[str, DataFrame]) -> DataFrame:
 
 def profile_numeric(tables: dict[str, DataFrame]) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per
-    measure. Quartiles come from :func:`exact_quantiles` (distributed
-    selection), the rest from one aggregate."""
+    measure. Quartiles come from :func:`exact_quantiles`, the rest from one
+    aggregate."""
     spark = next(iter(tables.values())).sparkSession
     vals = numeric_values(tables).withColumn("_key", F.concat_ws(".", "table_name", "column_name"))
     moments = vals.groupBy("_key").agg(
@@ -147,13 +147,14 @@ def profile_histogram(bags: DataFrame, bins: int = 20, by: str = "feedstock_type
         by, F.when(F.col("_max") == F.col("_min"), F.lit(1))
         .otherwise(F.least(F.lit(bins), F.lit(1) + F.floor((F.col("x") - F.col("_min")) / width))).cast("int").alias("bin"))
     counts = binned.where(F.col(by).isNotNull()).groupBy(by, "bin").agg(F.count(F.lit(1)).alias("count"))
-    groups = binned.where(F.col(by).isNotNull()).select(by).distinct()
-    grid = with_one_row(groups, rng).select(by, "_min", "_max", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    return grid.join(counts, [by, "bin"], "left").select(
+    # The few counts of a group fill its bins; those without one hold 0.
+    filled = counts.groupBy(by).agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("_counts"))
+    grid = with_one_row(filled, rng).select(by, "_counts", "_min", "_max", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return grid.select(
         by, "bin",
         (F.col("_min") + (F.col("bin") - 1) * width).alias("lower"),
         (F.col("_min") + F.col("bin") * width).alias("upper"),
-        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        F.coalesce(F.try_element_at("_counts", F.col("bin")), F.lit(0)).cast("bigint").alias("count"),
     )
 
 

@@ -1,134 +1,53 @@
 """Exact quantiles without gathering a column into one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, which does not survive a column of billions of rows.
-This is a distributed selection instead:
-
-1. one aggregate gives each group's ``n``, ``min`` and ``max``;
-2. values are counted in ``buckets`` equal-width buckets per group
-   (a partial aggregate; the result is ``groups x buckets`` numbers);
-3. cumulative bucket counts locate the bucket holding each wanted rank;
-4. only the rows of those buckets are kept. A bucket that is still large
-   (heavy concentration) is re-bucketed over its own range, and a bucket
-   whose values are all equal answers directly; once a bucket is small the
-   rank inside it is read with a window over that bucket only.
-
-Quantile q is the value at position (n - 1) x q of the ascending values,
-linearly interpolated between neighbours.
+aggregation buffer, which does not survive a column of billions of rows. Here
+equal values are counted first, so that a value held by a third of all rows is
+one row from then on. The distinct values are sorted over all tasks, and
+running counts tell which positions each one takes. The number of passes is
+the same for any data.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A bucket this small is ranked directly with a window over it.
-SMALL_BUCKET = 200_000
-
-
-def _targets(stats: list, qs: tuple[float, ...]) -> dict:
-    """(group, rank) pairs needed: floor and ceil of (n - 1) x q."""
-    need = {}
-    for row in stats:
-        n = row["_n"]
-        if n == 0:
-            continue
-        for q in qs:
-            pos = (n - 1) * q
-            for k in {math.floor(pos), math.ceil(pos)}:
-                need[(row["_g"], k)] = None
-    return need
+from recordsieve.sources.workspace import work_root
 
 
-def exact_quantiles(
-    df: DataFrame,
-    group: str,
-    value: str,
-    qs: tuple[float, ...] = (0.25, 0.5, 0.75),
-    buckets: int = 4096,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, group: str, value: str, qs: tuple[float, ...] = (0.25, 0.5, 0.75)) -> DataFrame:
     """Per group: ``n`` and one column ``q<pct>`` per quantile (e.g. ``q25``).
 
-    ``df`` holds ``group`` and ``value`` columns; null values must already be
-    removed. The driver only ever sees per-group and per-bucket counts.
-    """
-    spark = df.sparkSession
-    vals = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
-    stats = vals.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")).collect()
-    need = _targets(stats, qs)
-    # Pending searches: (group, rank) -> (lo, hi, rank within [lo, hi]); lo inclusive, hi inclusive.
-    pending = {}
-    for row in stats:
-        for (g, k) in need:
-            if g == row["_g"]:
-                pending[(g, k)] = (row["_lo"], row["_hi"], k)
-    found: dict = {}
-    while pending:
-        # Answer searches whose range holds a single value.
-        for key, (lo, hi, k) in list(pending.items()):
-            if lo == hi:
-                found[key] = lo
-                del pending[key]
-        if not pending:
-            break
-        ranges = spark.createDataFrame(
-            [(g, lo, hi) for (g, _k), (lo, hi, _r) in pending.items()], "_g string, _lo double, _hi double"
-        ).distinct()
-        width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
-        bucket = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("int")
-        inrange = vals.join(F.broadcast(ranges), "_g").where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        counts = (
-            inrange.groupBy("_g", "_lo", "_hi", bucket.alias("_b"))
-            .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
-            .collect()
-        )
-        by_range: dict = {}
-        for r in counts:
-            by_range.setdefault((r["_g"], r["_lo"], r["_hi"]), []).append(r)
-        small = []
-        for key, (lo, hi, k) in list(pending.items()):
-            rows = sorted(by_range[(key[0], lo, hi)], key=lambda r: r["_b"])
-            seen = 0
-            for r in rows:
-                if seen + r["_c"] > k:
-                    if r["_bmin"] == r["_bmax"]:
-                        found[key] = r["_bmin"]
-                        del pending[key]
-                    elif r["_c"] <= SMALL_BUCKET:
-                        small.append((key[0], key[1], r["_bmin"], r["_bmax"], k - seen))
-                        del pending[key]
-                    else:
-                        pending[key] = (r["_bmin"], r["_bmax"], k - seen)
-                    break
-                seen += r["_c"]
-        if small:
-            wanted = spark.createDataFrame(small, "_g string, _k long, _lo double, _hi double, _r long")
-            spans = wanted.select("_g", "_lo", "_hi").distinct()
-            rows = (
-                vals.join(F.broadcast(spans), "_g")
-                .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-                .withColumn("_pos", F.row_number().over(Window.partitionBy("_g", "_lo", "_hi").orderBy("_v")) - 1)
-                .join(F.broadcast(wanted), ["_g", "_lo", "_hi"])
-                .where(F.col("_pos") == F.col("_r"))
-                .select("_g", "_k", "_v")
-                .collect()
-            )
-            for r in rows:
-                found[(r["_g"], r["_k"])] = r["_v"]
-    out = []
-    for row in stats:
-        g, n = row["_g"], row["_n"]
-        rec = [g, n]
-        for q in qs:
-            if n == 0:
-                rec.append(None)
-                continue
-            pos = (n - 1) * q
-            lo_k, hi_k = math.floor(pos), math.ceil(pos)
-            a, b = found[(g, lo_k)], found[(g, hi_k)]
-            rec.append(a + (b - a) * (pos - lo_k))
-        out.append(rec)
-    cols = ", ".join(f"q{round(q * 100)} double" for q in qs)
-    return spark.createDataFrame(out, f"{group} string, n bigint, {cols}")
+    Quantile q is the value at position (n - 1) x q of the ascending values,
+    linearly interpolated between neighbours; equal neighbours, infinite ones
+    included, give their own value. Rows whose group or value is null, or whose
+    value is NaN, are left out."""
+    work_root(df.sparkSession)
+    values = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v"))
+    values = values.where(F.col("_g").isNotNull() & F.col("_v").isNotNull() & ~F.isnan("_v"))
+    counted = values.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # The checkpoint freezes which partition each value was sorted into.
+    placed = counted.orderBy("_g", "_v").withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+
+    # A group has one row here for each partition that it reaches into.
+    sums = placed.groupBy("_g", "_part").agg(F.sum("_c").alias("_rows"))
+    whole = Window.partitionBy("_g")
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select("_g", "_part", F.sum("_rows").over(whole).alias("n"), F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    upto = F.sum("_c").over(Window.partitionBy("_g", "_part").orderBy("_v"))
+    ranges = placed.withColumn("_upto", upto).join(sums, ["_g", "_part"]).select(
+        "_g", "_v", "n", (F.col("_before") + F.col("_upto") - F.col("_c")).alias("_from"), (F.col("_before") + F.col("_upto")).alias("_to"))
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((F.col("_from") <= place) & (place < F.col("_to")), F.col("_v")))
+
+    places = [(F.col("n") - 1) * F.lit(q) for q in qs]
+    ends = [end for i, p in enumerate(places) for end in (at(F.floor(p)).alias(f"_low{i}"), at(F.ceil(p)).alias(f"_high{i}"))]
+    found = ranges.groupBy("_g", "n").agg(*ends)
+
+    def between(i: int, place: Column) -> Column:
+        low, high, share = F.col(f"_low{i}"), F.col(f"_high{i}"), place - F.floor(place)
+        return F.when(low == high, low).otherwise(low + (high - low) * share)
+
+    return found.select(F.col("_g").alias(group), "n", *(between(i, p).alias(f"q{round(q * 100)}") for i, (q, p) in enumerate(zip(qs, places))))

@@ -149,10 +149,9 @@ def findings_by_rule(findings: DataFrame) -> DataFrame:
 
 def findings_by_table(findings: DataFrame) -> DataFrame:
     per = findings.groupBy("sheet").agg(F.count(F.lit(1)).alias("findings"))
-    total = findings.agg(F.count(F.lit(1)).alias("_all"))
-    return with_one_row(per, total).select(
-        "sheet", "findings", (F.lit(100.0) * F.col("findings") / F.col("_all")).alias("share_pct")
-    )
+    # The window sees one row for each table.
+    total = F.sum("findings").over(Window.partitionBy())
+    return per.select("sheet", "findings", (F.lit(100.0) * F.col("findings") / total).alias("share_pct"))
 
 
 def findings_totals(findings: DataFrame) -> DataFrame:

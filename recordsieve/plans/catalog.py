@@ -309,7 +309,7 @@ def findings_by_rule(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def findings_by_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Findings per source table and each table's share."""
-    return reports.findings_by_table(_findings_once(spark, _tables(spark, source_dir), "findings_by_table"))
+    return reports.findings_by_table(_findings(_tables(spark, source_dir)))
 
 
 def findings_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -532,7 +532,7 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     found = jobs.compute_findings(t, _cfg(), run_dir)
     sinks.write_cleaned(spark, jobs.cleaned_tables(t, found), f"{run_dir}/cleaned")
     cleaned = {n: sinks.read_current(spark, f"{run_dir}/cleaned/{SPECS[n].cleaned_name}") for n in SOURCE_TABLES}
-    return refresh(cleaned, f"{run_dir}/series", DASHBOARD_FEEDSTOCKS, DASHBOARD_USERS, DASHBOARD_START, DASHBOARD_END)
+    return refresh(cleaned, t, found, f"{run_dir}/series", DASHBOARD_FEEDSTOCKS, DASHBOARD_USERS, DASHBOARD_START, DASHBOARD_END)
 
 
 # ----------------------------------------------------------- consistency

@@ -2,7 +2,8 @@
 
 The dashboard reads the cleaned tables, applies its filter (feedstocks,
 users, batch-date range), and shows KPIs, trends, shares, rankings and
-event lists. Here every series is a Spark job written to its own folder,
+event lists. Beside them stands the quality of the data as it came in: what
+the rules found in all source rows, whatever the filter. Here every series is a Spark job written to its own folder,
 so a front end only ever reads small, precomputed tables.
 """
 
@@ -14,11 +15,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordsieve.operators import analytics, profile
+from recordsieve.operators import analytics, profile, reports
 from recordsieve.presets.biochar import APPLICATIONS, APPLIED_BAGS, BAGS, BATCHES
 from recordsieve.sources import sinks
 
 
+def quality_series(tables: dict[str, DataFrame], findings: DataFrame) -> dict[str, DataFrame]:
+    """Totals, findings by rule and by table, and the line of a batch's findings
+    on its bags. ``findings`` should be a written table, as all four read it."""
+    return {
+        "findings_totals": reports.findings_totals(findings),
+        "findings_by_rule": reports.findings_by_rule(findings),
+        "findings_by_table": reports.findings_by_table(findings),
+        "size_risk_trend": analytics.size_risk_trend(reports.findings_per_batch(tables, findings)),
+    }
+
+
 def series(cleaned: dict[str, DataFrame], feedstocks: list[str], users: list[str], start: date, end: date) -> dict[str, DataFrame]:
     batches, bags = cleaned[BATCHES], cleaned[BAGS]
     kept = analytics.filter_batches(batches, feedstocks, users, start, end)
@@ -39,11 +51,11 @@ def series(cleaned: dict[str, DataFrame], feedstocks: list[str], users: list[str
     }
 
 
-def refresh(cleaned: dict[str, DataFrame], out_dir: str, feedstocks: list[str], users: list[str],
-            start: date, end: date) -> DataFrame:
+def refresh(cleaned: dict[str, DataFrame], tables: dict[str, DataFrame], findings: DataFrame, out_dir: str,
+            feedstocks: list[str], users: list[str], start: date, end: date) -> DataFrame:
     """Write every series under ``out_dir`` (independent jobs, submitted
     together); returns ``series, rows`` as read back."""
-    todo = series(cleaned, feedstocks, users, start, end)
+    todo = series(cleaned, feedstocks, users, start, end) | quality_series(tables, findings)
     with ThreadPoolExecutor(max_workers=4) as pool:
         for f in [pool.submit(sinks.write_table, df, f"{out_dir}/{name}") for name, df in todo.items()]:
             f.result()

@@ -34,5 +34,5 @@ def test_append_run_log_adds_four_rows_to_the_whole_log(spark, data_root):
 
 def test_dashboard_refresh_writes_every_series(spark, data_root):
     out = {r["series"]: r["rows"] for r in catalog.dashboard_refresh(spark, _src(data_root)).collect()}
-    assert len(out) == 12 and out["headline_kpis"] == 1 and out["carbon_co2e_trend"] in (0, 50)
+    assert len(out) == 16 and out["findings_totals"] == out["size_risk_trend"] == 1 and out["headline_kpis"] == 1 and out["carbon_co2e_trend"] in (0, 50)
     assert out["weight_histogram"] % 20 == 0

@@ -26,12 +26,11 @@ def _data(seed=7):
     return rows
 
 
-@pytest.mark.parametrize("small_bucket", [200_000, 10])
-def test_exact_quantiles_match_numpy(spark, monkeypatch, small_bucket):
-    monkeypatch.setattr(quantiles, "SMALL_BUCKET", small_bucket)
+@pytest.mark.parametrize("parts", [1, 7])
+def test_exact_quantiles_match_numpy(spark, parts):
     rows = _data()
-    df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r for r in quantiles.exact_quantiles(df, "g", "v", (0.25, 0.5, 0.75), buckets=16).collect()}
+    df = spark.createDataFrame(rows, "g string, v double").repartition(parts)
+    got = {r["g"]: r for r in quantiles.exact_quantiles(df, "g", "v", (0.25, 0.5, 0.75)).collect()}
     for g in {r[0] for r in rows}:
         vals = np.array([v for k, v in rows if k == g])
         assert got[g]["n"] == len(vals)
@@ -39,6 +38,18 @@ def test_exact_quantiles_match_numpy(spark, monkeypatch, small_bucket):
             assert got[g][col] == pytest.approx(float(np.quantile(vals, q)), rel=1e-12, abs=1e-12)
 
 
+def test_exact_quantiles_with_infinities_and_left_out_rows(spark):
+    inf = math.inf
+    rows = [("a", v) for v in (1.0, 2.0, inf, inf, inf)] + [("b", -inf), ("b", 0.0), ("b", 5.0), ("b", inf), ("b", inf)]
+    rows += [("a", None), ("a", math.nan), (None, 3.0), ("c", None)]
+    got = quantiles.exact_quantiles(spark.createDataFrame(rows, "g string, v double"), "g", "v").collect()
+    assert sorted(tuple(r) for r in got) == [("a", 5, 2.0, inf, inf), ("b", 5, 0.0, 5.0, inf)]
+
+
+def test_exact_quantiles_of_an_empty_table(spark):
+    assert quantiles.exact_quantiles(spark.createDataFrame([], "g string, v double"), "g", "v").collect() == []
+
+
 def test_approx_quartiles_within_one_percent_rank(spark):
     rnd = random.Random(3)
     rows = [(None, f"{rnd.uniform(5, 30):.2f}".replace(".", ",") if i % 7 == 0 else f"{rnd.uniform(5, 30):.2f}",
