@@ -121,6 +121,16 @@ def fused_findings(df: DataFrame, checks: list[RowCheck]) -> DataFrame:
     return df.select(F.explode(arr).alias("_f")).where(F.col("_f").isNotNull()).select("_f.*")
 
 
+def split_findings(df: DataFrame, checks: list[RowCheck]) -> DataFrame:
+    """The findings of checks that report the same columns, in the shape of
+    :meth:`RowCheck.findings`, from one scan."""
+    slots = []
+    for c in checks:
+        columns = [col.alias(n) for n, col in (c._common() | c.extras).items()]
+        slots.append(F.when(c.condition, F.struct(*columns)))
+    return df.select(F.explode(F.array(*slots)).alias("_f")).where(F.col("_f").isNotNull()).select("_f.*")
+
+
 # ---------------------------------------------------------------- row checks
 
 def comma_decimal_check(weight: Column | None = None) -> RowCheck:
@@ -378,9 +388,8 @@ def rule_comma_decimal(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
 
 
 def rule_non_negative(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
-    parts = [c.findings(t[BAGS]) for c in bag_negative_checks()]
-    parts += [c.findings(t[BATCHES]) for c in batch_negative_checks()]
-    return _union(parts)
+    bags = t[BAGS].withColumn("_w", number("weight"))
+    return split_findings(bags, bag_negative_checks(F.col("_w"))).unionByName(split_findings(t[BATCHES], batch_negative_checks()))
 
 
 def rule_required(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
