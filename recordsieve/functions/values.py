@@ -134,6 +134,11 @@ def beyond_decimal(col) -> Column:
     return F.sum(F.when(exact_decimal(value).isNull() & ~F.isnan(value), value))
 
 
+def two_decimals(col) -> Column:
+    """A number as text with two decimals, for messages."""
+    return F.format_string("%.2f", as_col(col).cast("double"))
+
+
 def differ(exact, beyond, declared, tolerance: str) -> Column:
     """Whether a total (its exact part and what lies beyond decimals) and a
     declared double differ by more than ``tolerance``: in exact arithmetic

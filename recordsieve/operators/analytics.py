@@ -261,11 +261,10 @@ def batch_mass_balance(batches: DataFrame, bags: DataFrame, applied: DataFrame)
 
 def _orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str, relation: str) -> DataFrame:
     """Child rows whose non-blank key matches no non-blank parent key. The
-    distinct child keys are checked first, so only the (few) missing keys
-    are joined back to child rows."""
-    parents = parent.where(not_blank(parent_key)).select(F.col(parent_key).alias(key)).distinct()
-    missing = child.where(not_blank(key)).select(key).distinct().join(parents, key, "left_anti")
-    return child.where(not_blank(key)).join(missing, key, "left_semi").select(
+    tables are joined as they are read, so that Spark can split a parent that
+    has very many child rows."""
+    parents = parent.where(not_blank(parent_key)).select(F.col(parent_key).alias(key))
+    return child.where(not_blank(key)).join(parents, key, "left_anti").select(
         F.lit(relation).alias("relation"), "sheet_row", F.col(key).alias("key_value"))
 
 

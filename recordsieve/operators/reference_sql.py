@@ -33,6 +33,11 @@ def blank(x: str) -> str:
     return f"({x} IS NULL OR lower({trim_st(x)}) IN ('', 'nan', 'none', 'nat'))"
 
 
+def two(x: str) -> str:
+    """A number as text with two decimals, ties away from zero."""
+    return f"CAST(CAST(CAST(CAST({x} AS DOUBLE) AS VARCHAR) AS DECIMAL(38,2)) AS VARCHAR)"
+
+
 def yield_pct(b: str = "biochar_amount_kg", f: str = "feedstock_amount") -> str:
     ok = f"{b} IS NOT NULL AND NOT isnan({b}) AND {f} IS NOT NULL AND NOT isnan({f}) AND {f} <> 0"
     return f"(CASE WHEN {ok} THEN round_even({b} / {f} * 100.0::DOUBLE * 100.0::DOUBLE, 0) / 100.0::DOUBLE END)"
@@ -67,18 +72,18 @@ WHERE contains(weight, ',')
 """
 
 
-def _neg(table: str, key: str, field: str, value: str, original: str) -> str:
+def _neg(table: str, key: str, field: str, value: str) -> str:
     return f"""
 SELECT '{table}' AS sheet, 'TYPE 2' AS anomaly_type, '{field}' AS field, {key} AS record_id, sheet_row,
-       {original} AS original_value, {FLAG} AS action, '{field} is negative' AS description, 'R2' AS rule_id,
-       {value} AS value
-FROM {table} WHERE {value} < 0"""
+       CAST(value AS VARCHAR) AS original_value, {FLAG} AS action, '{field} is negative: ' || {two("value")} AS description, 'R2' AS rule_id,
+       value
+FROM (SELECT *, {value} AS value FROM {table}) x WHERE value < 0"""
 
 
 RULE_NON_NEGATIVE = " UNION ALL ".join(
-    [_neg("bag_production", "bag_id", "weight", num("weight"), "weight")]
-    + [_neg("bag_production", "bag_id", c, c, f"CAST({c} AS VARCHAR)") for c in ("co2e_persistent", "co2e_100", "spc")]
-    + [_neg("biochar_production", "activity_id", c, c, f"CAST({c} AS VARCHAR)") for c in ("co2e_persistent", "co2e_100", "spc")]
+    [_neg("bag_production", "bag_id", "weight", num("weight"))]
+    + [_neg("bag_production", "bag_id", c, c) for c in ("co2e_persistent", "co2e_100", "spc")]
+    + [_neg("biochar_production", "activity_id", c, c) for c in ("co2e_persistent", "co2e_100", "spc")]
 )
 
 RULE_REQUIRED = f"""
@@ -154,7 +159,8 @@ RULE_RELATIVE_DIFFERENCE = f"""
 WITH {_REF_WEIGHT}
 SELECT 'bag_application' AS sheet, 'TYPE 8' AS anomaly_type, 'bag_weight' AS field, a.bag_id AS record_id, a.sheet_row,
        CAST(a.bag_weight AS VARCHAR) AS original_value, {FLAG} AS action,
-       'Applied weight differs from the produced weight by more than 5%' AS description, 'R8' AS rule_id,
+       'bag_weight is ' || {two('a.bag_weight')} || ' kg, the produced weight ' || {two('ref.w')} || ' kg: a difference of '
+         || {two('a.bag_weight - ref.w')} || ' kg (limit 5%)' AS description, 'R8' AS rule_id,
        ref.w AS reference_weight, abs(a.bag_weight - ref.w) / ref.w AS relative_difference
 FROM bag_application a JOIN ref ON a.bag_id = ref.bag_id
 WHERE NOT {blank('a.bag_id')} AND a.bag_weight IS NOT NULL AND ref.w <> 0
@@ -170,8 +176,9 @@ _BAG_SUMS = f"""s AS (
 RULE_SUM_RECONCILIATION = f"""
 WITH {_BAG_SUMS}
 SELECT 'bag_production' AS sheet, 'TYPE 9' AS anomaly_type, 'biochar_amount_kg vs sum(bag weights)' AS field,
-       b.activity_id AS record_id, b.sheet_row, CAST(b.biochar_amount_kg AS VARCHAR) AS original_value, {FLAG} AS action,
-       'Declared amount differs from the bag total by more than 0.01 kg' AS description, 'R9' AS rule_id,
+       b.activity_id AS record_id, b.sheet_row, 'bags_sum=' || CAST(CAST(s.total AS DECIMAL(38,2)) AS VARCHAR) AS original_value, {FLAG} AS action,
+       'biochar_amount_kg vs sum(bag weights): ' || {two('b.biochar_amount_kg')} || ' kg declared, ' || {two('s.total')}
+         || ' kg in bags, a difference of ' || {two('CAST(s.total AS DOUBLE) - b.biochar_amount_kg')} || ' kg (limit 0.01 kg)' AS description, 'R9' AS rule_id,
        CAST(s.total AS DOUBLE) AS bag_total, b.biochar_amount_kg AS declared
 FROM biochar_production b JOIN s ON b.activity_id = s.activity_id
 WHERE NOT {blank('b.activity_id')} AND b.biochar_amount_kg IS NOT NULL AND NOT isnan(b.biochar_amount_kg)
@@ -208,6 +215,7 @@ FROM ({sql}) r{i}"""
 
 
 def with_findings(body: str) -> str:
+    """A query over the findings; a comma in front adds more named tables."""
     return f"WITH findings AS ({_ALL_FINDINGS})\n{body}"
 
 
@@ -691,7 +699,98 @@ RESUBMITTED_ROWS = " UNION ALL ".join(_resubmitted(n) for n in
                                       ("biochar_production", "bag_production", "biochar_application", "bag_application"))
 
 # Query name -> reference SQL.
+MEASURED_FINDINGS = f"""
+SELECT r.rule_id, r.sheet, r.field, r.sheet_row, r.record_id, r.value AS measured, CAST(NULL AS DOUBLE) AS expected,
+       CAST(NULL AS DOUBLE) AS difference, CASE r.sheet WHEN 'bag_production' THEN b.username ELSE p.username END AS username, r.description
+FROM ({RULE_NON_NEGATIVE}) r LEFT JOIN bag_production b ON r.sheet_row = b.sheet_row AND r.sheet = 'bag_production'
+LEFT JOIN biochar_production p ON r.sheet_row = p.sheet_row AND r.sheet = 'biochar_production'
+UNION ALL
+SELECT r.rule_id, r.sheet, r.field, r.sheet_row, r.record_id, a.bag_weight, r.reference_weight, a.bag_weight - r.reference_weight,
+       a.username, r.description
+FROM ({RULE_RELATIVE_DIFFERENCE}) r JOIN bag_application a ON r.sheet_row = a.sheet_row
+UNION ALL
+SELECT r.rule_id, r.sheet, r.field, r.sheet_row, r.record_id, r.bag_total, r.declared, r.bag_total - r.declared, p.username, r.description
+FROM ({RULE_SUM_RECONCILIATION}) r JOIN biochar_production p ON r.sheet_row = p.sheet_row
+"""
+
+QUEUE_RECHECK = with_findings(f"""
+SELECT q.Sheet, q.anomaly_type, q.Record_ID, q.open_items, q.now AS findings_now,
+       CASE WHEN q.open_items > 0 AND q.now > 0 THEN 'open' WHEN q.open_items > 0 THEN 'closable' WHEN q.now > 0 THEN 'recurring' ELSE 'closed' END AS status
+FROM (SELECT Sheet, anomaly_type, Record_ID, count(*) FILTER ({_RES} IS NULL) AS open_items,
+             (SELECT count(*) FROM findings f WHERE f.sheet IS NOT DISTINCT FROM v.Sheet AND f.anomaly_type IS NOT DISTINCT FROM v.anomaly_type
+                AND f.record_id IS NOT DISTINCT FROM v.Record_ID) AS now
+      FROM validation_queue v GROUP BY Sheet, anomaly_type, Record_ID) q""")
+
+APPLY_REVIEW_DECISIONS = with_findings(f"""
+SELECT f.sheet, f.sheet_row, count(*) AS findings, count(v.latest_resolution) AS approved, count(*) = count(v.latest_resolution) AS released
+FROM findings f LEFT JOIN (SELECT * FROM ({QUEUE_CURRENT_VIEW}) c WHERE latest_resolution = 'approved') v
+  ON f.sheet = v.Sheet AND f.anomaly_type = v.anomaly_type AND f.record_id = v.Record_ID
+WHERE f.action = {FLAG} AND f.rule_id <> 'R9' GROUP BY f.sheet, f.sheet_row""")
+
+CO2E_CLAIM_REPORT = with_findings(f"""
+, {_REMOVED},
+latest AS (SELECT * FROM biochar_production WHERE NOT {blank('activity_id')}
+           QUALIFY row_number() OVER (PARTITION BY activity_id ORDER BY sheet_row DESC) = 1),
+b AS (SELECT CAST(date_trunc('month', {batch_date()}) AS DATE) AS month, carbon_content_pct IS NULL OR isnan(carbon_content_pct) AS no_carbon,
+             CASE WHEN co2e_persistent >= 0 AND NOT isnan(co2e_persistent) THEN co2e_persistent END AS v,
+             EXISTS (SELECT 1 FROM removed r WHERE r.sheet = 'biochar_production' AND r.sheet_row = l.sheet_row) AS held FROM latest l)
+SELECT month, count(*) AS batches, coalesce(sum(v) FILTER (NOT held), 0) AS claimable_co2e, coalesce(sum(v) FILTER (held), 0) AS withheld_co2e,
+       coalesce(sum(v) FILTER (held AND no_carbon), 0) AS missing_carbon_co2e, count(*) - count(v) AS unknown_co2e
+FROM b GROUP BY month""".lstrip())
+
+QUALITY_SCORECARD = with_findings(f"""
+, {_REMOVED},
+s AS (SELECT 'biochar_production' AS sheet, sheet_row, activity_id AS batch, "Timestamp" AS ts FROM biochar_production
+      UNION ALL SELECT 'bag_production', sheet_row, production_id, "Timestamp" FROM bag_production
+      UNION ALL SELECT 'biochar_application', sheet_row, NULL, "Timestamp" FROM biochar_application
+      UNION ALL SELECT 'bag_application', sheet_row, production_id, "Timestamp" FROM bag_application),
+m AS (SELECT s.*, r.sheet_row IS NULL AS clean FROM s LEFT JOIN removed r ON s.sheet = r.sheet AND s.sheet_row = r.sheet_row)
+SELECT 'batch' AS level, batch AS name, count(*) AS rows, count(*) FILTER (clean) AS clean_rows, 100.0::DOUBLE * count(*) FILTER (clean) / count(*) AS score
+FROM m WHERE NOT {blank('batch')} AND batch IN (SELECT activity_id FROM biochar_production WHERE activity_id IS NOT NULL) GROUP BY batch
+UNION ALL
+SELECT 'month', coalesce(strftime(ts, '%Y-%m'), 'unknown'), count(*), count(*) FILTER (clean), 100.0::DOUBLE * count(*) FILTER (clean) / count(*)
+FROM m GROUP BY 2""".lstrip())
+
+BAG_CUSTODY_TRACE = f"""
+WITH ids AS (SELECT bag_id FROM bag_production UNION SELECT bag_id FROM bag_application),
+p AS (SELECT bag_id, coalesce(list_sort(list(DISTINCT production_id) FILTER (NOT {blank('production_id')})), []) AS ids FROM bag_production GROUP BY bag_id),
+a AS (SELECT bag_id, coalesce(list_sort(list(DISTINCT application_id) FILTER (NOT {blank('application_id')})), []) AS ids FROM bag_application GROUP BY bag_id)
+SELECT i.bag_id, coalesce(p.ids, []) AS batch_ids, coalesce(a.ids, []) AS application_ids,
+       CASE WHEN p.bag_id IS NULL THEN 'never produced' WHEN a.bag_id IS NULL THEN 'in stock' WHEN len(a.ids) >= 2 THEN 'several applications'
+            WHEN len(p.ids) = 1 AND len(a.ids) = 1 AND p.ids[1] IN (SELECT activity_id FROM biochar_production WHERE activity_id IS NOT NULL)
+             AND a.ids[1] IN (SELECT activity_id FROM biochar_application WHERE activity_id IS NOT NULL) THEN 'traced' ELSE 'broken' END AS status
+FROM ids i LEFT JOIN p ON i.bag_id = p.bag_id LEFT JOIN a ON i.bag_id = a.bag_id WHERE NOT {blank('i.bag_id')}"""
+
+
+def _changes(spec) -> str:
+    """Changed cells of one table, column by column. Values are left out, as
+    engines write numbers and times in different ways."""
+    key = spec.record_key
+    return " UNION ALL ".join(f"""
+SELECT '{spec.name}' AS sheet, {key} AS record_id, sheet_row, before AS previous_sheet_row, '{c}' AS column_name
+FROM (SELECT {key}, sheet_row, "{c}" AS new, lag(sheet_row) OVER w AS before, lag("{c}") OVER w AS old FROM {spec.name}
+      WHERE NOT {blank(key)} WINDOW w AS (PARTITION BY {key} ORDER BY sheet_row)) x
+WHERE before IS NOT NULL AND old IS DISTINCT FROM new""" for c in spec.columns if c not in (key, "sheet_row"))
+
+
+REENTRY_CHANGES = " UNION ALL ".join(_changes(SPECS[n]) for n in ("biochar_production", "bag_production", "biochar_application", "bag_application"))
+
+SCAN_VERDICTS = f"""
+WITH s AS (SELECT *, NOT {blank('bag_id')} AND NOT {blank('application_id')} AS valid FROM bag_application),
+f AS (SELECT bag_id, min(sheet_row) AS sheet_row, arg_min(application_id, sheet_row) AS application_id FROM s
+      WHERE valid AND bag_id IN (SELECT bag_id FROM bag_production WHERE bag_id IS NOT NULL) GROUP BY bag_id)
+SELECT s.sheet_row, s.application_id, s.bag_id, CASE WHEN NOT s.valid THEN 'no id' WHEN f.bag_id IS NULL THEN 'unknown bag'
+       WHEN f.sheet_row = s.sheet_row THEN 'accepted' WHEN f.application_id = s.application_id THEN 'repeat' ELSE 'conflict' END AS verdict
+FROM s LEFT JOIN f ON s.bag_id = f.bag_id"""
+
 REFERENCE_SQL = {
+    "measured_findings": MEASURED_FINDINGS,
+    "queue_recheck": QUEUE_RECHECK,
+    "apply_review_decisions": APPLY_REVIEW_DECISIONS,
+    "co2e_claim_report": CO2E_CLAIM_REPORT,
+    "quality_scorecard": QUALITY_SCORECARD,
+    "bag_custody_trace": BAG_CUSTODY_TRACE,
+    "reentry_changes": REENTRY_CHANGES,
     "rule_comma_decimal": RULE_COMMA_DECIMAL,
     "rule_non_negative": RULE_NON_NEGATIVE,
     "rule_required": RULE_REQUIRED,
@@ -770,6 +869,7 @@ REFERENCE_SQL = {
 # Columns a query fills with run-specific text or clock values (or that the
 # reference SQL leaves out); comparisons skip them.
 UNCOMPARED = {
+    "reentry_changes": ("old_value", "new_value"),
     "run_log_by_rule": ("Run_Timestamp", "Action_Taken", "Notes"),
     "run_log_summary": ("run_timestamp", "duration_seconds", "status", "error_message"),
     "size_yield_correlation": ("p_value",),

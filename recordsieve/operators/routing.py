@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordsieve.functions.values import is_blank, not_blank, number
-from recordsieve.operators.rules import REPORT_ONLY_RULES, RULE_ORDER
-from recordsieve.presets.biochar import BAGS, FLAGGED, SOURCE_TABLES, SPECS
+from recordsieve.operators.rules import RULE_ORDER
+from recordsieve.presets.biochar import BAGS, SOURCE_TABLES, SPECS
 
 CLEANING_NOTE = "Passed validation"
-DUPLICATE_RULE = "R4"
+RELEASED_NOTE = "Findings approved by a reviewer"
 REPAIRED_NOTE = "Passed validation; weight comma repaired"
 
 
@@ -47,50 +47,30 @@ def source_rows(t: dict[str, DataFrame], extra: tuple[str, ...] = ()) -> DataFra
     return out
 
 
-DROP_ALL = "drop_all"
-KEEP_FIRST = "keep_first"
+def removing_findings(findings: DataFrame) -> DataFrame:
+    """Findings that take their row out of the cleaned tables."""
+    return findings.where("removes_row")
 
 
-def removing_findings(findings: DataFrame, duplicates: str = DROP_ALL) -> DataFrame:
-    """Findings that take their row out of the cleaned tables.
-
-    ``duplicates`` decides repeated bag ids: ``drop_all`` removes every copy;
-    ``keep_first`` still reports every copy but lets the first one (smallest
-    ``sheet_row`` among the copies) stay. The first copy is read off the
-    duplicate findings themselves, one small aggregate per repeated id.
-    """
-    out = findings.where((F.col("action") == FLAGGED) & ~F.col("rule_id").isin(*REPORT_ONLY_RULES))
-    if duplicates == KEEP_FIRST:
-        dup = F.col("rule_id") == DUPLICATE_RULE
-        firsts = (findings.where(dup).groupBy("sheet", "record_id").agg(F.min("sheet_row").alias("sheet_row"))
-                  .select("sheet", "sheet_row"))
-        out = out.where(~dup).unionByName(out.where(dup).join(firsts, ["sheet", "sheet_row"], "left_anti"))
-    elif duplicates != DROP_ALL:
-        raise ValueError(f"duplicates must be {DROP_ALL!r} or {KEEP_FIRST!r}")
-    return out
-
-
-def removed_row_keys(findings: DataFrame, duplicates: str = DROP_ALL) -> DataFrame:
+def removed_row_keys(findings: DataFrame) -> DataFrame:
     """Distinct (sheet, sheet_row) of rows that routing by row removes."""
-    return removing_findings(findings, duplicates).select("sheet", "sheet_row").distinct()
+    return removing_findings(findings).select("sheet", "sheet_row").distinct()
 
 
-def route_by_row(t: dict[str, DataFrame], findings: DataFrame, duplicates: str = DROP_ALL) -> DataFrame:
+def route_by_row(t: dict[str, DataFrame], findings: DataFrame) -> DataFrame:
     """Kept rows of all four tables: ``sheet, sheet_row, weight,
-    cleaning_note``. By default every copy of a repeated bag id goes, since
-    each copy carries its own duplicate finding; nothing cascades between
-    tables."""
-    kept = source_rows(t).join(removed_row_keys(findings, duplicates), ["sheet", "sheet_row"], "left_anti")
+    cleaning_note``. Nothing cascades between tables."""
+    kept = source_rows(t).join(removed_row_keys(findings), ["sheet", "sheet_row"], "left_anti")
     note = F.when(F.col("repaired"), F.lit(REPAIRED_NOTE)).otherwise(F.lit(CLEANING_NOTE))
     return kept.select("sheet", "sheet_row", "weight", note.alias("cleaning_note"))
 
 
-def rejected_rows(t: dict[str, DataFrame], findings: DataFrame, duplicates: str = DROP_ALL) -> DataFrame:
+def rejected_rows(t: dict[str, DataFrame], findings: DataFrame) -> DataFrame:
     """Rows that routing by row removes, with the distinct rules that caused
     it in rule order. At most one entry per rule, so each list is tiny."""
     order = F.create_map(*[x for r, i in RULE_ORDER.items() for x in (F.lit(r), F.lit(i))])
     return (
-        removing_findings(findings, duplicates)
+        removing_findings(findings)
         .select("sheet", "sheet_row", F.struct(order[F.col("rule_id")].alias("o"), F.col("rule_id").alias("r")).alias("_x"))
         .groupBy("sheet", "sheet_row")
         .agg(F.array_sort(F.collect_set("_x")).alias("_xs"))
@@ -98,11 +78,21 @@ def rejected_rows(t: dict[str, DataFrame], findings: DataFrame, duplicates: str
     )
 
 
-def kept_table(df: DataFrame, sheet: str, findings: DataFrame, duplicates: str = DROP_ALL) -> DataFrame:
+def kept_table(df: DataFrame, sheet: str, findings: DataFrame) -> DataFrame:
     """One table's kept rows with all source columns; for bags the weight is
     the parsed (comma-repaired) number. Adds ``_cleaning_note``."""
-    removed = removed_row_keys(findings, duplicates).where(F.col("sheet") == sheet).select("sheet_row")
-    out = df.join(removed, "sheet_row", "left_anti")
+    removed = removed_row_keys(findings).where(F.col("sheet") == sheet).select("sheet_row")
+    return cleaned_rows(df.join(removed, "sheet_row", "left_anti"), df, sheet)
+
+
+def released_table(df: DataFrame, sheet: str, released: DataFrame) -> DataFrame:
+    """One table's rows that a reviewer let back in (``sheet, sheet_row``), in
+    the shape of :func:`kept_table`."""
+    rows = df.join(released.where(F.col("sheet") == sheet).select("sheet_row"), "sheet_row", "left_semi")
+    return cleaned_rows(rows, df, sheet).withColumn("_cleaning_note", F.lit(RELEASED_NOTE))
+
+
+def cleaned_rows(out: DataFrame, df: DataFrame, sheet: str) -> DataFrame:
     if sheet == BAGS:
         note = F.when(F.col("weight").contains(",") & number("weight").isNotNull(), F.lit(REPAIRED_NOTE))
         out = out.withColumn("_cleaning_note", F.coalesce(note, F.lit(CLEANING_NOTE)))
@@ -112,9 +102,9 @@ def kept_table(df: DataFrame, sheet: str, findings: DataFrame, duplicates: str =
     return out.select(*df.columns, "_cleaning_note")
 
 
-def quarantined_table(df: DataFrame, sheet: str, findings: DataFrame, duplicates: str = DROP_ALL) -> DataFrame:
+def quarantined_table(df: DataFrame, sheet: str, findings: DataFrame) -> DataFrame:
     """One table's removed rows with all source columns and the rule ids."""
-    rej = rejected_rows({}, findings, duplicates).where(F.col("sheet") == sheet).select("sheet_row", "rule_ids")
+    rej = rejected_rows({}, findings).where(F.col("sheet") == sheet).select("sheet_row", "rule_ids")
     return df.join(rej, "sheet_row", "inner")
 
 

@@ -30,6 +30,7 @@ from recordsieve.functions.values import (
     is_blank,
     not_blank,
     number,
+    two_decimals,
 )
 from recordsieve.operators.lookups import distinct_pairs
 from recordsieve.presets.biochar import (
@@ -39,6 +40,7 @@ from recordsieve.presets.biochar import (
     BAGS,
     BATCHES,
     FLAGGED,
+    KEEP_FIRST,
     RuleConfig,
 )
 
@@ -52,8 +54,10 @@ REPORT_ONLY_RULES = ("R9",)
 # Besides the finding itself it keeps the flagged row's ``username`` and the
 # batch id the row belongs to (``production_id`` of a bag, ``activity_id`` of
 # a batch), so rollups by operator or batch need no join back to the tables.
+# ``removes_row`` tells whether the finding takes its row out of the cleaned
+# table.
 FINDING_COLUMNS = ("rule_id", "rule_order", "sheet", "anomaly_type", "field", "record_id", "sheet_row",
-                   "original_value", "action", "description", "suggested_value", "username", "batch_id")
+                   "original_value", "action", "description", "suggested_value", "username", "batch_id", "removes_row")
 
 
 def anomaly_type(rule_id: str) -> str:
@@ -67,7 +71,10 @@ def _text(col) -> Column:
 
 @dataclass
 class RowCheck:
-    """A rule that looks at one row at a time."""
+    """A rule that looks at one row at a time.
+
+    ``measured`` and ``expected`` are the numbers behind a finding, if it has
+    any. ``removes`` can let the rows of some findings stay."""
 
     rule_id: str
     sheet: str
@@ -80,6 +87,9 @@ class RowCheck:
     suggested_value: Column = field(default_factory=lambda: F.lit(None).cast("double"))
     extras: dict[str, Column] = field(default_factory=dict)
     batch_key: str | None = None
+    measured: Column = field(default_factory=lambda: F.lit(None).cast("double"))
+    expected: Column = field(default_factory=lambda: F.lit(None).cast("double"))
+    removes: Column = field(default_factory=lambda: F.lit(True))
 
     def _common(self) -> dict[str, Column]:
         return {
@@ -100,6 +110,18 @@ class RowCheck:
         cols += [c.alias(n) for n, c in self.extras.items()]
         return df.where(self.condition).select(*cols)
 
+    def measurements(self, df: DataFrame) -> DataFrame:
+        """This rule's findings with the numbers behind them."""
+        common = self._common()
+        return df.where(self.condition).select(
+            *(common[n].alias(n) for n in ("rule_id", "sheet", "field", "sheet_row", "record_id")),
+            self.measured.cast("double").alias("measured"),
+            self.expected.cast("double").alias("expected"),
+            (self.measured - self.expected).cast("double").alias("difference"),
+            F.col("username").cast("string").alias("username"),
+            common["description"].alias("description"),
+        )
+
     def as_struct(self) -> Column:
         """An optional finding in the combined shape (null when it passes)."""
         common = self._common()
@@ -109,6 +131,8 @@ class RowCheck:
         parts.append(F.col("username").cast("string").alias("username"))
         batch = F.col(self.batch_key) if self.batch_key else F.lit(None)
         parts.append(batch.cast("string").alias("batch_id"))
+        removes = self.removes & (self.action == FLAGGED) if self.rule_id not in REPORT_ONLY_RULES else F.lit(False)
+        parts.append(removes.alias("removes_row"))
         return F.when(self.condition, F.struct(*parts))
 
 
@@ -162,9 +186,10 @@ def negative_checks(sheet: str, record_key: str, fields: tuple[str, ...], parsed
         checks.append(RowCheck(
             "R2", sheet, name, record_key, batch_key=batch_key,
             condition=F.coalesce(value < 0, F.lit(False)),
-            original_value=_text(name),
-            description=F.lit(f"{name} is negative"),
+            original_value=value.cast("string"),
+            description=F.concat(F.lit(f"{name} is negative: "), two_decimals(value)),
             extras={"value": value.cast("double")},
+            measured=value,
         ))
     return checks
 
@@ -245,52 +270,57 @@ def allowed_values_check(allowed: tuple[str, ...]) -> RowCheck:
 
 # ------------------------------------------------------ keyed bag statistics
 
-def bag_key_stats(bags: DataFrame, weight: Column | None = None) -> DataFrame:
-    """One row per non-blank bag id: how many bag rows carry it and the last
-    parseable weight (largest ``sheet_row`` whose weight parses).
+def bag_key_stats(bags: DataFrame, applied: DataFrame, weight: Column | None = None) -> DataFrame:
+    """One row per non-blank bag id of either table: how many produced rows
+    carry it, the first of them, the last parseable weight (largest
+    ``sheet_row`` whose weight parses) and how many distinct applications it
+    appears under.
 
-    This single aggregate serves the duplicate, orphan and weight rules, so
-    the bag table is shuffled by ``bag_id`` once, after a map-side partial
-    aggregate.
+    This single aggregate serves the duplicate, orphan, weight and owner
+    rules. Write it before joining to it: then it is computed once, and
+    Spark can split the joins where one bag id holds very many rows.
     """
-    w = number("weight") if weight is None else weight
+    produced = bags.where(not_blank("bag_id")).select(
+        "bag_id", F.col("sheet_row").alias("_row"), (number("weight") if weight is None else weight).alias("_w"), F.lit(None).cast("int").alias("_owner"))
+    owners = distinct_pairs(applied, "bag_id", "application_id").select(
+        "bag_id", F.lit(None).cast("bigint").alias("_row"), F.lit(None).cast("double").alias("_w"), F.lit(1).alias("_owner"))
     return (
-        bags.where(not_blank("bag_id"))
+        produced.unionByName(owners)
         .groupBy("bag_id")
         .agg(
-            F.count(F.lit(1)).alias("_bag_rows"),
-            F.max_by(w, F.when(w.isNotNull(), F.col("sheet_row"))).alias("_ref_weight"),
+            F.count("_row").alias("_bag_rows"),
+            F.min("_row").alias("_first_row"),
+            F.max_by("_w", F.when(F.col("_w").isNotNull(), F.col("_row"))).alias("_ref_weight"),
+            F.count("_owner").alias("_owners"),
         )
     )
 
 
-def duplicate_key_rows(bags: DataFrame, stats: DataFrame | None = None) -> tuple[DataFrame, RowCheck]:
-    """R4: every bag row whose bag id occurs in two or more rows, the first
-    copy included; ``copies`` is how many rows carry it. Returns the joined
-    rows and the check that turns them into findings."""
-    stats = bag_key_stats(bags) if stats is None else stats
-    dup = stats.where(F.col("_bag_rows") >= 2).select("bag_id", F.col("_bag_rows").alias("copies"))
-    joined = bags.where(not_blank("bag_id")).join(dup, "bag_id", "inner")
-    check = RowCheck(
+def repeated_bags(bags: DataFrame) -> DataFrame:
+    """Bag ids that two or more rows carry, with how many and the first."""
+    counts = bags.where(not_blank("bag_id")).groupBy("bag_id").agg(F.count(F.lit(1)).alias("_bag_rows"), F.min("sheet_row").alias("_first_row"))
+    return counts.where(F.col("_bag_rows") >= 2)
+
+
+def unique_key_check(duplicates: str) -> RowCheck:
+    """R4 over bag rows joined to their id's statistics: the id occurs in two
+    or more rows. Every copy is reported, the first one included; with
+    ``keep_first`` that one stays in the cleaned table."""
+    rows = F.col("_bag_rows")
+    return RowCheck(
         "R4", BAGS, "bag_id", "bag_id", batch_key="production_id",
-        condition=F.lit(True),
+        condition=rows >= 2,
         original_value=F.col("bag_id"),
-        description=F.concat(F.lit("Bag id appears in "), F.col("copies").cast("string"), F.lit(" rows")),
-        extras={"copies": F.col("copies").cast("bigint")},
+        description=F.concat(F.lit("Bag id appears in "), rows.cast("string"), F.lit(" rows")),
+        extras={"copies": rows.cast("bigint")},
+        removes=F.col("sheet_row") != F.col("_first_row") if duplicates == KEEP_FIRST else F.lit(True),
     )
-    return joined, check
-
-
-def applied_bag_enriched(applied: DataFrame, bags: DataFrame, stats: DataFrame | None = None,
-                         with_owners: bool = True) -> DataFrame:
-    """Applied-bag rows with a non-blank bag id, next to what is known of
-    that bag: produced rows, last parseable produced weight and, when it is
-    shared, how many distinct applications it appears under."""
-    stats = bag_key_stats(bags) if stats is None else stats
-    out = applied.where(not_blank("bag_id")).join(stats, "bag_id", "left")
-    if with_owners:
-        out = out.join(shared_owner_counts(applied), "bag_id", "left")
-    return out
+
+
+def reference_weights(bags: DataFrame) -> DataFrame:
+    """The last parseable weight of each non-blank bag id that has one."""
+    weights = bags.where(not_blank("bag_id")).select("bag_id", "sheet_row", number("weight").alias("_w")).where(F.col("_w").isNotNull())
+    return weights.groupBy("bag_id").agg(F.max_by("_w", "sheet_row").alias("_ref_weight"))
 
 
 def shared_owner_counts(applied: DataFrame) -> DataFrame:
@@ -315,18 +345,19 @@ def shared_owner_lists(applied: DataFrame) -> DataFrame:
 
 
 def orphan_check() -> RowCheck:
-    """R7 over :func:`applied_bag_enriched` rows: no produced bag has the id."""
+    """R7 over applied bags joined to their id's statistics: no produced bag
+    has the id."""
     return RowCheck(
         "R7", APPLIED_BAGS, "bag_id", "bag_id",
-        condition=F.col("_bag_rows").isNull(),
+        condition=F.coalesce("_bag_rows", F.lit(0)) == 0,
         original_value=F.col("bag_id"),
         description=F.lit("Applied bag was never produced"),
     )
 
 
 def relative_difference_check(tolerance: float) -> RowCheck:
-    """R8 over :func:`applied_bag_enriched` rows: applied weight differs from
-    the produced weight by more than ``tolerance`` (relative, in doubles).
+    """R8 over applied bags joined to their id's statistics: the applied weight
+    differs from the produced one by more than ``tolerance`` (relative, in doubles).
     The divisor keeps its sign, so a negative produced weight never fires;
     a zero one is skipped."""
     ref = F.col("_ref_weight")
@@ -335,17 +366,20 @@ def relative_difference_check(tolerance: float) -> RowCheck:
         "R8", APPLIED_BAGS, "bag_weight", "bag_id",
         condition=F.coalesce(F.col("bag_weight").isNotNull() & (rel > F.lit(tolerance)), F.lit(False)),
         original_value=_text("bag_weight"),
-        description=F.lit(f"Applied weight differs from the produced weight by more than {tolerance:.0%}"),
+        description=F.concat(F.lit("bag_weight is "), two_decimals("bag_weight"), F.lit(" kg, the produced weight "), two_decimals(ref),
+                             F.lit(" kg: a difference of "), two_decimals(F.col("bag_weight") - ref), F.lit(f" kg (limit {tolerance * 100:g}%)")),
         extras={"reference_weight": ref.cast("double"), "relative_difference": rel.cast("double")},
+        measured=F.col("bag_weight"),
+        expected=ref,
     )
 
 
 def single_owner_check() -> RowCheck:
-    """R10 over :func:`applied_bag_enriched` rows: the bag appears under two
-    or more distinct applications."""
+    """R10 over applied bags joined to their id's statistics: the bag appears
+    under two or more distinct applications."""
     return RowCheck(
         "R10", APPLIED_BAGS, "bag_id / application_id", "bag_id",
-        condition=F.col("_owners").isNotNull(),
+        condition=F.coalesce("_owners", F.lit(0)) >= 2,
         original_value=F.col("bag_id"),
         description=F.concat(F.lit("Bag is used by "), F.col("_owners").cast("string"), F.lit(" applications")),
         extras={"application_ids": F.col("_application_ids")},
@@ -371,13 +405,17 @@ def sum_reconciliation_check(tolerance: str) -> RowCheck:
     ``tolerance`` kg, compared exactly in 6-decimal arithmetic. Filed under
     the bag table, at the batch row."""
     total = F.coalesce(F.col("_bag_total").cast("double"), F.lit(0.0)) + F.coalesce("_bag_beyond", F.lit(0.0))
-    ok = F.col("biochar_amount_kg").isNotNull() & ~F.isnan("biochar_amount_kg")
+    declared = F.col("biochar_amount_kg")
+    exact = F.when(F.col("_bag_beyond").isNull(), F.col("_bag_total").cast("decimal(38,2)").cast("string"))
     return RowCheck(
         "R9", BAGS, "biochar_amount_kg vs sum(bag weights)", "activity_id", batch_key="activity_id",
-        condition=ok & differ("_bag_total", "_bag_beyond", "biochar_amount_kg", tolerance),
-        original_value=F.col("biochar_amount_kg"),
-        description=F.lit(f"Declared amount differs from the bag total by more than {tolerance} kg"),
-        extras={"bag_total": total, "declared": F.col("biochar_amount_kg")},
+        condition=declared.isNotNull() & ~F.isnan(declared) & differ("_bag_total", "_bag_beyond", declared, tolerance),
+        original_value=F.concat(F.lit("bags_sum="), F.coalesce(exact, two_decimals(total))),
+        description=F.concat(F.lit("biochar_amount_kg vs sum(bag weights): "), two_decimals(declared), F.lit(" kg declared, "), two_decimals(total),
+                             F.lit(" kg in bags, a difference of "), two_decimals(total - declared), F.lit(f" kg (limit {tolerance} kg)")),
+        extras={"bag_total": total, "declared": declared},
+        measured=total,
+        expected=declared,
     )
 
 
@@ -397,8 +435,7 @@ def rule_required(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
 
 
 def rule_unique_key(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
-    joined, check = duplicate_key_rows(t[BAGS])
-    return check.findings(joined)
+    return unique_key_check(cfg.duplicates).findings(t[BAGS].join(repeated_bags(t[BAGS]), "bag_id"))
 
 
 def rule_future_timestamp(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
@@ -421,15 +458,18 @@ def rule_allowed_values(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
 
 
 def rule_foreign_key(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
-    produced = t[BAGS].where(not_blank("bag_id")).select("bag_id").distinct()
+    produced = t[BAGS].where(not_blank("bag_id")).select("bag_id")
     applied = t[APPLIED_BAGS].where(not_blank("bag_id")).join(produced, "bag_id", "left_anti")
     return orphan_check().findings(applied.withColumn("_bag_rows", F.lit(None).cast("bigint")))
 
 
 def rule_relative_difference(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
-    stats = bag_key_stats(t[BAGS]).where(F.col("_ref_weight").isNotNull())
-    applied = t[APPLIED_BAGS].where(not_blank("bag_id") & F.col("bag_weight").isNotNull()).join(stats, "bag_id", "inner")
-    return relative_difference_check(cfg.weight_tolerance).findings(applied)
+    return relative_difference_check(cfg.weight_tolerance).findings(_weighed_twice(t))
+
+
+def _weighed_twice(t: dict[str, DataFrame]) -> DataFrame:
+    """Applied bags with a weight, next to the produced one."""
+    return t[APPLIED_BAGS].where(not_blank("bag_id") & F.col("bag_weight").isNotNull()).join(reference_weights(t[BAGS]), "bag_id")
 
 
 def rule_sum_reconciliation(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
@@ -441,6 +481,18 @@ def rule_single_owner(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
     return single_owner_check().findings(applied)
 
 
+def measured_findings(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
+    """The findings of the rules that compare numbers (R2, R8, R9), each with
+    the measured and the expected value, their difference and who entered
+    the row."""
+    bags = t[BAGS].withColumn("_w", number("weight"))
+    parts = [c.measurements(bags) for c in bag_negative_checks(F.col("_w"))]
+    parts += [c.measurements(t[BATCHES]) for c in batch_negative_checks()]
+    parts.append(relative_difference_check(cfg.weight_tolerance).measurements(_weighed_twice(t)))
+    parts.append(sum_reconciliation_check(cfg.sum_tolerance).measurements(batch_sum_enriched(t[BATCHES], t[BAGS])))
+    return _union(parts)
+
+
 RULES = {
     "R1": rule_comma_decimal,
     "R2": rule_non_negative,
@@ -459,38 +511,40 @@ RULES = {
 
 # ------------------------------------------------------------ all together
 
-def all_findings(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
+def batch_checks(cfg: RuleConfig) -> list[RowCheck]:
+    """Every check that can flag a batch row by itself."""
+    return [*batch_negative_checks(), missing_carbon_check(), future_timestamp_check(BATCHES, "activity_id", cfg.as_of, "activity_id")]
+
+
+def all_findings(t: dict[str, DataFrame], cfg: RuleConfig, stats: DataFrame | None = None) -> DataFrame:
     """Every finding of every rule, in the combined shape
     (:data:`FINDING_COLUMNS`), nothing merged or dropped.
 
-    Plan: one fused scan per table for the row-local rules; one shuffle of
-    bags by ``bag_id`` (partial aggregate) feeding R4, R7 and R8; one
-    aggregate of bags by ``production_id`` for R9; one distinct-pair
-    aggregate of applied bags for R10.
+    ``stats`` is :func:`bag_key_stats` of the same tables, best written
+    beforehand: bag rows and applied bags are each joined to it once. The rest
+    is one fused scan per table for the row-local rules and one aggregate of
+    bags by ``production_id``.
     """
     bags, batches, apps, applied = t[BAGS], t[BATCHES], t[APPLICATIONS], t[APPLIED_BAGS]
     # Parse each bag weight once, in its own projection, and let every check
     # read the parsed column.
     parsed = bags.withColumn("_w", number("weight"))
     w = F.col("_w")
-    parts = [
+    stats = bag_key_stats(parsed, applied, w) if stats is None else stats
+    repeated = stats.where(F.col("_bag_rows") >= 2).select("bag_id", "_bag_rows", "_first_row")
+    return _union([
         fused_findings(parsed, [comma_decimal_check(w), *bag_negative_checks(w), missing_weight_check(),
                                 future_timestamp_check(BAGS, "bag_id", cfg.as_of, "production_id")]),
-        fused_findings(batches, [*batch_negative_checks(), missing_carbon_check(),
-                                 future_timestamp_check(BATCHES, "activity_id", cfg.as_of, "activity_id")]),
+        fused_findings(batches, batch_checks(cfg)),
         fused_findings(apps, [future_timestamp_check(APPLICATIONS, "activity_id", cfg.as_of),
                               future_event_check(cfg.as_of), date_gap_check(cfg.max_gap_days),
                               allowed_values_check(cfg.allowed_types)]),
         fused_findings(applied, [future_timestamp_check(APPLIED_BAGS, "bag_id", cfg.as_of)]),
-    ]
-    stats = bag_key_stats(parsed, w)
-    joined, dup_check = duplicate_key_rows(bags, stats)
-    parts.append(fused_findings(joined, [dup_check]))
-    enriched = applied_bag_enriched(applied, bags, stats)
-    parts.append(fused_findings(enriched, [orphan_check(), relative_difference_check(cfg.weight_tolerance),
-                                           single_owner_check()]))
-    parts.append(fused_findings(batch_sum_enriched(batches, parsed, w), [sum_reconciliation_check(cfg.sum_tolerance)]))
-    return _union(parts)
+        fused_findings(bags.join(repeated, "bag_id"), [unique_key_check(cfg.duplicates)]),
+        fused_findings(applied.where(not_blank("bag_id")).join(stats, "bag_id", "left"),
+                       [orphan_check(), relative_difference_check(cfg.weight_tolerance), single_owner_check()]),
+        fused_findings(batch_sum_enriched(batches, parsed, w), [sum_reconciliation_check(cfg.sum_tolerance)]),
+    ])
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

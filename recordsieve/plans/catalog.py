@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from recordsieve.functions.values import is_blank, number
 from recordsieve.operators import (
+    accountability,
     analytics,
     consistency,
     findings as fnd,
@@ -33,14 +34,16 @@ from recordsieve.presets.biochar import (
     APPLICATIONS,
     APPLIED_BAGS,
     BAGS,
+    ALLOWED_APPLICATION_TYPES,
     BATCHES,
+    KEEP_FIRST,
     QUEUE,
     RUN_LOG,
     SOURCE_TABLES,
     SPECS,
     RuleConfig,
 )
-from recordsieve.sources import sinks
+from recordsieve.sources import sinks, text
 from recordsieve.sources.tables import attach_row_id, read_table, read_table_set, scan_summary
 from recordsieve.sources.workspace import new_run_dir
 
@@ -63,7 +66,10 @@ def _tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def _findings(t: dict[str, DataFrame]) -> DataFrame:
-    return rules.all_findings(t, _cfg())
+    """The findings, planned on written statistics of each bag id."""
+    spark = t[BAGS].sparkSession
+    stats = jobs.materialize(rules.bag_key_stats(t[BAGS], t[APPLIED_BAGS]), new_run_dir(spark, "bag_stats"))
+    return rules.all_findings(t, _cfg(), stats)
 
 
 def _findings_once(spark: SparkSession, t: dict[str, DataFrame], kind: str) -> DataFrame:
@@ -228,6 +234,11 @@ def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return routing.rejected_rows(t, found)
 
 
+def measured_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The measured and the expected value behind each numeric finding, and who entered it."""
+    return rules.measured_findings(_tables(spark, source_dir), _cfg())
+
+
 # ---------------------------------------------------------------- sinks
 
 def write_cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,6 +249,14 @@ def write_cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
     return sinks.write_cleaned(spark, jobs.cleaned_tables(t, found), f"{run_dir}/cleaned", jobs.expected_kept(t, found))
 
 
+def export_cleaned_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the four cleaned tables as CSV files and returns what each of their columns holds."""
+    t = _tables(spark, source_dir)
+    run_dir = new_run_dir(spark, "text")
+    cleaned = jobs.cleaned_tables(t, jobs.compute_findings(t, _cfg(), run_dir))
+    return text.export_cleaned(cleaned, f"{run_dir}/text")
+
+
 def append_new_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Queue this run's unseen findings beside the stored queue (which is
     only read); returns the appended rows."""
@@ -271,6 +290,22 @@ def daily_validation_run(spark: SparkSession, source_dir: str) -> DataFrame:
                                      jobs.stored_queue(spark, source_dir))
 
 
+#: Settings of a site that is more lenient than the defaults.
+SITE_SETTINGS = RuleConfig(as_of=REVIEW_DATE, max_gap_days=60, weight_tolerance=0.07, sum_tolerance="1",
+                           allowed_types=(*ALLOWED_APPLICATION_TYPES, "Donation"), duplicates=KEEP_FIRST)
+
+
+def validate_with_settings(spark: SparkSession, source_dir: str, config: RuleConfig = SITE_SETTINGS) -> DataFrame:
+    """The scheduled job with a site's own settings; returns its findings and whether each removes its row."""
+    found, _ = jobs.validate_and_clean(spark, source_dir, new_run_dir(spark, "settings"), queue_base=jobs.stored_queue(spark, source_dir), config=config)
+    return found.select("rule_id", "sheet", "field", "sheet_row", "record_id", "action", "removes_row")
+
+
+def apply_review_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned tables that take back rows whose findings a reviewer approved; returns each removed row's outcome."""
+    return jobs.apply_review_decisions(spark, _tables(spark, source_dir), jobs.stored_queue(spark, source_dir), new_run_dir(spark, "review"), _cfg())
+
+
 def full_rebuild_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The one-shot rebuild in a fresh store; returns the new queue, one row per finding."""
     return jobs.full_rebuild_run(spark, source_dir, new_run_dir(spark, "rebuild"), REVIEW_DATE)
@@ -366,6 +401,11 @@ def queue_current_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return qrep.queue_current_view(read_table(spark, source_dir, QUEUE), _tables(spark, source_dir))
 
 
+def queue_recheck(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which queued findings still occur, and which have been corrected at source."""
+    return qrep.queue_recheck(read_table(spark, source_dir, QUEUE), _findings(_tables(spark, source_dir)))
+
+
 def run_log_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly run-log totals per table, a retried duplicate log row counted once."""
     return qrep.run_log_trend(read_table(spark, source_dir, RUN_LOG))
@@ -554,3 +594,32 @@ def resubmitted_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     parts = [consistency.resubmitted_rows(t[n], n) for n in SOURCE_TABLES]
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+
+
+# -------------------------------------------------------- accountability
+
+def co2e_claim_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persistent CO2e per production month that can be claimed, and that is withheld for faulty batch records."""
+    return accountability.co2e_claims(_batches(spark, source_dir), _cfg())
+
+
+def quality_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of clean rows per production batch and per month of submission."""
+    t = _tables(spark, source_dir)
+    return accountability.quality_scores(t, _findings_once(spark, t, "scorecard"))
+
+
+def bag_custody_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each bag's batches and applications, and whether its chain is whole."""
+    t = _tables(spark, source_dir)
+    run_dir = new_run_dir(spark, "custody")
+    chains = jobs.materialize(accountability.bag_chains(t), f"{run_dir}/chains")
+    ids = [jobs.materialize(lookups.key_set(t[n], "activity_id"), f"{run_dir}/{n}") for n in (BATCHES, APPLICATIONS)]
+    return accountability.bag_custody(chains, *ids)
+
+
+def reentry_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What changed each time a record was entered again, column by column."""
+    t = _tables(spark, source_dir)
+    parts = [accountability.reentry_changes(t[n], n, SPECS[n].record_key) for n in SOURCE_TABLES]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from recordsieve.functions.values import number
 from recordsieve.operators import analytics, findings as fnd, reports, routing
-from recordsieve.operators.rules import all_findings
-from recordsieve.presets.biochar import BAGS, QUEUE, RUN_LOG, SOURCE_TABLES, SPECS, RuleConfig, default_config
+from recordsieve.operators.queue import review_outcomes
+from recordsieve.operators.rules import all_findings, bag_key_stats
+from recordsieve.presets.biochar import APPLIED_BAGS, BAGS, QUEUE, RUN_LOG, SOURCE_TABLES, SPECS, RuleConfig, default_config
 from recordsieve.sources import sinks
 from recordsieve.sources.tables import read_table, read_table_set
 
@@ -66,7 +67,10 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def compute_findings(t: dict[str, DataFrame], cfg: RuleConfig, run_dir: str) -> DataFrame:
-    return materialize(all_findings(t, cfg), f"{run_dir}/findings")
+    """All findings, written to the run's folder. So are the statistics of
+    each bag id, which several rules join to."""
+    stats = materialize(bag_key_stats(t[BAGS], t[APPLIED_BAGS]), f"{run_dir}/bag_stats")
+    return materialize(all_findings(t, cfg, stats), f"{run_dir}/findings")
 
 
 def cleaned_tables(t: dict[str, DataFrame], findings: DataFrame, remove: bool = True) -> dict[str, DataFrame]:
@@ -88,7 +92,13 @@ def expected_kept(t: dict[str, DataFrame], findings: DataFrame) -> dict[str, int
     return {r["sheet"]: r["cleaned_rows"] for r in rows}
 
 
-def daily_validation_run(
+def daily_validation_run(spark: SparkSession, source_dir: str, store_root: str, *args, **settings) -> DataFrame:
+    """The scheduled daily job: :func:`validate_and_clean`, of which it takes
+    all arguments. Returns this run's four log rows."""
+    return validate_and_clean(spark, source_dir, store_root, *args, **settings)[1]
+
+
+def validate_and_clean(
     spark: SparkSession,
     source_dir: str,
     store_root: str,
@@ -97,15 +107,15 @@ def daily_validation_run(
     run_moment: datetime | None = None,
     config: RuleConfig | None = None,
     run_id: str | None = None,
-) -> DataFrame:
-    """The scheduled daily job. Returns this run's four log rows.
+) -> tuple[DataFrame, DataFrame]:
+    """A whole validation. Returns its findings and its four log rows.
 
     Steps: validate; replace the cleaned tables with the rows routing keeps;
     append unseen findings to the queue; append the log rows; write the
     alert digest (and a five-row preview) when something new was queued.
     A later run the same day queues what is new since. To retry a failed run
     without doubling its rows, pass its ``run_id`` again. ``config`` sets the
-    site's own thresholds. ``queue_base`` is the queue earlier runs left
+    site's own thresholds, allowed types and treatment of repeated bags. ``queue_base`` is the queue earlier runs left
     (read only); this job's rows are appended beside it in the store.
     """
     cfg = config or default_config(as_of)
@@ -128,7 +138,21 @@ def daily_validation_run(
     if new_count.first()["new_findings"] > 0:
         sinks.write_table(reports.alert_digest(found, new_count), f"{run_dir}/alert_digest")
         sinks.write_table(reports.review_preview(found, 5), f"{run_dir}/alert_preview")
-    return log_rows
+    return found, log_rows
+
+
+def apply_review_decisions(spark: SparkSession, t: dict[str, DataFrame], queue: DataFrame, store_root: str, config: RuleConfig) -> DataFrame:
+    """Replace the cleaned tables by the rows that validation keeps and those
+    whose every removing finding a reviewer has approved. Returns one row for
+    each row that validation removes, see :func:`review_outcomes`."""
+    store = Store(store_root)
+    run_dir = store.run_dir(new_run_id("review", datetime.now()))
+    found = compute_findings(t, config, run_dir)
+    outcomes = materialize(review_outcomes(found, queue), f"{run_dir}/outcomes")
+    released = outcomes.where("released")
+    kept = cleaned_tables(t, found)
+    sinks.write_cleaned(spark, {n: kept[n].unionByName(routing.released_table(t[n], n, released)) for n in SOURCE_TABLES}, store.cleaned)
+    return outcomes
 
 
 def full_rebuild_run(

@@ -130,16 +130,27 @@ AUTO_FIXED = "AUTO-FIXED → CLEANED"
 FLAGGED = "FLAGGED → VALIDATION_QUEUE"
 
 
+# What cleaning does with rows that share a bag id: remove all, or let the
+# first one stay. All are reported either way.
+DROP_ALL = "drop_all"
+KEEP_FIRST = "keep_first"
+
+
 @dataclass(frozen=True)
 class RuleConfig:
-    """Thresholds and the allow-list the rules use. All comparisons are
-    strict: a value exactly on a threshold passes."""
+    """Thresholds, the allow-list and the treatment of repeated bags. All
+    comparisons are strict: a value exactly on a threshold passes."""
 
     as_of: date
     max_gap_days: int = 30
     weight_tolerance: float = 0.05
     sum_tolerance: str = "0.01"
     allowed_types: tuple[str, ...] = field(default=ALLOWED_APPLICATION_TYPES)
+    duplicates: str = DROP_ALL
+
+    def __post_init__(self):
+        if self.duplicates not in (DROP_ALL, KEEP_FIRST):
+            raise ValueError(f"duplicates must be {DROP_ALL!r} or {KEEP_FIRST!r}")
 
 
 def default_config(as_of: date | None = None) -> RuleConfig:

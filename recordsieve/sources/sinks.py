@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from recordsieve.functions.values import number
 from recordsieve.operators.findings import QUEUE_COLUMNS
-from recordsieve.presets.biochar import BAGS_SPEC, QUEUE_SPEC, RUN_LOG_SPEC, SOURCE_TABLES, SPECS
+from recordsieve.presets.biochar import BAGS, BAGS_SPEC, QUEUE_SPEC, RUN_LOG_SPEC, SOURCE_TABLES, SPECS, TableSpec
 
 LOG_COLUMNS = RUN_LOG_SPEC.columns
 QUEUE_RUN_COLUMN = "queued_by"
@@ -38,10 +38,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = ()) -> None:
-    """Write Parquet. The default refuses to write over anything: every
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = (),
+                fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Write a table, as Parquet unless told otherwise. The default mode refuses to write over anything: every
     folder a job writes is either new or an append target."""
-    writer = df.write.mode(mode).format("parquet")
+    writer = df.write.mode(mode).format(fmt).options(**options or {})
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -60,12 +61,18 @@ MANIFEST = "manifest"
 def write_version(df: DataFrame, table_dir: str, label: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as the new current version of ``table_dir``; returns it
     read back."""
+    return df.sparkSession.read.parquet(new_version(df, table_dir, label, partition_by=partition_by))
+
+
+def new_version(df: DataFrame, table_dir: str, label: str, **form) -> str:
+    """Write ``df`` as the new current version of ``table_dir``, in the form
+    that the other arguments give :func:`write_table`; returns its folder."""
     spark = df.sparkSession
     path = f"{table_dir}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-    write_table(df, path, partition_by=partition_by)
+    write_table(df, path, **form)
     entry = spark.createDataFrame([(path, label, time.time_ns())], "path string, label string, seq bigint")
     write_table(entry, f"{table_dir}/{MANIFEST}", "append")
-    return spark.read.parquet(path)
+    return path
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
@@ -190,21 +197,22 @@ def append_log_rows(spark: SparkSession, log_dir: str, rows: DataFrame, run_id:
 BAG_TEXT_COLUMNS = BAGS_SPEC.columns
 
 
-def conform_columns(bags: DataFrame, columns: tuple[str, ...] = BAG_TEXT_COLUMNS) -> DataFrame:
-    """Project bag rows onto the fixed output list for a text sink: the
-    timestamp as ``yyyy-MM-dd HH:mm:ss`` text, the weight parsed, absent
+def conform_columns(df: DataFrame, columns: tuple[str, ...] = BAG_TEXT_COLUMNS, spec: TableSpec = BAGS_SPEC) -> DataFrame:
+    """Project a source table's rows, by default bags, onto the fixed output list for a text sink: the
+    timestamp as ``yyyy-MM-dd HH:mm:ss`` text, a bag's weight parsed, absent
     columns present and null, internal columns dropped."""
-    types = {f.name: f.dataType for f in BAGS_SPEC.schema.fields}
+    types = {f.name: f.dataType for f in spec.schema.fields}
     out = []
     for c in columns:
-        if c not in bags.columns:
-            t = "double" if c == "weight" else ("string" if c == "Timestamp" else types[c].simpleString())
+        weight = spec.name == BAGS and c == "weight"
+        if c not in df.columns:
+            t = "double" if weight else ("string" if c == "Timestamp" else types[c].simpleString())
             out.append(F.lit(None).cast(t).alias(c))
         elif c == "Timestamp":
             out.append(F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss").alias(c))
-        elif c == "weight":
+        elif weight:
             out.append(number(c).alias(c))
         else:
             out.append(F.col(c))
-    return bags.select(*out)
+    return df.select(*out)
 

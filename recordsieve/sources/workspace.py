@@ -28,7 +28,6 @@ def work_root(spark: SparkSession) -> str:
             root = tempfile.mkdtemp(prefix="recordsieve-")
         else:
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running on a cluster")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -26,18 +26,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsieve.operators import findings as fnd, reports
-from recordsieve.operators.rules import all_findings
-from recordsieve.presets.biochar import SOURCE_TABLES, SPECS, RuleConfig
+from recordsieve.operators.rules import all_findings, bag_key_stats
+from recordsieve.presets.biochar import APPLIED_BAGS, BAGS, SOURCE_TABLES, SPECS, RuleConfig
 from recordsieve.sources import sinks
 from recordsieve.streaming.landing import arrivals
 
 class IncrementalValidator:
     """State folders of one incremental validation deployment."""
 
-    def __init__(self, spark: SparkSession, store_root: str, as_of: date, queue_base: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, store_root: str, as_of: date, queue_base: DataFrame | None = None,
+                 config: RuleConfig | None = None):
         self.spark = spark
         self.root = store_root
-        self.cfg = RuleConfig(as_of=as_of)
+        self.cfg = config or RuleConfig(as_of=as_of)
         self.queue_dir = f"{store_root}/validation_queue"
         self.log_dir = f"{store_root}/trigger_log"
         self.landed_dir = f"{store_root}/landed"
@@ -73,7 +74,9 @@ class IncrementalValidator:
         run_id = "trigger-" + "-".join(str(c) for c in counts)
         moment = datetime.now()
         run_dir = f"{self.root}/runs/{run_id}/{uuid.uuid4().hex}"
-        sinks.write_table(all_findings(t, self.cfg), f"{run_dir}/findings")
+        sinks.write_table(bag_key_stats(t[BAGS], t[APPLIED_BAGS]), f"{run_dir}/bag_stats")
+        stats = self.spark.read.parquet(f"{run_dir}/bag_stats")
+        sinks.write_table(all_findings(t, self.cfg, stats), f"{run_dir}/findings")
         found = self.spark.read.parquet(f"{run_dir}/findings")
         new = reports.new_findings(found, sinks.read_queue(self.spark, self.queue_dir, self.queue_base))
         sinks.append_to_queue(self.spark, self.queue_dir, fnd.format_findings(new, moment), run_id, f"{run_dir}/new_rows")

@@ -8,7 +8,7 @@ import handmade
 import pytest
 
 from recordsieve.operators import findings as fnd, reports, routing, rules
-from recordsieve.presets.biochar import AUTO_FIXED, FLAGGED, RuleConfig
+from recordsieve.presets.biochar import AUTO_FIXED, FLAGGED, KEEP_FIRST, RuleConfig
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +21,12 @@ def found(t):
     return rules.all_findings(t, RuleConfig(as_of=handmade.AS_OF)).cache()
 
 
+@pytest.fixture(scope="module")
+def lenient(t):
+    """Findings that let the first row of a repeated bag stay."""
+    return rules.all_findings(t, RuleConfig(as_of=handmade.AS_OF, duplicates=KEEP_FIRST)).cache()
+
+
 def test_sixteen_findings_by_rule(found):
     per_rule = Counter(r["rule_id"] for r in found.collect())
     assert per_rule == Counter({"R1": 1, "R2": 2, "R3": 2, "R4": 2, "R5a": 1, "R5b": 1, "R5c": 1, "R6": 1,
@@ -36,6 +42,19 @@ def test_each_rule_alone_matches_the_combined_plan(t, found):
     assert alone == combined
 
 
+def test_messages_hold_the_measured_values(t, found):
+    by = {(r["rule_id"], r["sheet_row"]): r for r in found.collect()}
+    assert "-5.00" in by[("R2", 3)]["description"] or "-1.00" in by[("R2", 3)]["description"]
+    assert all(x in by[("R8", 4)]["description"] for x in ("22.00", "20.00", "2.00"))
+    assert all(x in by[("R9", 2)]["description"] for x in ("50.00", "17.00", "-33.00"))
+    assert by[("R9", 2)]["original_value"] == "bags_sum=17.00"
+    measured = {(r["rule_id"], r["field"], r["sheet_row"]): r for r in rules.measured_findings(t, RuleConfig(as_of=handmade.AS_OF)).collect()}
+    assert len(measured) == 4
+    assert measured[("R8", "bag_weight", 4)]["difference"] == 2.0
+    assert measured[("R2", "spc", 3)]["measured"] == -1.0 and measured[("R2", "spc", 3)]["expected"] is None
+    assert measured[("R9", "biochar_amount_kg vs sum(bag weights)", 2)]["username"] == "operator.2@x"
+
+
 def test_finding_details(found):
     by = {(r["rule_id"], r["sheet_row"], r["field"]): r for r in found.collect()}
     r1 = by[("R1", 1, "weight")]
@@ -64,8 +83,8 @@ def test_route_by_row_default(t, found):
                     "bag_application": [3, 5, 7, 8]}
 
 
-def test_route_by_row_keep_first(t, found):
-    kept = _kept(routing.route_by_row(t, found, routing.KEEP_FIRST).collect())
+def test_route_by_row_keep_first(t, lenient):
+    kept = _kept(routing.route_by_row(t, lenient).collect())
     assert kept["bag_production"] == [1, 2, 5, 7]
 
 
@@ -116,12 +135,12 @@ def test_run_logs(t, found):
     assert summary["bag_application"]["anomaly_types_found"] == "TYPE 7, TYPE 8, TYPE 10"
 
 
-def test_cleaned_bags_keep_first_copy(t, found):
+def test_cleaned_bags_keep_first_copy(t, found, lenient):
     drop_all = {r["sheet_row"] for r in routing.kept_table(t["bag_production"], "bag_production", found).collect()}
     keep_first = {r["sheet_row"] for r in
-                  routing.kept_table(t["bag_production"], "bag_production", found, routing.KEEP_FIRST).collect()}
+                  routing.kept_table(t["bag_production"], "bag_production", lenient).collect()}
     assert drop_all == {1, 2, 7}
     assert keep_first == {1, 2, 5, 7}
-    rejected = {r["sheet_row"]: r["rule_ids"] for r in routing.rejected_rows(t, found, routing.KEEP_FIRST).collect()
+    rejected = {r["sheet_row"]: r["rule_ids"] for r in routing.rejected_rows(t, lenient).collect()
                 if r["sheet"] == "bag_production"}
     assert rejected[6] == ["R4"] and 5 not in rejected
