@@ -6,8 +6,11 @@ from __future__ import annotations
 import os
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from recordsieve.operators import lookups, rules
-from recordsieve.presets.biochar import RuleConfig
+from recordsieve.plans import jobs
+from recordsieve.presets.biochar import APPLIED_BAGS, BAGS, SOURCE_TABLES, RuleConfig
 from recordsieve.sources.tables import read_table_set
 
 
@@ -35,3 +38,28 @@ def test_filters_reach_the_scan(spark, data_root):
     t = read_table_set(spark, os.path.join(data_root, "sf0.001"))
     df = t["biochar_application"].where("application_date > DATE'2025-06-30'").select("sheet_row")
     assert "PushedFilters: [IsNotNull(application_date), GreaterThan(application_date," in _plan(df)
+
+
+def test_joins_of_all_findings_split_a_frequent_bag_id(spark, data_root, scratch):
+    t = {n: spark.read.parquet(f"{data_root}/sf0.01/{n}.parquet") for n in SOURCE_TABLES}
+    for n in (BAGS, APPLIED_BAGS):
+        # Half of all rows get one made-up id.
+        hot = F.when(F.col("sheet_row") % 2 == 0, F.lit("placeholder")).otherwise(F.col("bag_id"))
+        t[n] = jobs.materialize(t[n].withColumn("bag_id", hot).repartition(8), f"{scratch}/{n}")
+    stats = jobs.materialize(rules.bag_key_stats(t[BAGS], t[APPLIED_BAGS]), f"{scratch}/stats")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = rules.all_findings(t, RuleConfig(as_of=date(2025, 6, 30)), stats)
+        found.collect()
+        assert found._jdf.queryExecution().executedPlan().toString().count("skew=true") == 2
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
