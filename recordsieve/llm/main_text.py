@@ -2,14 +2,16 @@
 
 A page's markup is stripped into blocks, in page order. Each block weighs as
 much as its text is long, or nothing where the markup says that it is
-navigation, advertising, a form and the like. Summed over a sliding window of
-blocks, the weights surge where the article begins and dive where it ends;
-the blocks between are its text.
+navigation, advertising, a form and the like, or where most of it is links.
+Summed over a sliding window of blocks, the weights surge where the article
+begins and dive where it ends; the blocks between are its text. Where an element marked as the main part or an
+article holds most of the page's text, only its blocks are looked at.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -20,9 +22,12 @@ from pyspark.sql import functions as F
 from recordsieve.llm.tables import hand_over_texts
 
 WINDOW = 3
-#: A window surges from this many characters on and dives below half of them.
-#: Where a page marks its article, any text in it counts.
+#: A window surges from this many characters on and dives below them.
 SURGE_CHARS = 80
+#: A marked element is the article if it holds this share of the text around it.
+MOST = 0.75
+#: Marked elements inside so many others count as part of the one around them.
+DEEPEST = 8
 
 _TAG = re.compile(
     r"""<(?:!--.*?(?:--!?>|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|(/?)([a-zA-Z][^\s/>]*)([^<>]*)(?:>|(?=<)|\Z))""",
@@ -57,38 +62,39 @@ class _Element:
     tag: str
     side: bool
     main: int  # 0 outside, 1 in the main part of the page, 2 in an article
+    marked: tuple[int, ...] = ()  # numbers of the marked elements around it, outermost first
 
 
 @dataclass
 class _Block:
     side: bool
-    main: int
+    marked: tuple[int, ...]
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
 
-def _element(tag: str, attributes: str, parent: _Element) -> _Element:
+def _element(tag: str, attributes: str, parent: _Element, number: int) -> _Element:
     found = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
     role = found.get("role", "")
-    main = max(parent.main, 2 if tag == "article" or "articlebody" in found.get("itemprop", "") else 1 if tag == "main" or role == "main" else 0)
+    marks = 2 if tag == "article" or "articlebody" in found.get("itemprop", "") else 1 if tag == "main" or role == "main" else 0
     names = set(re.findall(r"[a-z]+", f"{found.get('class', '')} {found.get('id', '')}"))
     named = tag not in ("html", "body", "main") and bool(names & _SIDE_NAMES) and not (names & _MAIN_NAMES and not names & {"comment", "comments", "ad", "ads"})
     hidden = "hidden" in found or "display:none" in found.get("style", "").replace(" ", "") or found.get("aria-hidden") == "true"
     side = tag in _SIDE or tag == "header" and parent.main < 2 or role in _SIDE_ROLES or named or hidden
-    return _Element(tag, parent.side or side, main)
+    return _Element(tag, parent.side or side, max(parent.main, marks), (*parent.marked, number) if marks and len(parent.marked) < DEEPEST else parent.marked)
 
 
-def blocks(html: str) -> list[tuple[str, int, bool, int]]:
+def blocks(html: str) -> list[tuple[str, int, bool, tuple[int, ...]]]:
     """The page's blocks of text as (text, characters in links, whether beside
-    the article by its markup, how far inside the main part)."""
+    the article by its markup, marked elements around it)."""
     stack = [_Element("", False, 0)]
-    found = [_Block(False, 0)]
+    found = [_Block(False, ())]
     link, at = False, 0
 
     def add(text: str) -> None:
         if text:
-            if found[-1].side != stack[-1].side or found[-1].main != stack[-1].main:
-                found.append(_Block(stack[-1].side, stack[-1].main))
+            if found[-1].side != stack[-1].side or found[-1].marked != stack[-1].marked:
+                found.append(_Block(stack[-1].side, stack[-1].marked))
             text = unescape(text)
             found[-1].parts.append(text)
             found[-1].linked += len(text) if link else 0
@@ -110,7 +116,7 @@ def blocks(html: str) -> list[tuple[str, int, bool, int]]:
         if name == "br":
             add(" ")
         if name in _BLOCKS:
-            found.append(_Block(stack[-1].side, stack[-1].main))
+            found.append(_Block(stack[-1].side, stack[-1].marked))
         if closing:
             where = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == name), 0)
             if where:
@@ -118,30 +124,52 @@ def blocks(html: str) -> list[tuple[str, int, bool, int]]:
         elif name not in _EMPTY:
             if name in _BLOCKS and stack[-1].tag == "p" or name in _SELF_ENDING and stack[-1].tag == name:
                 stack.pop()
-            new = _element(name, attributes, stack[-1])
-            if name in _BLOCKS or new.side != stack[-1].side:
+            new = _element(name, attributes, stack[-1], at)
+            if name in _BLOCKS or new.side != stack[-1].side or new.marked != stack[-1].marked:
                 stack.append(new)
     add(html[at:])
     lines = ((" ".join("".join(b.parts).split()), b) for b in found)
-    return [(text, b.linked, b.side, b.main) for text, b in lines if text]
+    return [(text, b.linked, b.side, b.marked) for text, b in lines if text]
+
+
+def _weight(line: tuple[str, int, bool, tuple[int, ...]]) -> int:
+    text, linked, side, _ = line
+    return 0 if side or linked * 2 > len(text) else len(text)
+
+
+def _article(lines: list[tuple[str, int, bool, tuple[int, ...]]]) -> tuple[int, ...]:
+    """The innermost marked element that holds most of the text in the one
+    around it, by its numbers; empty if that is the page."""
+    held: Counter[tuple[int, ...]] = Counter()
+    for line in lines:
+        for depth in range(len(line[3]) + 1):
+            held[line[3][:depth]] += _weight(line)
+    chosen: tuple[int, ...] = ()
+    while inner := [m for m in held if m[:-1] == chosen and m and held[m] and held[m] >= MOST * held[chosen]]:
+        chosen = inner[0]
+    return chosen
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if it has none."""
     lines = blocks(html) if html else []
-    inner = max((main for _, _, side, main in lines if not side), default=0)
-    weights = [
-        0 if side or main < inner or not inner and linked * 2 > len(text) else len(text)
-        for text, linked, side, main in lines
-    ]
-    surge = 1 if inner else min(SURGE_CHARS, max(weights, default=0))
-    kept, inside = [], False
-    for i, (line, weight) in enumerate(zip(lines, weights)):
-        ahead = sum(weights[i : i + WINDOW])
-        inside = ahead >= max(1, surge // 2 if inside else surge)
-        if inside and weight:
-            kept.append(line[0])
-    return "\n".join(kept)
+    article = _article(lines)
+    if article:
+        lines = [line for line in lines if not line[2] and line[3][: len(article)] == article]
+    weights = [_weight(line) for line in lines]
+    surge = min(SURGE_CHARS, max(weights, default=0))
+    if not surge:
+        return ""
+    sums = [sum(weights[i : i + WINDOW]) for i in range(len(weights))]
+    high = [i for i, total in enumerate(sums) if total >= surge]
+    begin, end = high[0], min(high[-1] + WINDOW, len(lines))
+    # All text in a marked article belongs to it.
+    reach = len(lines) if article else 0
+    while near := [i for i in range(max(0, begin - reach), begin) if weights[i]]:
+        begin = near[0]
+    while near := [i for i in range(end, min(end + reach, len(lines))) if weights[i]]:
+        end = near[-1] + 1
+    return "\n".join(line[0] for line, weight in zip(lines[begin:end], weights[begin:end]) if weight or article and line[3] == article)
 
 
 def extract(pages: DataFrame, html: str = "html", to: str = "text") -> DataFrame:
