@@ -4,7 +4,8 @@ A page's markup is stripped into blocks, in page order. Each block weighs as
 much as its text is long, or nothing where the markup says that it is
 navigation, advertising, a form and the like, or where most of it is links.
 Summed over a sliding window of blocks, the weights surge where the article
-begins and dive where it ends; the blocks between are its text. Where an element marked as the main part or an
+begins and dive where it ends; the blocks between are its text, and so are
+short ones next to them. Where an element marked as the main part or an
 article holds most of the page's text, only its blocks are looked at.
 """
 
@@ -163,8 +164,9 @@ def main_text(html: str | None) -> str:
     sums = [sum(weights[i : i + WINDOW]) for i in range(len(weights))]
     high = [i for i, total in enumerate(sums) if total >= surge]
     begin, end = high[0], min(high[-1] + WINDOW, len(lines))
-    # All text in a marked article belongs to it.
-    reach = len(lines) if article else 0
+    # Short text next to the article belongs to it, unless links or side matter
+    # fill a window between them. Inside a marked article nothing parts them.
+    reach = len(lines) if article else WINDOW
     while near := [i for i in range(max(0, begin - reach), begin) if weights[i]]:
         begin = near[0]
     while near := [i for i in range(end, min(end + reach, len(lines))) if weights[i]]:
