@@ -5,11 +5,13 @@ neighbouring runs of words, the smallest is kept. An inverted index of these
 picks the places in a document that may hold a template. There, the words of
 both are aligned within a band around the diagonal, which allows for changed,
 added and missing words, and tells how much of the template is present and
-where it begins and ends.
+where it begins and ends. Related licences differ in a few words only: those
+have to agree, and of the templates that fit a place the closest one counts.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -18,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordsieve.llm.licence_texts import NOTICES
+from recordsieve.llm.licence_texts import NAMES, NOTICES, VARIANTS
 from recordsieve.llm.tables import hand_over_texts
 from recordsieve.llm.words import mixed, text_ranges, words
 
@@ -26,12 +28,18 @@ RUN = 3
 WINDOW = 4
 BAND = 8
 COVERAGE = 0.8
+#: What an alignment gains by a matched word and loses by one that the text has
+#: in between. The last 20 bits of a sum count the matched words.
+MATCHED = (4 << 20) + 1
+ADDED = 1 << 20
 
 
 @dataclass
 class LicenceIndex:
     names: list[str]
     words: list[np.ndarray]  # word hashes of each template
+    needed: list[np.ndarray]  # those of them that a notice must have
+    barred: list[np.ndarray]  # words that only notices of its relatives have
     hashes: np.ndarray  # sorted fingerprints
     template: np.ndarray  # template and place of each fingerprint
     place: np.ndarray
@@ -41,11 +49,16 @@ def _runs(hashes: np.ndarray) -> np.ndarray:
     return mixed(hashes[:-2] * np.uint64(7) ^ mixed(hashes[1:-1] * np.uint64(3) ^ hashes[2:])) if len(hashes) >= RUN else hashes[:0]
 
 
+def _hashes(text: str) -> np.ndarray:
+    return np.concatenate([w.hashes() for w in words([text])] or [np.zeros(0, np.uint64)])
+
+
 def index(notices: Iterable[tuple[str, str]]) -> LicenceIndex:
     """Winnowed fingerprints of all templates of three words or more."""
-    names, texts, found = [], [], []
+    names, texts, needed, barred, found = [], [], [], [], []
+    variants = _hashes(" ".join(sorted(VARIANTS)))
     for name, text in notices:
-        hashes = np.concatenate([w.hashes() for w in words([text])] or [np.zeros(0, np.uint64)])
+        hashes = _hashes(text)
         runs = _runs(hashes)
         if not len(runs):
             continue
@@ -53,41 +66,76 @@ def index(notices: Iterable[tuple[str, str]]) -> LicenceIndex:
         found += [(int(runs[i]), len(names), i) for i in kept]
         names.append(name)
         texts.append(hashes)
+        needed.append(_hashes(" ".join(w for w in re.findall(r"[^\W_]+", text.lower()) if w in VARIANTS or w in NAMES or w.isdigit())))
+        barred.append(np.setdiff1d(variants, hashes))
     found.sort()
     columns = [np.array([f[k] for f in found], dtype=kind) for k, kind in enumerate((np.uint64, np.int64, np.int64))]
-    return LicenceIndex(names, texts, *columns)
+    return LicenceIndex(names, texts, needed, barred, *columns)
 
 
 def align(template: np.ndarray, text: np.ndarray, begin: int) -> tuple[int, int]:
     """Align the template with the text's words from ``begin`` on, at most BAND
     words off the diagonal. Returns the number of matched words and where in
-    the text the shortest such alignment ends."""
+    the text the best alignment ends, the shortest if several are as good."""
     width = 2 * BAND + 1
     padded = np.zeros(len(template) + width, dtype=np.uint64)
     low, high = max(0, begin - BAND), min(len(text), begin - BAND + len(padded))
     padded[low - begin + BAND : high - begin + BAND] = text[low:high]
     best = np.zeros(width + 1, dtype=np.int64)
+    passed = np.arange(width) * ADDED
     for i, word in enumerate(template):
         equal = padded[i : i + width] == word
-        best[:width] = np.maximum.accumulate(np.maximum(best[1:], best[:width] + equal))
+        best[:width] = np.maximum.accumulate(np.maximum(best[1:], best[:width] + equal * MATCHED) + passed) - passed
         best[width] = best[width - 1]
-    return int(best[width - 1]), begin - BAND + len(template) + int((best == best[width - 1]).argmax())
+    end = int(best.argmax())
+    return int(best[end]) & (ADDED - 1), begin - BAND + len(template) + end
 
 
 def _matches(text: np.ndarray, hits: np.ndarray, places: np.ndarray, known: LicenceIndex) -> list[tuple[int, float, int, int]]:
-    """Matches in one text as (template, coverage, first word, end word)."""
+    """Matches in one text as (template, coverage, first word, end word), in
+    text order: for each place the template that is closest to it."""
     found = []
     start = hits - known.place[places]
+    there = set(text.tolist())
     for template in np.unique(known.template[places]):
-        own, wanted = np.unique(start[known.template[places] == template]), known.words[template]
+        if not there.issuperset(known.needed[template].tolist()):
+            continue
+        wanted, needed = known.words[template], known.needed[template]
         # Hits near one diagonal are one candidate.
+        own = np.unique(start[known.template[places] == template])
         for group in np.split(own, np.flatnonzero(np.diff(own) > BAND) + 1):
-            count, end = align(wanted, text, int(group[len(group) // 2]))
+            begin = int(group[len(group) // 2])
+            if not np.isin(needed, text[max(0, begin - BAND) : begin + len(wanted) + BAND]).all():
+                continue
+            count, end = align(wanted, text, begin)
             if count < COVERAGE * len(wanted):
                 continue
-            _, back = align(wanted[::-1], text[:end][::-1], end - min(end, int(group[len(group) // 2]) + len(wanted)))
-            found.append((int(template), count / len(wanted), max(0, end - back), end))
-    return found
+            _, back = align(wanted[::-1], text[:end][::-1], end - min(end, begin + len(wanted)))
+            first = max(0, end - back)
+            if np.isin(needed, text[first:end]).all() and not np.isin(text[first:end], known.barred[template]).any():
+                # Words that agree, less those missing and those added.
+                found.append((3 * count - len(wanted) - (end - first), int(template), count / len(wanted), first, end))
+    return _closest(found)
+
+
+def _closest(found: list[tuple[int, int, float, int, int]]) -> list[tuple[int, float, int, int]]:
+    """Of matches that share more than half of the shorter one's words, the one
+    with the highest score."""
+    out: list[tuple[int, float, int, int]] = []
+    together: list[tuple[int, int, float, int, int]] = []
+    reach = 0
+    for match in [*sorted(found, key=lambda m: m[3]), None]:
+        if match is None or match[3] >= reach:
+            kept: list[tuple[int, float, int, int]] = []
+            for _, template, coverage, first, end in sorted(together, key=lambda m: (-m[0], m[1], m[3])):
+                if all(2 * (min(end, e) - max(first, f)) <= min(end - first, e - f) for _, _, f, e in kept):
+                    kept.append((template, coverage, first, end))
+            out += sorted(kept, key=lambda m: m[2])
+            together = []
+        if match:
+            together.append(match)
+            reach = max(reach, match[4])
+    return out
 
 
 def search(texts: list[str | None], known: LicenceIndex) -> list[list[dict]]:
@@ -125,8 +173,8 @@ def find(docs: DataFrame, notices: Iterable[tuple[str, str]] = NOTICES, text: st
     """One row for each notice found in a document: all of its columns but the
     text, with ``licence``, ``coverage`` (share of the notice's words) and the
     characters from ``start`` to ``end`` that hold it. Documents without one,
-    null and empty texts give no row. A document can hold several notices, and
-    a long one that contains a short one gives both."""
+    null and empty texts give no row. A document can hold several notices; one
+    that contains a shorter one gives only the longer."""
     hand_over_texts(docs)
     known = docs.sparkSession.sparkContext.broadcast(index(notices))
 
