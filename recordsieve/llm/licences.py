@@ -100,24 +100,41 @@ def _matches(text: np.ndarray, hits: np.ndarray, places: np.ndarray, known: Lice
     for template in np.unique(known.template[places]):
         if not there.issuperset(known.needed[template].tolist()):
             continue
-        wanted, needed = known.words[template], known.needed[template]
-        # Hits near one diagonal are one candidate.
         own = np.unique(start[known.template[places] == template])
+        # Hits near one diagonal are mostly of one notice.
         for group in np.split(own, np.flatnonzero(np.diff(own) > BAND) + 1):
-            begin = int(group[len(group) // 2])
-            if not np.isin(needed, text[max(0, begin - BAND) : begin + len(wanted) + BAND]).all():
-                continue
-            count, end = align(wanted, text, begin)
-            if count < COVERAGE * len(wanted):
-                continue
-            _, back = align(wanted[::-1], text[:end][::-1], end - min(end, begin + len(wanted)))
-            first = max(0, end - back)
-            if np.isin(needed, text[first:end]).all() and not np.isin(text[first:end], known.barred[template]).any():
-                # Words that agree, less those missing and those added.
-                found.append((3 * count - len(wanted) - (end - first), int(template), count / len(wanted), first, end))
+            found += _copies(text, group, int(template), known)
     return _closest(found)
 
 
+def _copies(text: np.ndarray, starts: np.ndarray, template: int, known: LicenceIndex) -> list[tuple[int, int, float, int, int]]:
+    """All notices that begin near the ``starts``, as (score, template,
+    coverage, first word, end word). The middle start is aligned first, then
+    those on both sides of it with the words that are left there."""
+    wanted, needed, barred = known.words[template], known.needed[template], known.barred[template]
+    found, left = [], [(starts, 0, len(text))]
+    while left:
+        starts, low, high = left.pop()
+        if not len(starts) or high - low < COVERAGE * len(wanted):
+            continue
+        middle = len(starts) // 2
+        begin = int(starts[middle])
+        near = text[max(low, begin - BAND) : max(low, min(high, begin + len(wanted) + BAND))]
+        count = 0
+        if np.isin(needed, near).all():
+            count, end = align(wanted, text[low:high], begin - low)
+        if count < COVERAGE * len(wanted):
+            left += [(starts[:middle], low, high), (starts[middle + 1 :], low, high)]
+            continue
+        _, back = align(wanted[::-1], text[low : low + end][::-1], end - min(end, begin - low + len(wanted)))
+        first, end = low + max(0, end - back), low + end
+        if np.isin(needed, text[first:end]).all() and not np.isin(text[first:end], barred).any():
+            # Words that agree, less those missing and those added.
+            found.append((3 * count - len(wanted) - (end - first), template, count / len(wanted), first, end))
+        left += [(starts[starts < first], low, first), (starts[starts > end - BAND], end, high)]
+    return found
+
+
 def _closest(found: list[tuple[int, int, float, int, int]]) -> list[tuple[int, float, int, int]]:
     """Of matches that share more than half of the shorter one's words, the one
     with the highest score."""
