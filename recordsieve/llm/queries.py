@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsieve.llm import credentials, decontamination, language, licences, main_text, simhash, tokens, toxicity, vectors, warc
+from recordsieve.llm import credentials, decontamination, filter_audit, language, licences, main_text, search, simhash, tokens, toxicity, vectors, warc
+from recordsieve.llm import shards as sharding
 from recordsieve.sources.workspace import new_run_dir
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -116,3 +117,29 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links of each embedding to near copies with its label, and its group."""
     return vectors.near_duplicates(_table(spark, source_dir, "embeddings"))
+
+
+def shuffled_shards(spark: SparkSession, source_dir: str, shards: int = 16) -> DataFrame:
+    """Where a uniform shuffle puts each document: its shard, all of which have
+    equally many documents, and its slot there."""
+    text = F.col("text")
+    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
+    docs = _table(spark, source_dir, "documents").select("doc_id", size.alias("size"), F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"))
+    placed = sharding.shuffle(docs, shards)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each quality filter removes from each language at each place of each
+    order of the filters, and how many good and toxic documents that hits."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", F.col("lang").alias("part"))
+    marks = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    labels = _table(spark, source_dir, "labels").groupBy("doc_id").agg(*(F.max(mark).alias(name) for name, mark in marks.items()))
+    words = filter_audit.survival_words(docs, "part").join(labels, "doc_id", "left")
+    survivors = filter_audit.subset_survivors(words, "part", list(marks))
+    return filter_audit.order_report(survivors, "part", {"good": "good_lost", "toxic": "toxic_lost"})
+
+
+def benchmark_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.rank(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
