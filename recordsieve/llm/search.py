@@ -222,13 +222,13 @@ def _scored(docs: DataFrame, candidates: DataFrame, queries: _Queries, top: int)
 
 def _together(items: DataFrame) -> Iterator[list]:
     """Query texts in groups of bounded size."""
-    group, size = [], 0
+    group, known = [], set()
     for item in items.toLocalIterator():
-        if group and (len(group) == QUERY_TEXTS or size + len(item.weights) > QUERY_TERMS):
+        if group and (len(group) == QUERY_TEXTS or len(known | item.weights.keys()) > QUERY_TERMS):
             yield group
-            group, size = [], 0
+            group, known = [], set()
         group.append(item)
-        size += len(item.weights)
+        known |= item.weights.keys()
     if group:
         yield group
 
