@@ -266,8 +266,7 @@ def append_new_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     base = read_table(spark, source_dir, QUEUE)
     found = jobs.compute_findings(t, _cfg(), run_dir)
     new = reports.new_findings(found, sinks.read_queue(spark, queue_dir, base))
-    return sinks.append_to_queue(spark, queue_dir, fnd.format_findings(new, datetime.now()), "append-new-findings",
-                                 f"{run_dir}/staged")
+    return sinks.append_to_queue(spark, queue_dir, fnd.format_findings(new, datetime.now()), "append-new-findings")
 
 
 def append_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -278,7 +277,7 @@ def append_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
     log_dir = f"{run_dir}/{RUN_LOG}"
     moment = datetime.now()
     rows = reports.run_log_by_rule(t, jobs.compute_findings(t, _cfg(), run_dir), moment)
-    sinks.append_log_rows(spark, log_dir, rows, f"append-{moment.strftime('%Y%m%dT%H%M%S')}", REVIEW_DATE)
+    sinks.append_log_rows(spark, log_dir, rows, jobs.new_run_id("append", moment), REVIEW_DATE)
     return sinks.read_log(spark, log_dir, read_table(spark, source_dir, RUN_LOG))
 
 

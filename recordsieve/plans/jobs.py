@@ -23,7 +23,7 @@ from recordsieve.operators import analytics, findings as fnd, reports, routing
 from recordsieve.operators.queue import review_outcomes
 from recordsieve.operators.rules import all_findings, bag_key_stats
 from recordsieve.presets.biochar import APPLIED_BAGS, BAGS, QUEUE, RUN_LOG, SOURCE_TABLES, SPECS, RuleConfig, default_config
-from recordsieve.sources import sinks
+from recordsieve.sources import segments, sinks
 from recordsieve.sources.tables import read_table, read_table_set
 
 
@@ -45,6 +45,11 @@ class Store:
     def log(self) -> str:
         return f"{self.root}/{RUN_LOG}"
 
+    @property
+    def alerts(self) -> str:
+        """Digests and previews, one segment for each run that queued something."""
+        return f"{self.root}/alerts"
+
     @property
     def summary_log(self) -> str:
         return f"{self.root}/run_summary_log"
@@ -129,15 +134,17 @@ def validate_and_clean(
     sinks.write_cleaned(spark, cleaned_tables(t, found), store.cleaned, expected_kept(t, found))
 
     new = reports.new_findings(found, sinks.read_queue(spark, store.queue, queue_base))
-    staged = sinks.append_to_queue(spark, store.queue, fnd.format_findings(new, moment), run_id, f"{run_dir}/new_queue_rows")
+    queued = sinks.append_to_queue(spark, store.queue, fnd.format_findings(new, moment), run_id)
 
     log_rows = materialize(reports.run_log_by_rule(t, found, moment), f"{run_dir}/log_rows")
     sinks.append_log_rows(spark, store.log, log_rows, run_id, cfg.as_of)
 
-    new_count = staged.agg(F.count(F.lit(1)).alias("new_findings"))
+    # By what the run has queued in all its attempts, so that a retry sends
+    # the alert which a failed attempt still owed, and no second one.
+    new_count = queued.agg(F.count(F.lit(1)).alias("new_findings"))
     if new_count.first()["new_findings"] > 0:
-        sinks.write_table(reports.alert_digest(found, new_count), f"{run_dir}/alert_digest")
-        sinks.write_table(reports.review_preview(found, 5), f"{run_dir}/alert_preview")
+        segments.append(reports.review_preview(found, 5), f"{store.alerts}/preview", run_id)
+        segments.append(reports.alert_digest(found, new_count), f"{store.alerts}/digest", run_id)
     return found, log_rows
 
 
@@ -218,7 +225,7 @@ def detect_only_run(
         t = read_table_set(spark, source_dir)
         found = compute_findings(t, cfg, run_dir)
         new = reports.new_findings(found, sinks.read_queue(spark, store.queue, queue_base))
-        sinks.append_to_queue(spark, store.queue, fnd.format_findings(new, moment), run_id, f"{run_dir}/new_queue_rows")
+        sinks.append_to_queue(spark, store.queue, fnd.format_findings(new, moment), run_id)
         sinks.write_cleaned(spark, cleaned_tables(t, found, remove=False), store.cleaned,
                             {r["sheet"]: r["input_rows"] for r in reports.before_after_counts(t, found).collect()})
         summary = materialize(reports.run_log_summary(t, found, moment, int(time.time() - started)), f"{run_dir}/summary")

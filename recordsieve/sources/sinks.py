@@ -1,14 +1,12 @@
 """Writing results: cleaned tables, the review queue, the run log and text
 exports.
 
-The queue and the log are append-only Parquet folders laid over an existing
-table that is only ever read: the current queue is that table plus the
-appended segments, so starting a store copies nothing. Appended queue rows
-are partitioned by ``queued_by`` (the id of the run that queued them) and
-log rows by ``run_date`` with a ``run_id`` column, so a retried run can tell
-what it already wrote and never writes it twice. Rows to append are staged (written)
-before the append: the new-findings anti join reads the queue it appends to,
-so it must be materialised first.
+The queue and the log grow beside an existing table that is only ever read:
+the current queue is that table plus the appended segments, so starting a
+store copies nothing. The rows that a run queues are one segment under the
+run's id (see :mod:`recordsieve.sources.segments`), so they are there whole or
+not at all, and a retried run never queues them twice. Log rows have a
+``run_id`` for the same reason.
 """
 
 from __future__ import annotations
@@ -23,29 +21,13 @@ from pyspark.sql import functions as F
 from recordsieve.functions.values import number
 from recordsieve.operators.findings import QUEUE_COLUMNS
 from recordsieve.presets.biochar import BAGS, BAGS_SPEC, QUEUE_SPEC, RUN_LOG_SPEC, SOURCE_TABLES, SPECS, TableSpec
+from recordsieve.sources import segments
+from recordsieve.sources.files import MANIFEST, table_exists, write_table
 
 LOG_COLUMNS = RUN_LOG_SPEC.columns
 QUEUE_RUN_COLUMN = "queued_by"
 SEED_RUN = "seed"
-SEGMENTS = "segments"
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the Hadoop file system the path
-    belongs to (no Spark job)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = (),
-                fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
-    """Write a table, as Parquet unless told otherwise. The default mode refuses to write over anything: every
-    folder a job writes is either new or an append target."""
-    writer = df.write.mode(mode).format(fmt).options(**options or {})
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+_APPENDED = f"{QUEUE_SPEC.ddl}, {QUEUE_RUN_COLUMN} string"
 
 
 # ------------------------------------------------------- versioned tables
@@ -55,9 +37,6 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
 # manifest to the newest version, so replacing never deletes anything and a
 # run that fails before its manifest row leaves the current version in place.
 
-MANIFEST = "manifest"
-
-
 def write_version(df: DataFrame, table_dir: str, label: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as the new current version of ``table_dir``; returns it
     read back."""
@@ -115,46 +94,34 @@ def write_cleaned(spark: SparkSession, cleaned: dict[str, DataFrame], out_dir: s
 
 # ------------------------------------------------------------------- queue
 
+def _segments(spark: SparkSession, queue_dir: str) -> str:
+    """Where rows are appended: beside the rebuilt queue, if there is one."""
+    return f"{current_version(spark, queue_dir) or queue_dir}-segments"
+
+
 def read_queue(spark: SparkSession, queue_dir: str, base: DataFrame | None = None, with_run: bool = False) -> DataFrame:
     """The current queue: ``base`` (an existing queue table, read only, never
-    copied) plus every segment appended under ``queue_dir``. A rebuilt queue
+    copied) plus every segment appended to ``queue_dir``. A rebuilt queue
     hides both ``base`` and what was appended before it."""
-    rebuilt = current_version(spark, queue_dir)
-    base, segments = (None, rebuilt) if rebuilt else (base, f"{queue_dir}/{SEGMENTS}")
-    parts = []
-    if base is not None:
-        b = base.select(*QUEUE_COLUMNS)
-        parts.append(b.withColumn(QUEUE_RUN_COLUMN, F.lit(SEED_RUN)) if with_run else b)
-    if table_exists(spark, segments):
-        q = spark.read.schema(QUEUE_SPEC.schema.add(QUEUE_RUN_COLUMN, "string")).parquet(segments)
-        parts.append(q if with_run else q.select(*QUEUE_COLUMNS))
-    if not parts:
-        empty = spark.createDataFrame([], QUEUE_SPEC.schema)
-        return empty.withColumn(QUEUE_RUN_COLUMN, F.lit(None).cast("string")) if with_run else empty
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
+    out = segments.read(spark, _segments(spark, queue_dir), _APPENDED)
+    if rebuilt := current_version(spark, queue_dir):
+        out = spark.read.schema(_APPENDED).parquet(rebuilt).unionByName(out)
+    elif base is not None:
+        out = base.select(*QUEUE_COLUMNS, F.lit(SEED_RUN).alias(QUEUE_RUN_COLUMN)).unionByName(out)
+    return out if with_run else out.select(*QUEUE_COLUMNS)
 
-def append_to_queue(spark: SparkSession, queue_dir: str, new_rows: DataFrame, run_id: str, staging_dir: str) -> DataFrame:
-    """Append queue-record rows as a segment under ``run_id``.
 
-    The rows are staged first, which fixes them before the queue grows. If
-    this run id already appended (a retry after a later failure), nothing is
-    written again. Returns the appended rows, read back.
-    """
-    write_table(new_rows.select(*QUEUE_COLUMNS), staging_dir)
-    staged = spark.read.parquet(staging_dir)
-    if queued_by_run(spark, queue_dir, run_id).limit(1).count():
-        return staged.where("false")
-    segments = current_version(spark, queue_dir) or f"{queue_dir}/{SEGMENTS}"
-    write_table(staged.withColumn(QUEUE_RUN_COLUMN, F.lit(run_id)), segments, "append", (QUEUE_RUN_COLUMN,))
-    return staged
+def append_to_queue(spark: SparkSession, queue_dir: str, new_rows: DataFrame, run_id: str) -> DataFrame:
+    """Append queue-record rows as the segment of ``run_id``. If this run id
+    has appended already (a retry after a later failure), nothing is written.
+    Returns the rows that are queued under it, read back."""
+    rows = new_rows.select(*QUEUE_COLUMNS, F.lit(run_id).alias(QUEUE_RUN_COLUMN))
+    segments.append(rows, _segments(spark, queue_dir), run_id)
+    return queued_by_run(spark, queue_dir, run_id)
 
 
 def queued_by_run(spark: SparkSession, queue_dir: str, run_id: str) -> DataFrame:
-    return read_queue(spark, queue_dir, with_run=True).where(F.col(QUEUE_RUN_COLUMN) == run_id).select(*QUEUE_COLUMNS)
+    return segments.read(spark, _segments(spark, queue_dir), _APPENDED, run_id).select(*QUEUE_COLUMNS)
 
 
 def replace_queue(queue_dir: str, rows: DataFrame, run_id: str) -> DataFrame:
@@ -187,7 +154,8 @@ def append_log_rows(spark: SparkSession, log_dir: str, rows: DataFrame, run_id:
                   .where((F.col("run_date") == F.lit(run_date)) & (F.col("run_id") == run_id)).limit(1).count())
         if logged:
             return False
-    write_table(rows.withColumn("run_id", F.lit(run_id)).withColumn("run_date", F.lit(run_date)),
+    # One file, which is there or not.
+    write_table(rows.withColumn("run_id", F.lit(run_id)).withColumn("run_date", F.lit(run_date)).repartition(1),
                 log_dir, "append", ("run_date",))
     return True
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from recordsieve.functions.values import not_blank
 from recordsieve.presets.biochar import APPLIED_BAGS_SPEC
-from recordsieve.sources import sinks
+from recordsieve.sources import segments, sinks
 from recordsieve.streaming.landing import arrivals
 
-VERDICTS = "sheet_row bigint, application_id string, bag_id string, verdict string, batch bigint"
+VERDICTS = "sheet_row bigint, application_id string, bag_id string, verdict string"
 
 
 def judge(scans: DataFrame, produced: DataFrame, accepted: DataFrame, work_dir: str) -> DataFrame:
@@ -48,8 +48,7 @@ def judge(scans: DataFrame, produced: DataFrame, accepted: DataFrame, work_dir:
 
 def read_verdicts(spark: SparkSession, store_root: str) -> DataFrame:
     """All verdicts so far."""
-    path = f"{store_root}/verdicts"
-    return spark.read.schema(VERDICTS).parquet(path) if sinks.table_exists(spark, path) else spark.createDataFrame([], VERDICTS)
+    return segments.read(spark, f"{store_root}/verdicts", VERDICTS)
 
 
 def live_scan_check(spark: SparkSession, landing_dir: str, produced: DataFrame, store_root: str, fmt: str = "parquet",
@@ -57,17 +56,17 @@ def live_scan_check(spark: SparkSession, landing_dir: str, produced: DataFrame,
     """Judge every scan that has arrived in ``landing_dir`` since the last call
     and return all verdicts. Arrivals must follow ``sheet_row``.
 
-    The store keeps the stream's checkpoint and the verdicts, filed by batch.
-    After a stop, a batch that is there already isn't judged again."""
+    The store keeps the stream's checkpoint and the verdicts, one segment for
+    each batch. After a stop, a batch that is there isn't judged again, and one
+    that was only half written doesn't count."""
     def judge_batch(scans: DataFrame, batch: int) -> None:
-        session = scans.sparkSession
-        before = read_verdicts(session, store_root)
-        if before.where(F.col("batch") == batch).limit(1).count():
+        session, verdicts = scans.sparkSession, f"{store_root}/verdicts"
+        if str(batch) in segments.paths(session, verdicts):
             return
-        found = judge(scans, produced, before.where("verdict = 'accepted'"), f"{store_root}/owners/{batch}-{uuid.uuid4().hex}")
-        sinks.write_table(found.withColumn("batch", F.lit(batch).cast("bigint")), f"{store_root}/verdicts", "append", ("batch",))
+        before = read_verdicts(session, store_root).where("verdict = 'accepted'")
+        segments.append(judge(scans, produced, before, f"{store_root}/owners/{batch}-{uuid.uuid4().hex}"), verdicts, str(batch))
 
     query = (arrivals(spark, landing_dir, APPLIED_BAGS_SPEC.schema, fmt, max_files_per_trigger).writeStream
              .foreachBatch(judge_batch).option("checkpointLocation", f"{store_root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_verdicts(spark, store_root).drop("batch")
+    return read_verdicts(spark, store_root)

@@ -79,7 +79,7 @@ class IncrementalValidator:
         sinks.write_table(all_findings(t, self.cfg, stats), f"{run_dir}/findings")
         found = self.spark.read.parquet(f"{run_dir}/findings")
         new = reports.new_findings(found, sinks.read_queue(self.spark, self.queue_dir, self.queue_base))
-        sinks.append_to_queue(self.spark, self.queue_dir, fnd.format_findings(new, moment), run_id, f"{run_dir}/new_rows")
+        sinks.append_to_queue(self.spark, self.queue_dir, fnd.format_findings(new, moment), run_id)
         sinks.append_log_rows(self.spark, self.log_dir, reports.run_log_by_rule(t, found, moment), run_id, self.cfg.as_of)
         return run_id
 

@@ -94,7 +94,7 @@ def test_scans_are_judged_once_over_stops_and_splits(spark, data_root, scratch):
     assert live_scan_check(spark, f"{scratch}/in", bags, f"{scratch}/store").count() == first
     scans.where(scans.sheet_row > edge).write.mode("append").parquet(f"{scratch}/in")
     live_scan_check(spark, f"{scratch}/in", bags, f"{scratch}/store")
-    cols, got = compare.spark_rows(read_verdicts(spark, f"{scratch}/store").drop("batch"))
+    cols, got = compare.spark_rows(read_verdicts(spark, f"{scratch}/store"))
     assert got == compare.duck_rows(compare.duck(source), SCAN_VERDICTS, cols)
 
 

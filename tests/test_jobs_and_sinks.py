@@ -81,8 +81,7 @@ def test_new_findings_respect_existing_keys(spark, src, scratch):
     keys = {(r["Sheet"], r["anomaly_type"], r["Record_ID"]) for r in queue.collect()}
     got = new.collect()
     assert all((r["sheet"], r["anomaly_type"], r["record_id"]) not in keys for r in got)
-    staged = sinks.append_to_queue(spark, f"{scratch}/q", fnd.format_findings(new, datetime(2025, 6, 30)), "run-1",
-                                   f"{scratch}/stage")
+    staged = sinks.append_to_queue(spark, f"{scratch}/q", fnd.format_findings(new, datetime(2025, 6, 30)), "run-1")
     assert staged.count() == len(got)
     again = reports.new_findings(found, sinks.read_queue(spark, f"{scratch}/q", queue))
     assert again.count() == 0
