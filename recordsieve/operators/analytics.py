@@ -322,3 +322,27 @@ def weight_outlier_scores(batches: DataFrame, bags: DataFrame, accuracy: int = 1
     vals = vals.withColumn("_g", F.concat_ws("|", "metric", "feedstock"))
     return _robust_scores(vals, "_g", accuracy).select(
         "sheet", "sheet_row", "record_id", "feedstock", "metric", "value", "median", "mad", "robust_z", "is_outlier")
+
+
+DRILLDOWN = ("feedstock_type", "username", "month")
+
+
+def drilldown_totals(batches: DataFrame) -> DataFrame:
+    """Batches, output, CO2e and mean yield for every subset of feedstock,
+    account and production month, from one scan.
+
+    ``level`` names the subset, so a null that stands for "all" differs from
+    one in the data. An empty table has its grand total, too."""
+    amount = lambda name: F.coalesce(nan_to_null(name), F.lit(0.0))
+    month = F.trunc(two_digit_year_date("activity_id"), "month")
+    rows = batches.select("feedstock_type", "username", month.alias("month"), F.lit(1).alias("_batch"), amount("biochar_amount_kg").alias("_kg"),
+                          amount("co2e_persistent").alias("_co2e"), yield_pct().alias("_yield"))
+    # A row that counts nowhere gives rise to the grand total of no batches.
+    none = batches.sparkSession.createDataFrame([(None, None, None, 0, 0.0, 0.0, None)], rows.schema)
+    parts = [F.when(F.grouping(name) == 0, F.lit(name)) for name in DRILLDOWN]
+    totals = rows.unionByName(none).cube(*DRILLDOWN).agg(
+        F.concat_ws("+", *parts).alias("level"), F.sum("_batch").alias("batches"), F.sum("_kg").alias("output_kg"),
+        F.sum("_co2e").alias("co2e_kg"), F.avg("_yield").alias("mean_yield"))
+    level = F.when(F.col("level") == "", F.lit("all")).otherwise(F.col("level"))
+    totals = totals.withColumn("level", level).where((F.col("batches") > 0) | (F.col("level") == "all"))
+    return totals.select("level", *DRILLDOWN, "batches", "output_kg", "co2e_kg", "mean_yield")

@@ -272,3 +272,39 @@ def failed_run_row(spark, run_timestamp: datetime, duration_seconds: int, error_
     """The summary-log row a failed run leaves behind."""
     return spark.createDataFrame(
         [(run_timestamp, "ALL", None, None, None, None, "", duration_seconds, "FAILED", error_message)], SUMMARY_LOG_DDL)
+
+
+#: The largest cumulative deviation, in standard deviations times the root of
+#: the number of runs, that a steady series exceeds in one case of twenty.
+STEADY_LIMIT = 1.358
+
+
+def error_rate_shifts(log: DataFrame) -> DataFrame:
+    """Whether and when the rate of each kind of error in each table changed for
+    good, by the cumulative sum of deviations from the mean rate.
+
+    Runs are ordered within one table and kind: one row for each run of the
+    log, whatever the size of the validated tables."""
+    errors = list(RUN_LOG_RULE_COLUMNS)
+    runs = log.distinct().groupBy("Sheet_Processed", "Run_Timestamp").agg(F.sum("Records_In").alias("_in"), *(F.sum(name).alias(name) for name in errors))
+    rates = runs.where(F.col("_in") > 0).unpivot(["Sheet_Processed", "Run_Timestamp", "_in"], errors, "error_column", "_errors")
+    series = Window.partitionBy("Sheet_Processed", "error_column")
+    so_far = series.orderBy("Run_Timestamp").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = F.col("_x")
+    rates = rates.withColumn("_x", F.col("_errors") / F.col("_in")).select(
+        "*", F.count("*").over(series).alias("n"), F.avg(x).over(series).alias("_mean"), F.stddev_samp(x).over(series).alias("_dev"),
+        (F.max(x).over(series) > F.min(x).over(series)).alias("_varies"), F.row_number().over(series.orderBy("Run_Timestamp")).alias("_k"),
+        F.sum(x).over(so_far).alias("_sum"))
+    off = F.when(F.col("_k") < F.col("n"), F.abs(F.col("_sum") - F.col("_k") * F.col("_mean")))
+    # The first of the runs with the largest deviation.
+    peak = F.max(F.struct(off.alias("off"), (-F.col("_k")).alias("k"), "Run_Timestamp", (F.col("_sum") / F.col("_k")).alias("before")))
+    total = F.max_by("_sum", "_k")
+    found = rates.groupBy("Sheet_Processed", "error_column").agg(
+        F.max("n").alias("n"), F.max("_dev").alias("_dev"), F.max("_varies").alias("_varies"), peak.alias("_peak"), total.alias("_total"))
+    strength = F.when(F.col("_varies"), F.col("_peak.off") / (F.col("_dev") * F.sqrt("n")))
+    found = found.withColumn("strength", strength).withColumn("shifted", F.coalesce(F.col("strength") > STEADY_LIMIT, F.lit(False)))
+    after = (F.col("_total") + F.col("_peak.before") * F.col("_peak.k")) / (F.col("n") + F.col("_peak.k"))
+    shown = lambda column: F.when(F.col("shifted"), column)
+    return found.select(
+        F.col("Sheet_Processed").alias("sheet"), "error_column", "n", "strength", "shifted", shown(F.col("_peak.Run_Timestamp")).alias("last_before"),
+        shown(F.col("_peak.before")).alias("rate_before"), shown(after).alias("rate_after"))

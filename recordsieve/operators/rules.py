@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordsieve.functions.cols import as_col
 from recordsieve.functions.values import (
     day_of,
     beyond_decimal,
@@ -355,13 +356,20 @@ def orphan_check() -> RowCheck:
     )
 
 
+def relative_difference(value, reference) -> Column:
+    """How far a value is off its reference, as a share of the reference with its
+    sign; null if that is zero."""
+    value, reference = as_col(value), as_col(reference)
+    return F.when(reference != 0, F.abs(value - reference) / reference)
+
+
 def relative_difference_check(tolerance: float) -> RowCheck:
     """R8 over applied bags joined to their id's statistics: the applied weight
     differs from the produced one by more than ``tolerance`` (relative, in doubles).
     The divisor keeps its sign, so a negative produced weight never fires;
     a zero one is skipped."""
     ref = F.col("_ref_weight")
-    rel = F.when(ref != 0, F.abs(F.col("bag_weight") - ref) / ref)
+    rel = relative_difference("bag_weight", ref)
     return RowCheck(
         "R8", APPLIED_BAGS, "bag_weight", "bag_id",
         condition=F.coalesce(F.col("bag_weight").isNotNull() & (rel > F.lit(tolerance)), F.lit(False)),
@@ -386,18 +394,23 @@ def single_owner_check() -> RowCheck:
     )
 
 
-def batch_sum_enriched(batches: DataFrame, bags: DataFrame, weight: Column | None = None) -> DataFrame:
-    """Batch rows whose id matches some counted bag's ``production_id``, next
-    to the exact (6-decimal) total of those bags' parseable weights."""
+def batch_sums(bags: DataFrame, weight: Column | None = None) -> DataFrame:
+    """The exact (6-decimal) total of the parseable bag weights under each
+    batch id. Totals of parts of the bags can be added up."""
     w = number("weight") if weight is None else weight
-    sums = (
+    return (
         bags.where(not_blank("bag_id") & not_blank("production_id"))
         .select(F.col("production_id").alias("activity_id"), w.alias("_w"))
         .where(F.col("_w").isNotNull())
         .groupBy("activity_id")
         .agg(F.try_sum(exact_decimal("_w")).alias("_bag_total"), beyond_decimal("_w").alias("_bag_beyond"))
     )
-    return batches.where(not_blank("activity_id")).join(sums, "activity_id", "inner")
+
+
+def batch_sum_enriched(batches: DataFrame, bags: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Batch rows whose id matches some counted bag's ``production_id``, next
+    to the total of those bags' weights."""
+    return batches.where(not_blank("activity_id")).join(batch_sums(bags, weight), "activity_id", "inner")
 
 
 def sum_reconciliation_check(tolerance: str) -> RowCheck:
@@ -516,6 +529,34 @@ def batch_checks(cfg: RuleConfig) -> list[RowCheck]:
     return [*batch_negative_checks(), missing_carbon_check(), future_timestamp_check(BATCHES, "activity_id", cfg.as_of, "activity_id")]
 
 
+def row_findings(t: dict[str, DataFrame], cfg: RuleConfig) -> list[DataFrame]:
+    """Findings of the rules that judge each row by itself, with one scan for
+    each table. Bags have their parsed weight as ``_w``."""
+    w = F.col("_w")
+    return [
+        fused_findings(t[BAGS], [comma_decimal_check(w), *bag_negative_checks(w), missing_weight_check(),
+                                 future_timestamp_check(BAGS, "bag_id", cfg.as_of, "production_id")]),
+        fused_findings(t[BATCHES], batch_checks(cfg)),
+        fused_findings(t[APPLICATIONS], [future_timestamp_check(APPLICATIONS, "activity_id", cfg.as_of),
+                                         future_event_check(cfg.as_of), date_gap_check(cfg.max_gap_days),
+                                         allowed_values_check(cfg.allowed_types)]),
+        fused_findings(t[APPLIED_BAGS], [future_timestamp_check(APPLIED_BAGS, "bag_id", cfg.as_of)]),
+    ]
+
+
+def keyed_findings(bags: DataFrame, applied: DataFrame, stats: DataFrame, summed: DataFrame, cfg: RuleConfig) -> list[DataFrame]:
+    """Findings of the rules that compare rows: bag rows and applied bags by the
+    statistics of their bag id, and batches by the total of their bags
+    (``summed``, see :func:`batch_sum_enriched`)."""
+    repeated = stats.where(F.col("_bag_rows") >= 2).select("bag_id", "_bag_rows", "_first_row")
+    return [
+        fused_findings(bags.join(repeated, "bag_id"), [unique_key_check(cfg.duplicates)]),
+        fused_findings(applied.where(not_blank("bag_id")).join(stats, "bag_id", "left"),
+                       [orphan_check(), relative_difference_check(cfg.weight_tolerance), single_owner_check()]),
+        fused_findings(summed, [sum_reconciliation_check(cfg.sum_tolerance)]),
+    ]
+
+
 def all_findings(t: dict[str, DataFrame], cfg: RuleConfig, stats: DataFrame | None = None) -> DataFrame:
     """Every finding of every rule, in the combined shape
     (:data:`FINDING_COLUMNS`), nothing merged or dropped.
@@ -525,26 +566,12 @@ def all_findings(t: dict[str, DataFrame], cfg: RuleConfig, stats: DataFrame | No
     is one fused scan per table for the row-local rules and one aggregate of
     bags by ``production_id``.
     """
-    bags, batches, apps, applied = t[BAGS], t[BATCHES], t[APPLICATIONS], t[APPLIED_BAGS]
     # Parse each bag weight once, in its own projection, and let every check
     # read the parsed column.
-    parsed = bags.withColumn("_w", number("weight"))
-    w = F.col("_w")
-    stats = bag_key_stats(parsed, applied, w) if stats is None else stats
-    repeated = stats.where(F.col("_bag_rows") >= 2).select("bag_id", "_bag_rows", "_first_row")
-    return _union([
-        fused_findings(parsed, [comma_decimal_check(w), *bag_negative_checks(w), missing_weight_check(),
-                                future_timestamp_check(BAGS, "bag_id", cfg.as_of, "production_id")]),
-        fused_findings(batches, batch_checks(cfg)),
-        fused_findings(apps, [future_timestamp_check(APPLICATIONS, "activity_id", cfg.as_of),
-                              future_event_check(cfg.as_of), date_gap_check(cfg.max_gap_days),
-                              allowed_values_check(cfg.allowed_types)]),
-        fused_findings(applied, [future_timestamp_check(APPLIED_BAGS, "bag_id", cfg.as_of)]),
-        fused_findings(bags.join(repeated, "bag_id"), [unique_key_check(cfg.duplicates)]),
-        fused_findings(applied.where(not_blank("bag_id")).join(stats, "bag_id", "left"),
-                       [orphan_check(), relative_difference_check(cfg.weight_tolerance), single_owner_check()]),
-        fused_findings(batch_sum_enriched(batches, parsed, w), [sum_reconciliation_check(cfg.sum_tolerance)]),
-    ])
+    parsed, w = t[BAGS].withColumn("_w", number("weight")), F.col("_w")
+    stats = bag_key_stats(parsed, t[APPLIED_BAGS], w) if stats is None else stats
+    summed = batch_sum_enriched(t[BATCHES], parsed, w)
+    return _union([*row_findings(t | {BAGS: parsed}, cfg), *keyed_findings(t[BAGS], t[APPLIED_BAGS], stats, summed, cfg)])
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

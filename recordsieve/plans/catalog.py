@@ -20,13 +20,16 @@ from recordsieve.operators import (
     accountability,
     analytics,
     consistency,
+    explanations,
     findings as fnd,
     lookups,
     profile,
     queue as qrep,
+    repairs,
     reports,
     routing,
     rules,
+    weighings,
 )
 from recordsieve.plans import jobs
 from recordsieve.plans.dashboard import refresh
@@ -622,3 +625,32 @@ def reentry_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     parts = [accountability.reentry_changes(t[n], n, SPECS[n].record_key) for n in SOURCE_TABLES]
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+
+
+# ---------------------------------------------------------- explanations
+
+def explain_batch_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sets of up to three bags that close a batch's gap when they are left out or added."""
+    t = _tables(spark, source_dir)
+    return explanations.explain_differences(t[BATCHES], t[BAGS], _cfg().sum_tolerance)
+
+
+def link_repair_proposals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each id that points to nothing, the existing ids it was probably meant to be."""
+    return repairs.repair_links(_tables(spark, source_dir))
+
+
+def weight_known_at_application(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each applied bag's weight against the weight that was on record at that time."""
+    t = _tables(spark, source_dir)
+    return weighings.compare_weights(t[APPLIED_BAGS], t[BAGS], _cfg().weight_tolerance)
+
+
+def drilldown_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Output, CO2e and mean yield at every level of feedstock, account and month."""
+    return analytics.drilldown_totals(_batches(spark, source_dir))
+
+
+def error_rate_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When the error rate of a source table changed for good, from the run log."""
+    return reports.error_rate_shifts(read_table(spark, source_dir, RUN_LOG))

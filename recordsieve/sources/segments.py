@@ -33,7 +33,7 @@ def append(df: DataFrame, table_dir: str, label: str, partition_by: tuple[str, .
     spark = df.sparkSession
     if label in paths(spark, table_dir):
         return False
-    path = f"{table_dir}/s{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_dir}/segment={time.time_ns()}-{uuid.uuid4().hex[:8]}"
     write_table(df, path, partition_by=partition_by)
     entry = spark.createDataFrame([(path, label, time.time_ns())], "path string, label string, seq bigint")
     write_table(entry.coalesce(1), f"{table_dir}/{MANIFEST}", "append")
@@ -47,5 +47,4 @@ def read(spark: SparkSession, table_dir: str, schema: StructType | str, label: s
     wanted = list(known.values()) if label is None else [known[label]] if label in known else []
     if not wanted:
         return spark.createDataFrame([], schema)
-    # Folders are named one by one, and their partition columns follow from their parent.
-    return spark.read.schema(schema).parquet(*wanted)
+    return spark.read.schema(schema).option("basePath", table_dir).parquet(*wanted).drop("segment")
