@@ -1,12 +1,14 @@
 """Main text of web pages by line-block distribution.
 
 A page's markup is stripped into blocks, in page order. Each block weighs as
-much as its text is long, or nothing where the markup says that it is
-navigation, advertising, a form and the like, or where most of it is links.
-Summed over a sliding window of blocks, the weights surge where the article
-begins and dive where it ends; the blocks between are its text, and so are
-short ones next to them. Where an element marked as the main part or an
-article holds most of the page's text, only its blocks are looked at.
+much as its text is long, or nothing where most of it is links or where the
+markup says that it is navigation, advertising, a form and the like. Such a mark
+doesn't count on an element that holds most of the page's text, which is then
+a wrapper around the article. Summed over a sliding window of blocks, the
+weights surge where the article begins and dive where it ends; the blocks
+between are its text, and so are short ones close to them. Where an element
+marked as the main part or an article holds most of the text, only its blocks
+are looked at.
 """
 
 from __future__ import annotations
@@ -25,10 +27,8 @@ from recordsieve.llm.tables import hand_over_texts
 WINDOW = 3
 #: A window surges from this many characters on and dives below them.
 SURGE_CHARS = 80
-#: A marked element is the article if it holds this share of the text around it.
+#: A marked element is the article, or a wrapper around it, if it holds this share of the text around it.
 MOST = 0.75
-#: Marked elements inside so many others count as part of the one around them.
-DEEPEST = 8
 
 _TAG = re.compile(
     r"""<(?:!--.*?(?:--!?>|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|(/?)([a-zA-Z][^\s/>]*)([^<>]*)(?:>|(?=<)|\Z))""",
@@ -46,7 +46,7 @@ _BLOCKS = frozenset(
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # A start tag of these ends an open element of the same kind.
 _SELF_ENDING = frozenset("p li dt dd tr td th option".split())
-_SIDE = frozenset("nav aside footer form menu dialog button search fieldset".split())
+_SIDE = frozenset("nav aside footer menu dialog button search".split())
 _SIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar toolbar tablist".split())
 # Words in class and id names that mark what is not the article.
 _SIDE_NAMES = frozenset(
@@ -55,47 +55,80 @@ _SIDE_NAMES = frozenset(
     "cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe subscription signup login share sharing social related "
     "recommended recommendations widget widgets toolbar pagination pager copyright disclaimer".split()
 )
+_COMMENT_NAMES = frozenset("comment comments commentlist respond disqus reply replies".split())
 _MAIN_NAMES = frozenset("article content main post entry story body text".split())
+# Words before a side name that tell of the page's layout instead.
+_LAYOUT = frozenset("no has with without hide is".split())
+
+# What an element is marked as. Side matter by its name alone, or a form, can
+# also be a wrapper around the whole page.
+_NOTHING, _MAIN, _NAMED_SIDE, _SIDE_MATTER = range(4)
 
 
 @dataclass
 class _Element:
     tag: str
-    side: bool
-    main: int  # 0 outside, 1 in the main part of the page, 2 in an article
-    marked: tuple[int, ...] = ()  # numbers of the marked elements around it, outermost first
+    mark: int  # number of the innermost marked element around its text
+    article: bool
 
 
 @dataclass
 class _Block:
-    side: bool
-    marked: tuple[int, ...]
+    mark: int
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
 
-def _element(tag: str, attributes: str, parent: _Element, number: int) -> _Element:
+@dataclass
+class Line:
+    """A block of text."""
+
+    text: str
+    linked: int  # characters in links
+    mark: int  # number of the innermost marked element around it
+
+    @property
+    def plain(self) -> int:
+        return 0 if self.linked * 2 > len(self.text) else len(self.text)
+
+
+def _side_names(names: str) -> set[str]:
+    """The parts of class and id names that mark side matter: ``sidebar`` in
+    ``left-sidebar``, but none in ``no-sidebar`` or ``entry-header``."""
+    found = set()
+    for name in names.split():
+        parts = re.findall(r"[a-z]+", name)
+        for before, part in zip(["", *parts], parts):
+            if part in _SIDE_NAMES and before not in _LAYOUT and not (part == "header" and _MAIN_NAMES & set(parts)):
+                found.add(part)
+    return found
+
+
+def _kind(tag: str, attributes: str, in_article: bool) -> int:
+    """What an element's tag and attributes mark it as."""
     found = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
     role = found.get("role", "")
-    marks = 2 if tag == "article" or "articlebody" in found.get("itemprop", "") else 1 if tag == "main" or role == "main" else 0
-    names = set(re.findall(r"[a-z]+", f"{found.get('class', '')} {found.get('id', '')}"))
-    named = tag not in ("html", "body", "main") and bool(names & _SIDE_NAMES) and not (names & _MAIN_NAMES and not names & {"comment", "comments", "ad", "ads"})
+    names = _side_names(f"{found.get('class', '')} {found.get('id', '')}") if tag not in ("html", "body", "main") else set()
     hidden = "hidden" in found or "display:none" in found.get("style", "").replace(" ", "") or found.get("aria-hidden") == "true"
-    side = tag in _SIDE or tag == "header" and parent.main < 2 or role in _SIDE_ROLES or named or hidden
-    return _Element(tag, parent.side or side, max(parent.main, marks), (*parent.marked, number) if marks and len(parent.marked) < DEEPEST else parent.marked)
-
-
-def blocks(html: str) -> list[tuple[str, int, bool, tuple[int, ...]]]:
-    """The page's blocks of text as (text, characters in links, whether beside
-    the article by its markup, marked elements around it)."""
-    stack = [_Element("", False, 0)]
-    found = [_Block(False, ())]
+    if tag in _SIDE or tag == "header" and not in_article or role in _SIDE_ROLES - {"form"} or names & _COMMENT_NAMES or hidden:
+        return _SIDE_MATTER
+    if names or tag in ("form", "fieldset") or role == "form":
+        return _NAMED_SIDE
+    return _MAIN if tag in ("article", "main") or role == "main" or "articlebody" in found.get("itemprop", "") else _NOTHING
+
+
+def blocks(html: str) -> tuple[list[Line], list[tuple[int, int]]]:
+    """The page's blocks of text, and its marked elements by number, each with
+    what it is marked as and the number of the one around it."""
+    marks = [(_NOTHING, 0)]
+    stack = [_Element("", 0, False)]
+    found = [_Block(0)]
     link, at = False, 0
 
     def add(text: str) -> None:
         if text:
-            if found[-1].side != stack[-1].side or found[-1].marked != stack[-1].marked:
-                found.append(_Block(stack[-1].side, stack[-1].marked))
+            if found[-1].mark != stack[-1].mark:
+                found.append(_Block(stack[-1].mark))
             text = unescape(text)
             found[-1].parts.append(text)
             found[-1].linked += len(text) if link else 0
@@ -117,7 +150,7 @@ def blocks(html: str) -> list[tuple[str, int, bool, tuple[int, ...]]]:
         if name == "br":
             add(" ")
         if name in _BLOCKS:
-            found.append(_Block(stack[-1].side, stack[-1].marked))
+            found.append(_Block(stack[-1].mark))
         if closing:
             where = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == name), 0)
             if where:
@@ -125,53 +158,61 @@ def blocks(html: str) -> list[tuple[str, int, bool, tuple[int, ...]]]:
         elif name not in _EMPTY:
             if name in _BLOCKS and stack[-1].tag == "p" or name in _SELF_ENDING and stack[-1].tag == name:
                 stack.pop()
-            new = _element(name, attributes, stack[-1], at)
-            if name in _BLOCKS or new.side != stack[-1].side or new.marked != stack[-1].marked:
-                stack.append(new)
+            around = stack[-1]
+            if kind := _kind(name, attributes, around.article):
+                marks.append((kind, around.mark))
+            if kind or name in _BLOCKS:
+                stack.append(_Element(name, len(marks) - 1 if kind else around.mark, around.article or name == "article"))
     add(html[at:])
-    lines = ((" ".join("".join(b.parts).split()), b) for b in found)
-    return [(text, b.linked, b.side, b.marked) for text, b in lines if text]
-
-
-def _weight(line: tuple[str, int, bool, tuple[int, ...]]) -> int:
-    text, linked, side, _ = line
-    return 0 if side or linked * 2 > len(text) else len(text)
-
-
-def _article(lines: list[tuple[str, int, bool, tuple[int, ...]]]) -> tuple[int, ...]:
-    """The innermost marked element that holds most of the text in the one
-    around it, by its numbers; empty if that is the page."""
-    held: Counter[tuple[int, ...]] = Counter()
-    for line in lines:
-        for depth in range(len(line[3]) + 1):
-            held[line[3][:depth]] += _weight(line)
-    chosen: tuple[int, ...] = ()
-    while inner := [m for m in held if m[:-1] == chosen and m and held[m] and held[m] >= MOST * held[chosen]]:
-        chosen = inner[0]
-    return chosen
+    lines = (Line(" ".join("".join(b.parts).split()), b.linked, b.mark) for b in found)
+    return [line for line in lines if line.text], marks
+
+
+def _held(weights: list[tuple[int, int]], marks: list[tuple[int, int]]) -> list[int]:
+    """How much of the text each marked element holds, those in it included."""
+    held = [0] * len(marks)
+    for mark, weight in weights:
+        held[mark] += weight
+    for mark in range(len(marks) - 1, 0, -1):
+        held[marks[mark][1]] += held[mark]
+    return held
+
+
+def _weighed(lines: list[Line], marks: list[tuple[int, int]]) -> tuple[list[tuple[Line, int]], int]:
+    """The blocks of the article's element with their weights, and its number,
+    which is 0 if that is the page."""
+    held = _held([(line.mark, line.plain) for line in lines], marks)
+    side = [False] * len(marks)
+    for mark, (kind, around) in enumerate(marks[1:], 1):
+        side[mark] = side[around] or kind == _SIDE_MATTER or kind == _NAMED_SIDE and held[mark] < MOST * held[0]
+    weights = [0 if side[line.mark] else line.plain for line in lines]
+    held = _held([(line.mark, weight) for line, weight in zip(lines, weights)], marks)
+    article, inside = 0, [True] * len(marks)
+    for mark, (kind, around) in enumerate(marks[1:], 1):
+        inside[mark] = inside[around]
+        if inside[mark] and kind == _MAIN and held[mark] and held[mark] >= MOST * held[article]:
+            article, inside[:mark] = mark, [False] * mark
+    return [(line, weight) for line, weight in zip(lines, weights) if inside[line.mark] and not (article and side[line.mark])], article
 
 
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if it has none."""
-    lines = blocks(html) if html else []
-    article = _article(lines)
-    if article:
-        lines = [line for line in lines if not line[2] and line[3][: len(article)] == article]
-    weights = [_weight(line) for line in lines]
-    surge = min(SURGE_CHARS, max(weights, default=0))
+    found, article = _weighed(*blocks(html)) if html else ([], 0)
+    weights = [weight for _, weight in found]
+    surge = min(SURGE_CHARS, sum(weights))
     if not surge:
         return ""
     sums = [sum(weights[i : i + WINDOW]) for i in range(len(weights))]
-    high = [i for i, total in enumerate(sums) if total >= surge]
-    begin, end = high[0], min(high[-1] + WINDOW, len(lines))
-    # Short text next to the article belongs to it, unless links or side matter
-    # fill a window between them. Inside a marked article nothing parts them.
-    reach = len(lines) if article else WINDOW
-    while near := [i for i in range(max(0, begin - reach), begin) if weights[i]]:
+    high = [i for i, total in enumerate(sums) if total >= surge] or [sums.index(max(sums))]
+    dense = [i for i in range(high[0], min(high[-1] + WINDOW, len(found))) if weights[i]]
+    begin, end = dense[0], dense[-1] + 1
+    # Short text close to the article belongs to it, unless links or side matter
+    # fill a window between them.
+    while near := [i for i in range(max(0, begin - WINDOW), begin) if weights[i]]:
         begin = near[0]
-    while near := [i for i in range(end, min(end + reach, len(lines))) if weights[i]]:
+    while near := [i for i in range(end, min(end + WINDOW, len(found))) if weights[i]]:
         end = near[-1] + 1
-    return "\n".join(line[0] for line, weight in zip(lines[begin:end], weights[begin:end]) if weight or article and line[3] == article)
+    return "\n".join(line.text for line, weight in found[begin:end] if weight or article and line.mark == article)
 
 
 def extract(pages: DataFrame, html: str = "html", to: str = "text") -> DataFrame:
