@@ -85,10 +85,10 @@ def find(docs: DataFrame, repository: str, owner: str, text: str = "text") -> Da
 
 def scan(docs: DataFrame, repository: str, owner: str, text: str = "text") -> DataFrame:
     """Add ``spans`` (see :func:`find`) to each document, null if it has none.
-    All other columns are kept."""
-    found = stored(find(docs, repository, owner, text), "secrets")
+    All other columns are kept, but for one called ``spans``."""
+    found = stored(find(docs, repository, owner, text).withColumnRenamed("text_key", "_found_key"), "secrets")
     keyed = docs.drop("spans").withColumn("_text_key", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
-    return keyed.join(found, keyed["_text_key"] == found["text_key"], "left").drop("_text_key", "text_key")
+    return keyed.join(found, F.col("_text_key") == F.col("_found_key"), "left").drop("_text_key", "_found_key")
 
 
 def redact(docs: DataFrame, repository: str, owner: str, mark: str = "[SECRET]") -> DataFrame:
