@@ -447,8 +447,9 @@ def rule_required(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
     return missing_weight_check().findings(t[BAGS]).unionByName(missing_carbon_check().findings(t[BATCHES]))
 
 
-def rule_unique_key(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
-    return unique_key_check(cfg.duplicates).findings(t[BAGS].join(repeated_bags(t[BAGS]), "bag_id"))
+def rule_unique_key(t: dict[str, DataFrame], cfg: RuleConfig, repeated: DataFrame | None = None) -> DataFrame:
+    repeated = repeated_bags(t[BAGS]) if repeated is None else repeated
+    return unique_key_check(cfg.duplicates).findings(t[BAGS].join(repeated, "bag_id"))
 
 
 def rule_future_timestamp(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
@@ -476,32 +477,33 @@ def rule_foreign_key(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
     return orphan_check().findings(applied.withColumn("_bag_rows", F.lit(None).cast("bigint")))
 
 
-def rule_relative_difference(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
-    return relative_difference_check(cfg.weight_tolerance).findings(_weighed_twice(t))
+def rule_relative_difference(t: dict[str, DataFrame], cfg: RuleConfig, weights: DataFrame | None = None) -> DataFrame:
+    return relative_difference_check(cfg.weight_tolerance).findings(_weighed_twice(t, weights))
 
 
-def _weighed_twice(t: dict[str, DataFrame]) -> DataFrame:
+def _weighed_twice(t: dict[str, DataFrame], weights: DataFrame | None) -> DataFrame:
     """Applied bags with a weight, next to the produced one."""
-    return t[APPLIED_BAGS].where(not_blank("bag_id") & F.col("bag_weight").isNotNull()).join(reference_weights(t[BAGS]), "bag_id")
+    weights = reference_weights(t[BAGS]) if weights is None else weights
+    return t[APPLIED_BAGS].where(not_blank("bag_id") & F.col("bag_weight").isNotNull()).join(weights, "bag_id")
 
 
 def rule_sum_reconciliation(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
     return sum_reconciliation_check(cfg.sum_tolerance).findings(batch_sum_enriched(t[BATCHES], t[BAGS]))
 
 
-def rule_single_owner(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
-    applied = t[APPLIED_BAGS].where(not_blank("bag_id")).join(shared_owner_lists(t[APPLIED_BAGS]), "bag_id", "inner")
-    return single_owner_check().findings(applied)
+def rule_single_owner(t: dict[str, DataFrame], cfg: RuleConfig, shared: DataFrame | None = None) -> DataFrame:
+    shared = shared_owner_lists(t[APPLIED_BAGS]) if shared is None else shared
+    return single_owner_check().findings(t[APPLIED_BAGS].where(not_blank("bag_id")).join(shared, "bag_id"))
 
 
-def measured_findings(t: dict[str, DataFrame], cfg: RuleConfig) -> DataFrame:
+def measured_findings(t: dict[str, DataFrame], cfg: RuleConfig, weights: DataFrame | None = None) -> DataFrame:
     """The findings of the rules that compare numbers (R2, R8, R9), each with
     the measured and the expected value, their difference and who entered
-    the row."""
+    the row. ``weights`` is :func:`reference_weights`, best written beforehand."""
     bags = t[BAGS].withColumn("_w", number("weight"))
     parts = [c.measurements(bags) for c in bag_negative_checks(F.col("_w"))]
     parts += [c.measurements(t[BATCHES]) for c in batch_negative_checks()]
-    parts.append(relative_difference_check(cfg.weight_tolerance).measurements(_weighed_twice(t)))
+    parts.append(relative_difference_check(cfg.weight_tolerance).measurements(_weighed_twice(t, weights)))
     parts.append(sum_reconciliation_check(cfg.sum_tolerance).measurements(batch_sum_enriched(t[BATCHES], t[BAGS])))
     return _union(parts)
 
@@ -521,6 +523,14 @@ RULES = {
     "R10": rule_single_owner,
 }
 
+#: What some rules join rows to by bag id. Written beforehand and given to the
+#: rule, it lets Spark split the join where one id holds very many rows.
+BAG_STATISTICS = {
+    "R4": lambda t: repeated_bags(t[BAGS]),
+    "R8": lambda t: reference_weights(t[BAGS]),
+    "R10": lambda t: shared_owner_lists(t[APPLIED_BAGS]),
+}
+
 
 # ------------------------------------------------------------ all together
 

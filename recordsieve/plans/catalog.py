@@ -82,9 +82,16 @@ def _findings_once(spark: SparkSession, t: dict[str, DataFrame], kind: str) -> D
     return jobs.compute_findings(t, _cfg(), new_run_dir(spark, kind))
 
 
+def _bag_statistics(t: dict[str, DataFrame], rule: str) -> DataFrame:
+    """What a rule joins to by bag id, written to a fresh run folder."""
+    return jobs.materialize(rules.BAG_STATISTICS[rule](t), new_run_dir(t[BAGS].sparkSession, "bag_stats"))
+
+
 def _rule(name: str, doc: str):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return rules.RULES[name](_tables(spark, source_dir), _cfg())
+        t = _tables(spark, source_dir)
+        statistics = [_bag_statistics(t, name)] if name in rules.BAG_STATISTICS else []
+        return rules.RULES[name](t, _cfg(), *statistics)
 
     run.__doc__ = doc
     run.__name__ = run.__qualname__ = f"rule_{name}"
@@ -239,7 +246,8 @@ def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def measured_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The measured and the expected value behind each numeric finding, and who entered it."""
-    return rules.measured_findings(_tables(spark, source_dir), _cfg())
+    t = _tables(spark, source_dir)
+    return rules.measured_findings(t, _cfg(), _bag_statistics(t, "R8"))
 
 
 # ---------------------------------------------------------------- sinks

@@ -40,13 +40,15 @@ def test_filters_reach_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(application_date), GreaterThan(application_date," in _plan(df)
 
 
-def test_joins_of_all_findings_split_a_frequent_bag_id(spark, data_root, scratch):
+def test_joins_split_a_frequent_bag_id(spark, data_root, scratch):
+    cfg = RuleConfig(as_of=date(2025, 6, 30))
     t = {n: spark.read.parquet(f"{data_root}/sf0.01/{n}.parquet") for n in SOURCE_TABLES}
     for n in (BAGS, APPLIED_BAGS):
         # Half of all rows get one made-up id.
         hot = F.when(F.col("sheet_row") % 2 == 0, F.lit("placeholder")).otherwise(F.col("bag_id"))
         t[n] = jobs.materialize(t[n].withColumn("bag_id", hot).repartition(8), f"{scratch}/{n}")
     stats = jobs.materialize(rules.bag_key_stats(t[BAGS], t[APPLIED_BAGS]), f"{scratch}/stats")
+    of_rule = {name: jobs.materialize(statistics(t), f"{scratch}/{name}") for name, statistics in rules.BAG_STATISTICS.items()}
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
@@ -57,9 +59,11 @@ def test_joins_of_all_findings_split_a_frequent_bag_id(spark, data_root, scratch
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        found = rules.all_findings(t, RuleConfig(as_of=date(2025, 6, 30)), stats)
-        found.collect()
-        assert found._jdf.queryExecution().executedPlan().toString().count("skew=true") == 2
+        found = {"all": rules.all_findings(t, cfg, stats), "measured": rules.measured_findings(t, cfg, of_rule["R8"])}
+        found |= {name: rules.RULES[name](t, cfg, statistics) for name, statistics in of_rule.items()}
+        for df in found.values():
+            df.collect()
+        assert {name: _plan(df).count("skew=true") for name, df in found.items()} == {"all": 2, "measured": 1, "R4": 1, "R8": 1, "R10": 1}
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
