@@ -141,28 +141,35 @@ def _fields(stream: io.BufferedIOBase) -> dict[str, str]:
     return found
 
 
+def _length(value: str | None, known: int) -> int:
+    """The number that a length header begins with, or what is known without it."""
+    digits = re.match(r"[0-9]+", value or "")
+    return int(digits[0]) if digits else known
+
+
 def records(stream: io.BufferedIOBase, wanted=lambda record: True, payload: bool = True) -> Iterator[dict]:
     """The wanted records of an archive. Blocks that aren't needed are stepped
-    over by their length."""
+    over by their length. A record without a readable length has an empty block;
+    what follows is passed over up to the next record."""
     while (line := stream.readline()):
         if not line.startswith(b"WARC/"):
             continue
         fields = _fields(stream)
-        left = int(fields.get("content-length", 0))
+        left = _length(fields.get("content-length"), 0)
         row = {name: fields.get(header.lower()) for name, header in _HEADERS.items()}
         for name in ("record_id", "refers_to"):
             row[name] = row[name].strip("<>") if row[name] else None
         row["payload_digest"] = (row["payload_digest"] or "").removeprefix("sha1:") or None
         row |= {"payload_bytes": None, "payload": None}
         if wanted(row):
-            http = fields.get("content-type", "").startswith("application/http")
+            http = left > 0 and fields.get("content-type", "").startswith("application/http")
             if http:
                 begin = stream.tell()
                 inner = _fields(stream)
-                left -= stream.tell() - begin
-                row["payload_bytes"] = int(inner.get("content-length", left))
-            else:
-                row["payload_bytes"] = left
+                left = max(0, left - (stream.tell() - begin))
+            # A revisit has no payload: only its header tells the length.
+            revisit = http and row["record_type"] == "revisit"
+            row["payload_bytes"] = _length(inner.get("content-length"), left) if revisit else left
             if payload and row["record_type"] != "revisit":
                 row["payload"], left = stream.read(left), 0
             yield row
