@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordsieve.llm.tables import stored
@@ -29,28 +29,43 @@ KINDS = {
     "mixed": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{24,}", 0, 24),
 }
 BASE = ("assign", "access", "hex")
-_SPAN = "struct<start:bigint,nth:int,end:bigint,kind:string,value:string>"
+#: Characters that are redacted at a time.
+CHUNK = 16_384
 
 
-def _spans(text: Column, kind: str) -> Column:
-    """All matches of one kind with their places in code points. The text is
-    split at the matches, so the lengths of what lies between give them."""
+def _matches(text: Column, kind: str) -> Column:
+    """All matches of one kind in text order: their number, the characters
+    since the match before, their own length and the secret's digest, null if
+    that is too short."""
     pattern, group, least = KINDS[kind]
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    nth = list(KINDS).index(kind)
-
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.char_length(pair["gap"])
-        end = start + F.char_length(pair["match"])
-        value = F.regexp_extract(pair["match"], pattern, group) if group else pair["match"]
-        span = F.struct(start.alias("start"), F.lit(nth).alias("nth"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    pairs = F.zip_with(F.slice(between, 1, F.size(matches)), matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-    found = F.aggregate(pairs, start, step, lambda state: state["spans"])
-    return F.filter(found, lambda span: F.char_length(span["value"]) >= least)
+    between = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
+
+    def match(gap: Column, found: Column) -> Column:
+        value = F.regexp_extract(found, pattern, group) if group else found
+        return F.struct(F.char_length(gap).cast("long").alias("gap"), F.char_length(found).cast("long").alias("length"),
+                        F.when(F.char_length(value) >= least, F.sha2(value, 256)).alias("value"))
+
+    numbered = lambda m, i: F.struct(F.lit(list(KINDS).index(kind)).alias("nth"), i.alias("at"), m["gap"].alias("gap"), m["length"].alias("length"), m["value"].alias("value"))
+    return F.transform(F.zip_with(between, matches, match), numbered)
+
+
+def _placed(matches: DataFrame) -> DataFrame:
+    """Spans from running sums over the matches of each text, without long mixed
+    strings that overlap another kind. Time grows with the number of matches,
+    however many one text has."""
+    before = Window.partitionBy("text_key", "nth").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(before)).where("value is not null")
+    spans = spans.select("text_key", "nth", (F.col("end") - F.col("length")).alias("start"), "end", "value")
+    base = F.col("nth") < len(BASE)
+    # Of the other kinds' spans, the one that reaches farthest of those that
+    # begin earlier, and the first of those that begin later.
+    upward = Window.partitionBy("text_key").orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    downward = Window.partitionBy("text_key").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    reached, following = F.max(F.when(base, F.col("end"))).over(upward), F.min(F.when(base, F.col("start"))).over(downward)
+    marked = spans.withColumn("reached", reached).withColumn("following", following)
+    apart = (F.coalesce("reached", F.lit(0)) <= F.col("start")) & (F.coalesce("following", F.col("end")) >= F.col("end"))
+    return marked.where(base | apart).drop("reached", "following")
 
 
 def find(docs: DataFrame, repository: str, owner: str, text: str = "text") -> DataFrame:
@@ -65,22 +80,20 @@ def find(docs: DataFrame, repository: str, owner: str, text: str = "text") -> Da
     source = F.coalesce(F.col(text), F.lit(""))
     any_kind = reduce(Column.__or__, (source.rlike(KINDS[kind][0]) for kind in KINDS))
     rows = docs.select(source.alias("text"), *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((repository, "repository"), (owner, "owner"))))
-    spans = F.explode(F.concat(*(_spans(F.col("text"), kind) for kind in KINDS)))
-    marked = rows.where(any_kind).select(F.xxhash64("text").alias("text_key"), "repository", "owner", spans.alias("span"))
-    value = F.sha2("span.value", 256).alias("value")
-    marked = stored(marked.select("text_key", "repository", "owner", "span.start", "span.nth", "span.end", "span.kind", value), "secret-candidates")
+    matches = F.concat(*(_matches(F.col("text"), kind) for kind in KINDS)).alias("matches")
+    # The text is hashed before its matches become rows, or it would be hashed for each.
+    marked = rows.where(any_kind).select(F.xxhash64("text").alias("text_key"), "repository", "owner", matches)
+    marked = marked.select("text_key", "repository", "owner", F.explode("matches").alias("match"))
+    marked = stored(marked.select("text_key", "repository", "owner", "match.*"), "secret-candidates")
     # Copies of a text within one repository are combined before any shuffle,
     # and counted values are written, so that a value found everywhere is split.
-    owners = marked.select("value", "repository", "owner").distinct().groupBy("value").agg(
+    owners = marked.where("value is not null").select("value", "repository", "owner").distinct().groupBy("value").agg(
         F.countDistinct("repository").alias("repositories"), F.countDistinct("owner").alias("owners"))
-    spans = marked.select("text_key", "start", "nth", "end", "kind", "value").distinct()
+    spans = _placed(marked.select("text_key", "nth", "at", "gap", "length", "value").distinct())
     judged = stored(spans, "secret-spans").join(stored(owners, "secret-owners"), "value").withColumn("live", F.col("owners") < EXAMPLE_OWNERS)
-    span = F.struct("start", "nth", "end", "kind", "repositories", "owners", "live")
-    found = judged.groupBy("text_key").agg(F.array_sort(F.collect_list(span)).alias("spans"))
-    base = F.filter("spans", lambda s: s["kind"] != "mixed")
-    apart = lambda s: s["live"] & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    kept = found.withColumn("base", base).select("text_key", F.filter("spans", lambda s: (s["kind"] != "mixed") | apart(s)).alias("spans"))
-    return kept.where(F.size("spans") > 0)
+    kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("nth") + 1).alias("kind")
+    span = F.struct("start", "nth", "end", kind, "repositories", "owners", "live")
+    return judged.where((F.col("nth") < len(BASE)) | F.col("live")).groupBy("text_key").agg(F.array_sort(F.collect_list(span)).alias("spans"))
 
 
 def scan(docs: DataFrame, repository: str, owner: str, text: str = "text") -> DataFrame:
@@ -95,16 +108,23 @@ def redact(docs: DataFrame, repository: str, owner: str, mark: str = "[SECRET]")
     """The documents with every live-looking secret in ``text`` replaced by
     ``mark``. Examples stay, as do documents without secrets."""
     names = [F.col(f"`{c}`") for c in docs.columns]
-    live = F.filter("spans", lambda s: s["live"])
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    # Long texts are taken apart first, as each replacement copies its chunk.
+    chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{CHUNK}}}+"), F.lit(0))
+
+    def clean(chunk: Column, number: Column) -> Column:
+        low = number.cast("long") * CHUNK
+        size = F.char_length(chunk)
+        here = F.filter("spans", lambda s: s["live"] & (s["end"] > low) & (s["start"] < low + size))
+
+        def step(state: Column, span: Column) -> Column:
+            between = F.substring(chunk, (state["at"] - low + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
+            after = F.struct(span["end"].alias("at"), F.concat(state["out"], between, F.lit(mark)).alias("out"))
+            longer = F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["out"].alias("out"))
+            return F.when(span["start"] >= state["at"], after).otherwise(longer)
 
-    def step(state: Column, span: Column) -> Column:
-        clean = F.substring(F.col("text"), (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        after = F.struct(span["end"].alias("at"), F.concat(state["out"], clean, F.lit(mark)).alias("out"))
-        longer = F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["out"].alias("out"))
-        return F.when(span["start"] >= state["at"], after).otherwise(longer)
+        rest = lambda state: F.concat(state["out"], F.substring(chunk, (state["at"] - low + 1).cast("int"), size))
+        return F.aggregate(here, F.struct(low.alias("at"), F.lit("").alias("out")), step, rest)
 
-    rest = lambda state: F.concat(state["out"], F.substring(F.col("text"), (state["at"] + 1).cast("int"), F.char_length("text")))
-    clean = F.when(F.size(live) > 0, F.aggregate(live, start, step, rest)).otherwise(F.col("text"))
+    live = F.exists("spans", lambda s: s["live"])
     marked = scan(docs, repository, owner)
-    return marked.withColumn("text", clean).select(*names)
+    return marked.withColumn("text", F.when(live, F.array_join(F.transform(chunks, clean), "")).otherwise(F.col("text"))).select(*names)
