@@ -6,9 +6,10 @@ from __future__ import annotations
 import os
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
-from recordsieve.operators import lookups, rules
+from recordsieve.operators import joins, lookups, repairs, rules
 from recordsieve.plans import jobs
 from recordsieve.presets.biochar import APPLIED_BAGS, BAGS, SOURCE_TABLES, RuleConfig
 from recordsieve.sources.tables import read_table_set
@@ -67,3 +68,29 @@ def test_joins_split_a_frequent_bag_id(spark, data_root, scratch):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+@pytest.fixture()
+def shuffled_joins(spark):
+    """Joins as between large tables: only what asks for it is broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("wanted", [0, 1, 20_000])
+def test_likely_matches_lose_no_match(spark, wanted):
+    rows = spark.range(200_000).withColumn("h", F.xxhash64("id"))
+    keys = spark.range(wanted).select(F.xxhash64("id").alias("k"))
+    kept = {r["id"] for r in joins.likely_matches(rows, "h", keys).collect()}
+    assert set(range(wanted)) <= kept and len(kept) < wanted + 10_000
+    assert joins.likely_matches(rows, "h", keys, "left_anti").count() == 200_000 - len(kept)
+
+
+def test_ids_are_dropped_before_the_search_for_repairs_moves_them(spark, shuffled_joins):
+    parents = spark.range(1000, 3000).select(F.concat(F.lit("bag-"), "id").alias("p"))
+    found = repairs.propose_ids(spark.createDataFrame([("bag-12345",), ("BAG-1500 ",), ("bag-1600",), ("x",)], "c string"), "c", parents, "p")
+    assert "LeftSemi" in _plan(found)
+    assert {tuple(r) for r in found.collect()} == {("BAG-1500 ", "bag-1500", 0, 1), ("x", None, None, 1)} | {
+        ("bag-12345", f"bag-{n}", 1, 1) for n in (2345, 1345, 1245, 1235, 1234)}
