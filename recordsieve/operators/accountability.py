@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordsieve.functions.values import double_missing, not_blank, two_digit_year_date
+from recordsieve.operators.joins import likely_matches
 from recordsieve.operators.routing import removed_row_keys
 from recordsieve.operators.rules import batch_checks
 from recordsieve.presets.biochar import APPLIED_BAGS, BAGS, BATCHES, SOURCE_TABLES, RuleConfig
+from recordsieve.sources.workspace import stored
 
 #: Rows of one record are put in order in blocks of so many sheet rows.
 BLOCK = 1_000_000
@@ -98,17 +100,27 @@ def bag_custody(chains: DataFrame, batch_ids: DataFrame, application_ids: DataFr
     or leads to no record) or ``traced``.
 
     The other two tables hold the known batch and application ids, each once.
-    Hand over written tables: one batch can have very many bags, and Spark
-    splits such a batch only where it reads both sides of a join itself."""
-    batch, application = (F.when(F.size(c) == 1, F.get(c, F.lit(0))) for c in ("batch_ids", "application_ids"))
-    known = lambda ids, to: ids.toDF(to).withColumn(f"{to}_known", F.lit(True))
-    rows = chains.withColumn("_batch", batch).withColumn("_application", application)
-    rows = rows.join(known(batch_ids, "_batch"), "_batch", "left").join(known(application_ids, "_application"), "_application", "left")
+    Hand over written tables, as they are read several times. Most owners are on
+    record, and one can have very many bags, so bags are looked up by the few
+    owners that are not: the others stay where they are read."""
+    batch, application = (F.when((F.size("batch_ids") == 1) & (F.size("application_ids") == 1), F.get(c, F.lit(0))) for c in ("batch_ids", "application_ids"))
+    rows = chains.withColumn("_batch", batch).withColumn("_application", application).withColumn("_bag", F.xxhash64("bag_id"))
+
+    def without_record(owner: str, ids: DataFrame) -> DataFrame:
+        named = rows.where(F.col(owner).isNotNull())
+        unknown = stored(named.select(owner).distinct().join(ids.toDF(owner), owner, "left_anti"), "unknown-owners")
+        likely = likely_matches(named.withColumn("_owner", F.xxhash64(owner)), "_owner", unknown.select(F.xxhash64(owner)))
+        return likely.join(unknown, owner, "left_semi").select("bag_id")
+
+    loose = stored(without_record("_batch", batch_ids).unionByName(without_record("_application", application_ids)).distinct(), "loose-bags")
+    hashes = loose.select(F.xxhash64("bag_id"))
+    looked_up = likely_matches(rows, "_bag", hashes).join(loose.withColumn("_loose", F.lit(True)), "bag_id", "left")
+    rows = looked_up.unionByName(likely_matches(rows, "_bag", hashes, "left_anti").withColumn("_loose", F.lit(None).cast("boolean")))
     status = (
         F.when(~F.col("produced"), "never produced")
         .when(~F.col("applied"), "in stock")
         .when(F.size("application_ids") >= 2, "several applications")
-        .when(F.col("_batch_known").isNull() | F.col("_application_known").isNull(), "broken")
+        .when(F.col("_batch").isNull() | F.col("_loose"), "broken")
         .otherwise("traced")
     )
     return rows.select("bag_id", "batch_ids", "application_ids", status.alias("status"))

@@ -9,7 +9,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from recordsieve.operators import joins, lookups, repairs, rules
+from recordsieve.operators import accountability, joins, lookups, repairs, rules
 from recordsieve.plans import jobs
 from recordsieve.presets.biochar import APPLIED_BAGS, BAGS, SOURCE_TABLES, RuleConfig
 from recordsieve.sources.tables import read_table_set
@@ -94,3 +94,15 @@ def test_ids_are_dropped_before_the_search_for_repairs_moves_them(spark, shuffle
     assert "LeftSemi" in _plan(found)
     assert {tuple(r) for r in found.collect()} == {("BAG-1500 ", "bag-1500", 0, 1), ("x", None, None, 1)} | {
         ("bag-12345", f"bag-{n}", 1, 1) for n in (2345, 1345, 1245, 1235, 1234)}
+
+
+def test_bags_are_not_brought_together_by_owner(spark, shuffled_joins):
+    """Bags without an application, or of one large batch, would fill one task."""
+    chains = [("a", ["P"], ["A"], True, True), ("b", ["P"], [], True, False), ("c", ["Q"], ["A"], True, True), ("d", ["P"], ["B"], True, True),
+              ("e", [], ["A"], False, True), ("f", ["P", "Q"], ["A"], True, True), ("g", ["P"], ["A", "B"], True, True), ("h", ["P"], [], True, True)]
+    chains = spark.createDataFrame(chains, "bag_id string, batch_ids array<string>, application_ids array<string>, produced boolean, applied boolean")
+    found = accountability.bag_custody(chains, *(spark.createDataFrame([(x,)], "activity_id string") for x in "PA"))
+    plan = _plan(found)
+    assert "hashpartitioning(_batch" not in plan and "hashpartitioning(_application" not in plan
+    assert {r["bag_id"]: r["status"] for r in found.collect()} == {
+        "a": "traced", "b": "in stock", "c": "broken", "d": "broken", "e": "never produced", "f": "broken", "g": "several applications", "h": "broken"}
