@@ -143,11 +143,14 @@ def previous_rows(df: DataFrame, key: str, order: str = "sheet_row", block: int
 def reentry_changes(df: DataFrame, sheet: str, key: str, order: str = "sheet_row") -> DataFrame:
     """What differs between each row of a record and the row before it that has
     the same id: one row for each changed column, with both values as text.
-    Numbers are compared by value, text by character, null equals only null."""
+    Numbers are compared by value, text by character, null equals only null.
+    Rows that were entered once are dropped before whole rows are moved."""
     columns = [c for c in df.columns if c not in (order, key)]
-    pairs = previous_rows(df, key, order)
-    now = df.select(order, F.col(key).alias("_id"), F.struct(*columns).alias("_new")).join(pairs, order)
-    before = df.select(F.col(order).alias("previous"), F.struct(*columns).alias("_old"))
+    pairs = stored(previous_rows(df, key, order), "previous-rows")
+    compared = pairs.select(F.explode(F.array(F.xxhash64(order), F.xxhash64("previous"))))
+    rows = likely_matches(df.withColumn("_row", F.xxhash64(order)), "_row", compared)
+    now = rows.select(order, F.col(key).alias("_id"), F.struct(*columns).alias("_new")).join(pairs, order)
+    before = rows.select(F.col(order).alias("previous"), F.struct(*columns).alias("_old"))
 
     def change(name: str) -> Column:
         old, new = F.col(f"_old.{name}"), F.col(f"_new.{name}")

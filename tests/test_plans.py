@@ -96,6 +96,13 @@ def test_ids_are_dropped_before_the_search_for_repairs_moves_them(spark, shuffle
         ("bag-12345", f"bag-{n}", 1, 1) for n in (2345, 1345, 1245, 1235, 1234)}
 
 
+def test_rows_entered_once_are_dropped_before_changes_move_them(spark, shuffled_joins):
+    rows = spark.createDataFrame([("a", "x", 1), ("b", "x", 2), ("a", "y", 3), (None, "z", 4)], "bag_id string, note string, sheet_row bigint")
+    found = accountability.reentry_changes(rows, BAGS, "bag_id")
+    assert "LeftSemi" in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [(BAGS, "a", 3, 1, "note", "x", "y")]
+
+
 def test_bags_are_not_brought_together_by_owner(spark, shuffled_joins):
     """Bags without an application, or of one large batch, would fill one task."""
     chains = [("a", ["P"], ["A"], True, True), ("b", ["P"], [], True, False), ("c", ["Q"], ["A"], True, True), ("d", ["P"], ["B"], True, True),
